@@ -12,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import reports, views
+from agora.operators import accounts, checks, counters, reports, views
+from agora.operators import comments as comments_ops
+from agora.operators import friends as friends_ops
+from agora.operators import likes as likes_ops
+from agora.operators import posts as posts_ops
+from agora.operators.result import Result
 from agora.sources.tables import (
+    MARKER,
     join_path,
     load_tables,
     new_output_dir,
     read_log,
     write_table,
+    write_text_file,
 )
 
 
@@ -80,3 +87,133 @@ def friendships_of(spark: SparkSession, path: str) -> DataFrame:
 
 def hash_signup_passwords(spark: SparkSession, path: str) -> DataFrame:
     return views.hash_passwords(read_log(spark, path, "signup_requests"))
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _stored(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return dict(load_tables(spark, path).items())
+
+
+def check_required(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_required(_stored(spark, path))
+
+
+def check_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_lengths(_stored(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_primary_keys(_stored(spark, path))
+
+
+def check_account_keys(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_account_keys(load_tables(spark, path).users)
+
+
+def check_like_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_like_pairs(load_tables(spark, path).likes)
+
+
+def check_references(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_references(_stored(spark, path))
+
+
+def check_deletable(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    deletes = read_log(spark, path, "post_requests").where(F.col("op") == "delete")
+    return checks.check_deletable(t.posts, t.likes, t.comments, deletes)
+
+
+def check_status(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_status(load_tables(spark, path).friends)
+
+
+def check_friend_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_friend_pairs(load_tables(spark, path).friends)
+
+
+# ---------------------------------------------------------------- writes
+
+
+def publish(spark: SparkSession, job: str, result: Result) -> DataFrame:
+    """Write the changed tables and the outcomes into a new folder, marker last.
+
+    Readers take a folder only once its marker exists, so a failed run leaves
+    nothing half-written in use.  Returns the outcomes read back from storage.
+    """
+    out = new_output_dir(spark, job)
+    tables = dict(result.tables.items())
+    for name in result.changed:
+        tables[name].write.parquet(join_path(out, name))
+    result.outcomes.write.parquet(join_path(out, "outcomes"))
+    write_text_file(spark, join_path(out, MARKER), ",".join(result.changed))
+    return spark.read.parquet(join_path(out, "outcomes"))
+
+
+def _log(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return read_log(spark, path, name)
+
+
+def add_posts(spark: SparkSession, path: str) -> DataFrame:
+    r = posts_ops.add_posts(load_tables(spark, path), _log(spark, path, "post_requests"))
+    return publish(spark, "add_posts", r)
+
+
+def delete_posts(spark: SparkSession, path: str) -> DataFrame:
+    r = posts_ops.delete_posts(load_tables(spark, path), _log(spark, path, "post_requests"))
+    return publish(spark, "delete_posts", r)
+
+
+def add_likes(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "add_likes", likes_ops.add_likes(load_tables(spark, path), _log(spark, path, "like_requests")))
+
+
+def remove_likes(spark: SparkSession, path: str) -> DataFrame:
+    r = likes_ops.remove_likes(load_tables(spark, path), _log(spark, path, "like_requests"))
+    return publish(spark, "remove_likes", r)
+
+
+def apply_like_requests(spark: SparkSession, path: str) -> DataFrame:
+    r = likes_ops.apply_like_requests(load_tables(spark, path), _log(spark, path, "like_requests"))
+    return publish(spark, "apply_like_requests", r)
+
+
+def add_comments(spark: SparkSession, path: str) -> DataFrame:
+    r = comments_ops.add_comments(load_tables(spark, path), _log(spark, path, "comment_requests"))
+    return publish(spark, "add_comments", r)
+
+
+def remove_comments(spark: SparkSession, path: str) -> DataFrame:
+    r = comments_ops.remove_comments(load_tables(spark, path), _log(spark, path, "comment_requests"))
+    return publish(spark, "remove_comments", r)
+
+
+def apply_comment_requests(spark: SparkSession, path: str) -> DataFrame:
+    r = comments_ops.apply_comment_requests(load_tables(spark, path), _log(spark, path, "comment_requests"))
+    return publish(spark, "apply_comment_requests", r)
+
+
+def apply_counter_changes(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    posts = counters.apply_counter_changes(t.posts, _log(spark, path, "counter_changes"))
+    out = new_output_dir(spark, "apply_counter_changes")
+    stored = write_table(posts, join_path(out, "posts"))
+    write_text_file(spark, join_path(out, MARKER), "posts")
+    return stored.select("post_id", "like_count", "comment_count")
+
+
+def request_friendships(spark: SparkSession, path: str) -> DataFrame:
+    r = friends_ops.request_friendships(load_tables(spark, path), _log(spark, path, "friend_requests"))
+    return publish(spark, "request_friendships", r)
+
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    r = accounts.register_users(load_tables(spark, path), _log(spark, path, "signup_requests"))
+    return publish(spark, "register_users", r)
+
+
+def erase_users(spark: SparkSession, path: str) -> DataFrame:
+    r = accounts.erase_users(load_tables(spark, path), _log(spark, path, "erase_requests"))
+    return publish(spark, "erase_users", r)
