@@ -84,7 +84,7 @@ def register_users(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
                           ["seq"], max_value(t.users, "user_id"), "user_id")
     new_users = numbered.select("user_id", "username", "password", "email", F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(numbered.select("seq", "user_id"), "seq", "left")
-    return Result(t.replace(users=t.users.unionByName(new_users)), outcomes, ("users",))
+    return Result(t.replace(users=t.users.unionByName(new_users)), outcomes, ("users",), {"users": new_users})
 
 
 def erase_users(t: Tables, requests: DataFrame) -> Result:
@@ -154,8 +154,8 @@ def erase_users(t: Tables, requests: DataFrame) -> Result:
 
     logs = assign_ids(gone_posts.select(F.col("_by_post").alias("seq"), "post_id", "content", "ts"),
                       ["seq", "post_id"], max_value(t.post_logs, "log_id"), "log_id")
-    post_logs = t.post_logs.unionByName(logs.select("log_id", "post_id", F.col("content").alias("post_content"),
-                                                    F.col("ts").alias("deleted_at")))
+    new_logs = logs.select("log_id", "post_id", F.col("content").alias("post_content"), F.col("ts").alias("deleted_at"))
+    post_logs = t.post_logs.unionByName(new_logs)
     tables = t.replace(
         users=t.users.join(ok.select("user_id"), "user_id", "left_anti"),
         posts=posts,
@@ -163,4 +163,5 @@ def erase_users(t: Tables, requests: DataFrame) -> Result:
         comments=comments.where(F.col("_seq").isNull()).select(*t.comments.columns),
         friends=friends.where(F.col("_seq").isNull()).select(*t.friends.columns),
         post_logs=post_logs)
-    return Result(tables, outcomes, ("users", "posts", "comments", "likes", "friends", "post_logs"))
+    return Result(tables, outcomes, ("users", "posts", "comments", "likes", "friends", "post_logs"),
+                  {"post_logs": new_logs})

@@ -51,4 +51,4 @@ def request_friendships(t: Tables, requests: DataFrame) -> Result:
                           ["seq"], max_value(t.friends, "friendship_id"), "friendship_id")
     new_rows = accepted.select("friendship_id", "user_id", "friend_id", "status", F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(accepted.select("seq", "friendship_id"), "seq", "left")
-    return Result(t.replace(friends=t.friends.unionByName(new_rows)), outcomes, ("friends",))
+    return Result(t.replace(friends=t.friends.unionByName(new_rows)), outcomes, ("friends",), {"friends": new_rows})

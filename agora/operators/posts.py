@@ -29,7 +29,7 @@ def add_posts(t: Tables, requests: DataFrame) -> Result:
     new_posts = accepted.select("post_id", "user_id", "content", F.lit(0).cast("long").alias("like_count"),
                                 F.lit(0).cast("long").alias("comment_count"), F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(accepted.select("seq", "post_id"), "seq", "left")
-    return Result(t.replace(posts=t.posts.unionByName(new_posts)), outcomes, ("posts",))
+    return Result(t.replace(posts=t.posts.unionByName(new_posts)), outcomes, ("posts",), {"posts": new_posts})
 
 
 def delete_posts(t: Tables, requests: DataFrame) -> Result:
@@ -59,4 +59,4 @@ def delete_posts(t: Tables, requests: DataFrame) -> Result:
     posts = t.posts.join(logged.select("post_id"), "post_id", "left_anti")
     outcomes = judged.select("seq", "outcome").join(logged.select("seq", "log_id"), "seq", "left")
     return Result(t.replace(posts=posts, post_logs=t.post_logs.unionByName(new_logs)),
-                  outcomes, ("posts", "post_logs"))
+                  outcomes, ("posts", "post_logs"), {"post_logs": new_logs})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,13 @@ from agora.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Result:
-    """The next state of the tables, one outcome row per request, and which tables changed."""
+    """The next state of the tables, one outcome row per request, and which tables changed.
+
+    ``appended`` holds, for tables that only gained rows, just the new rows, so a
+    writer can add them to the stored table instead of rewriting it.
+    """
 
     tables: Tables
     outcomes: DataFrame
     changed: tuple[str, ...]
+    appended: dict[str, DataFrame] = field(default_factory=dict)

@@ -9,22 +9,28 @@ back from storage, so the returned frame does not recompute the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import accounts, checks, counters, reports, views
+from agora.operators import accounts, checks, counters, reports, search, views
 from agora.operators import comments as comments_ops
 from agora.operators import friends as friends_ops
 from agora.operators import likes as likes_ops
 from agora.operators import posts as posts_ops
 from agora.operators.result import Result
+from agora.plans import ingest
+from agora.sources.schemas import LOGS
 from agora.sources.tables import (
     MARKER,
+    Tables,
     join_path,
     load_tables,
     new_output_dir,
     read_log,
     write_table,
+    write_snapshot,
     write_text_file,
 )
 
@@ -217,3 +223,146 @@ def register_users(spark: SparkSession, path: str) -> DataFrame:
 def erase_users(spark: SparkSession, path: str) -> DataFrame:
     r = accounts.erase_users(load_tables(spark, path), _log(spark, path, "erase_requests"))
     return publish(spark, "erase_users", r)
+
+
+# ---------------------------------------------------------------- search
+
+
+def build_term_index(spark: SparkSession, path: str) -> DataFrame:
+    return search.build_term_index(load_tables(spark, path).posts)
+
+
+def search_posts(spark: SparkSession, path: str) -> DataFrame:
+    return search.search_posts(load_tables(spark, path).posts)
+
+
+def search_posts_boolean(spark: SparkSession, path: str) -> DataFrame:
+    return search.search_posts_boolean(load_tables(spark, path).posts)
+
+
+def posts_after_requests(t: Tables, requests: DataFrame) -> DataFrame:
+    """Posts after a period's post requests: inserts as add_posts, deletes as delete_posts."""
+    added = posts_ops.add_posts(t, requests).tables.posts.join(t.posts.select("post_id"), "post_id", "left_anti")
+    kept = posts_ops.delete_posts(t, requests).tables.posts
+    return kept.unionByName(added)
+
+
+def update_term_index(spark: SparkSession, path: str) -> DataFrame:
+    """Bring the post index in step with a period's post requests and write it."""
+    t = load_tables(spark, path)
+    after = posts_after_requests(t, _log(spark, path, "post_requests"))
+    index = search.update_term_index(search.build_term_index(t.posts), t.posts, after)
+    out = new_output_dir(spark, "update_term_index")
+    stored = write_table(index, join_path(out, "term_index"))
+    write_text_file(spark, join_path(out, MARKER), "term_index")
+    return stored
+
+
+# ---------------------------------------------------------------- ingestion and snapshots
+
+
+def _counts_frame(spark: SparkSession, counts: dict[str, int], key: str, value: str) -> DataFrame:
+    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{key} string, {value} long")
+
+
+def load_tables_report(spark: SparkSession, path: str) -> DataFrame:
+    """Load the six tables with their fixed schemas and count the rows as stored."""
+    t = load_tables(spark, path)
+    parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in t.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def write_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write a complete snapshot of the tables into a new folder, marker last."""
+    t = load_tables(spark, path)
+    target = join_path(new_output_dir(spark, "write_tables"), "snapshot")
+    counts = write_snapshot(t, target)
+    return _counts_frame(spark, counts, "table_name", "row_count")
+
+
+def ingest_social_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Validate the raw tables; write the kept rows and the quarantine; marker last."""
+    t = load_tables(spark, path)
+    kept, quarantine = ingest.quarantine_social_tables(t)
+    out = new_output_dir(spark, "ingest_social_tables")
+    for name, df in kept.items():
+        df.write.parquet(join_path(out, name))
+    stored = write_table(quarantine, join_path(out, "quarantine"))
+    write_text_file(spark, join_path(out, MARKER), ",".join(list(kept) + ["quarantine"]))
+    return stored
+
+
+def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Read the seven logs with fixed schemas; write one row per seq and quarantine the rest."""
+    out = new_output_dir(spark, "ingest_request_logs")
+    rows = []
+    for name in LOGS:
+        raw = read_log(spark, path, name)
+        good, bad = ingest.split_log(name, raw)
+        good.write.parquet(join_path(out, name))
+        bad.write.parquet(join_path(out, "quarantine", name))
+        good_n = spark.read.parquet(join_path(out, name)).count()
+        bad_n = spark.read.parquet(join_path(out, "quarantine", name)).count()
+        rows.append((name, raw.count(), good_n + bad_n, bad_n))
+    write_text_file(spark, join_path(out, MARKER), ",".join(LOGS))
+    return spark.createDataFrame(rows, "log_name string, row_count long, request_count long, quarantined long")
+
+
+# ---------------------------------------------------------------- periodic jobs
+
+
+def _stage(spark: SparkSession, out: str, step: str, r: Result) -> Result:
+    """Write a step's changed tables and read them back, so the next step starts from storage."""
+    changed = {}
+    for name in r.changed:
+        changed[name] = write_table(getattr(r.tables, name), join_path(out, "stages", step, name))
+    outcomes = write_table(r.outcomes, join_path(out, "stages", step, "outcomes"))
+    return Result(r.tables.replace(**changed), outcomes, r.changed)
+
+
+def daily_engagement_update(spark: SparkSession, path: str) -> DataFrame:
+    """Apply a period's like and comment logs; write likes, comments and posts."""
+    t = load_tables(spark, path)
+    out = new_output_dir(spark, "daily_engagement_update")
+    liked = _stage(spark, out, "likes", likes_ops.apply_like_requests(t, _log(spark, path, "like_requests")))
+    commented = _stage(spark, out, "comments",
+                       comments_ops.apply_comment_requests(t, _log(spark, path, "comment_requests")))
+    posts = (liked.tables.posts.drop("comment_count")
+             .join(commented.tables.posts.select("post_id", "comment_count"), "post_id")
+             .select(*t.posts.columns))
+    liked.tables.likes.write.parquet(join_path(out, "likes"))
+    commented.tables.comments.write.parquet(join_path(out, "comments"))
+    stored = write_table(posts, join_path(out, "posts"))
+    write_text_file(spark, join_path(out, MARKER), "likes,comments,posts")
+    return stored.select("post_id", "like_count", "comment_count")
+
+
+def apply_all_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Apply every request log of a period to one snapshot and publish the next snapshot.
+
+    Logs are applied one after another (sign-ups, new posts, likes, comments,
+    friend requests, post deletions, erasures); each step starts from the
+    stored output of the previous one.  Returns the number of requests per log
+    and outcome.
+    """
+    t = load_tables(spark, path)
+    out = new_output_dir(spark, "apply_all_requests")
+    posts_log = _log(spark, path, "post_requests")
+    steps = [
+        ("signup_requests", lambda s: accounts.register_users(s, _log(spark, path, "signup_requests"))),
+        ("post_requests", lambda s: posts_ops.add_posts(s, posts_log)),
+        ("like_requests", lambda s: likes_ops.apply_like_requests(s, _log(spark, path, "like_requests"))),
+        ("comment_requests", lambda s: comments_ops.apply_comment_requests(s, _log(spark, path, "comment_requests"))),
+        ("friend_requests", lambda s: friends_ops.request_friendships(s, _log(spark, path, "friend_requests"))),
+        ("post_requests", lambda s: posts_ops.delete_posts(s, posts_log)),
+        ("erase_requests", lambda s: accounts.erase_users(s, _log(spark, path, "erase_requests"))),
+    ]
+    summaries = []
+    state = t
+    for i, (log_name, step) in enumerate(steps):
+        r = _stage(spark, out, f"{i}-{log_name}", step(state))
+        state = r.tables
+        summaries.append(r.outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("requests"))
+                                   .select(F.lit(log_name).alias("log_name"), "outcome", "requests"))
+    write_snapshot(state, join_path(out, "snapshot"))
+    return reduce(lambda a, b: a.unionByName(b), summaries)
