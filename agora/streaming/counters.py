@@ -1,0 +1,66 @@
+"""Engagement counters kept current from a stream of +1/-1 counter events.
+
+Events are joined to the static posts table (for the starting values; events of
+unknown posts drop out), grouped by post and folded into per-post state with
+``applyInPandasWithState``: the two counters and the highest seq applied.  Within
+a micro-batch a post's events are sorted by seq and applied with the closed form
+of a floored walk (``total + max(start, -lowest running sum)``), vectorised in
+numpy.  Rows at or below the applied seq are redelivered copies and are skipped.
+The state never expires: counters are permanent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT_SCHEMA = "post_id long, like_count long, comment_count long, as_of_seq long"
+STATE_SCHEMA = "like_count long, comment_count long, last_seq long"
+
+
+def _walk(start: int, deltas: np.ndarray) -> int:
+    if len(deltas) == 0:
+        return start
+    running = np.cumsum(deltas)
+    return int(running[-1] + max(start, -running.min()))
+
+
+def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    events = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    if state.exists:
+        likes, comments, last_seq = state.get
+        events = events[events["seq"] > last_seq]
+    else:
+        likes, comments = int(events["start_like"].iloc[0]), int(events["start_comment"].iloc[0])
+        last_seq = None
+    if events.empty:
+        return
+    likes = _walk(likes, events.loc[events["kind"] == "like", "delta"].to_numpy(dtype=np.int64))
+    comments = _walk(comments, events.loc[events["kind"] == "comment", "delta"].to_numpy(dtype=np.int64))
+    top = int(events["seq"].max()) if last_seq is None else max(int(events["seq"].max()), last_seq)
+    state.update((likes, comments, top))
+    yield pd.DataFrame({"post_id": [key[0]], "like_count": [likes], "comment_count": [comments],
+                        "as_of_seq": [top]})
+
+
+def counter_updates(changes: DataFrame, posts: DataFrame) -> DataFrame:
+    """Streaming frame of per-post counter values after each micro-batch that touched the post."""
+    starts = posts.select("post_id", F.col("like_count").alias("start_like"),
+                          F.col("comment_count").alias("start_comment"))
+    events = (changes.where(F.col("kind").isin("like", "comment"))
+                     .select("seq", "post_id", "kind", "delta")
+                     .join(starts, "post_id"))
+    return events.groupBy("post_id").applyInPandasWithState(
+        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def latest_counters(updates: DataFrame) -> DataFrame:
+    """Final counters from the appended updates: the newest row per post."""
+    return (updates.groupBy("post_id")
+                   .agg(F.max_by(F.struct("like_count", "comment_count"), "as_of_seq").alias("c"))
+                   .select("post_id", "c.like_count", "c.comment_count"))
