@@ -153,3 +153,95 @@ def check_friend_pairs(friends: DataFrame) -> DataFrame:
                   .where(F.col("friendship_id") > F.col("first_friendship_id"))
                   .select("friendship_id", F.lit("duplicate_pair").alias("reason"), "first_friendship_id"))
     return selfs.unionByName(dups)
+
+
+# Reference SQL (DuckDB) of the checks.
+def _required_sql() -> str:
+    parts = []
+    for name in STORED:
+        key = PRIMARY_KEYS[name]
+        for f in TABLES[name].fields:
+            parts.append(f"SELECT '{name}' AS table_name, {key} AS row_id, '{f.name}' AS column_name "
+                         f"FROM {name} WHERE {f.name} IS NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+REQUIRED_VIOLATIONS_SQL = _required_sql()
+
+LENGTH_VIOLATIONS_SQL = """
+SELECT 'users' AS table_name, user_id AS row_id, 'username' AS column_name, length(username) AS length
+  FROM users WHERE length(username) > 50
+UNION ALL SELECT 'users', user_id, 'password', length(password) FROM users WHERE length(password) > 255
+UNION ALL SELECT 'users', user_id, 'email', length(email) FROM users WHERE length(email) > 100
+UNION ALL SELECT 'friends', friendship_id, 'status', length(status) FROM friends WHERE length(status) > 20
+UNION ALL SELECT 'posts', post_id, 'content', strlen(content) FROM posts WHERE strlen(content) > 65535
+UNION ALL SELECT 'comments', comment_id, 'content', strlen(content) FROM comments WHERE strlen(content) > 65535
+"""
+
+REPEATED_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, {PRIMARY_KEYS[n]} AS row_id, count(*) AS copies FROM {n} "
+    f"GROUP BY {PRIMARY_KEYS[n]} HAVING count(*) > 1" for n in STORED)
+
+ACCOUNT_KEY_CLASHES_SQL = """
+WITH f AS (
+  SELECT user_id,
+         replace(replace(strip_accents(lower(rtrim(username, ' '))), 'đ', 'd'), 'ß', 'ss') AS un,
+         replace(replace(strip_accents(lower(rtrim(email, ' '))), 'đ', 'd'), 'ß', 'ss') AS em
+  FROM users)
+SELECT a.user_id, 'username' AS key_name, min(b.user_id) AS first_user_id
+FROM f a JOIN f b ON a.un = b.un AND b.user_id < a.user_id GROUP BY a.user_id
+UNION ALL
+SELECT a.user_id, 'email', min(b.user_id)
+FROM f a JOIN f b ON a.em = b.em AND b.user_id < a.user_id GROUP BY a.user_id
+"""
+
+REPEATED_LIKE_PAIRS_SQL = """
+SELECT a.like_id, min(b.like_id) AS first_like_id
+FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.post_id = b.post_id AND b.like_id < a.like_id
+GROUP BY a.like_id
+"""
+
+MISSING_REFERENCES_SQL = """
+SELECT 'posts' AS table_name, post_id AS row_id, 'user_id' AS column_name, user_id AS missing_id FROM posts
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'comments', comment_id, 'user_id', user_id FROM comments
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'comments', comment_id, 'post_id', post_id FROM comments
+  WHERE post_id IS NOT NULL AND post_id NOT IN (SELECT post_id FROM posts WHERE post_id IS NOT NULL)
+UNION ALL SELECT 'likes', like_id, 'user_id', user_id FROM likes
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'likes', like_id, 'post_id', post_id FROM likes
+  WHERE post_id IS NOT NULL AND post_id NOT IN (SELECT post_id FROM posts WHERE post_id IS NOT NULL)
+UNION ALL SELECT 'friends', friendship_id, 'user_id', user_id FROM friends
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'friends', friendship_id, 'friend_id', friend_id FROM friends
+  WHERE friend_id IS NOT NULL AND friend_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+"""
+
+BLOCKED_DELETIONS_SQL = """
+WITH c AS (SELECT DISTINCT post_id FROM post_requests
+           WHERE op = 'delete' AND post_id IN (SELECT post_id FROM posts))
+SELECT c.post_id,
+       (SELECT count(*) FROM likes l WHERE l.post_id = c.post_id) AS like_rows,
+       (SELECT count(*) FROM comments m WHERE m.post_id = c.post_id) AS comment_rows
+FROM c
+WHERE EXISTS (SELECT 1 FROM likes l WHERE l.post_id = c.post_id)
+   OR EXISTS (SELECT 1 FROM comments m WHERE m.post_id = c.post_id)
+"""
+
+INVALID_STATUS_SQL = """
+SELECT friendship_id, status FROM friends
+WHERE status IS NOT NULL AND lower(rtrim(status, ' ')) NOT IN ('pending', 'accepted')
+"""
+
+REFUSED_FRIEND_PAIRS_SQL = """
+SELECT friendship_id, 'self_request' AS reason, CAST(NULL AS BIGINT) AS first_friendship_id
+FROM friends WHERE user_id = friend_id
+UNION ALL
+SELECT a.friendship_id, 'duplicate_pair', min(b.friendship_id)
+FROM friends a JOIN friends b
+  ON ((a.user_id = b.user_id AND a.friend_id = b.friend_id) OR (a.user_id = b.friend_id AND a.friend_id = b.user_id))
+ AND b.friendship_id < a.friendship_id AND b.user_id <> b.friend_id
+WHERE a.user_id <> a.friend_id
+GROUP BY a.friendship_id
+"""

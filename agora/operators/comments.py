@@ -92,3 +92,33 @@ def apply_comment_requests(t: Tables, requests: DataFrame) -> Result:
     """The full mixed log; outcome rows: seq, op, outcome, comment_id."""
     r = apply_comment_log(t, requests)
     return Result(r.tables, r.outcomes.select("seq", "op", "outcome", "comment_id"), r.changed)
+
+
+# Reference SQL (DuckDB) of the insert-only and removal-only outcomes.
+ADDED_COMMENTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, post_id, user_id, content FROM comment_requests WHERE op = 'insert'),
+j AS (
+  SELECT seq, CASE WHEN strlen(content) > 65535 THEN 'too_long'
+                   WHEN post_id IS NULL OR user_id IS NULL OR content IS NULL THEN 'null_value'
+                   WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.user_id)
+                     OR NOT EXISTS (SELECT 1 FROM posts p WHERE p.post_id = r.post_id) THEN 'missing_parent'
+                   ELSE 'ok' END AS outcome
+  FROM r)
+SELECT seq, outcome,
+       CASE WHEN outcome = 'ok' THEN (SELECT coalesce(max(comment_id), 0) FROM comments)
+            + row_number() OVER (PARTITION BY outcome = 'ok' ORDER BY seq) END AS comment_id
+FROM j
+"""
+
+REMOVED_COMMENTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, comment_id FROM comment_requests WHERE op = 'delete')
+SELECT seq,
+       CASE WHEN comment_id IS NULL THEN 'null_value'
+            WHEN EXISTS (SELECT 1 FROM comments c WHERE c.comment_id = r.comment_id)
+             AND seq = (SELECT min(seq) FROM r r2 WHERE r2.comment_id = r.comment_id) THEN 'ok'
+            ELSE 'no_match' END AS outcome,
+       CASE WHEN EXISTS (SELECT 1 FROM comments c WHERE c.comment_id = r.comment_id)
+             AND seq = (SELECT min(seq) FROM r r2 WHERE r2.comment_id = r.comment_id)
+            THEN (SELECT c.post_id FROM comments c WHERE c.comment_id = r.comment_id) END AS post_id
+FROM r
+"""

@@ -41,3 +41,26 @@ def apply_counter_changes(posts: DataFrame, changes: DataFrame,
                   .withColumn(counter, floored_result(F.col(counter), F.col("total"), F.col("low")))
                   .drop("total", "low"))
     return out.select(*posts.columns)
+
+
+# Reference SQL (DuckDB): a recursive replay of every post's events, one step at
+# a time, as the original triggers applied them.
+COUNTERS_AFTER_CHANGES_SQL = """
+WITH RECURSIVE ev AS (
+  SELECT DISTINCT seq, post_id, kind, delta FROM counter_changes
+  WHERE kind IN ('like', 'comment') AND post_id IN (SELECT post_id FROM posts)
+), ord AS (
+  SELECT post_id, kind, delta, row_number() OVER (PARTITION BY post_id, kind ORDER BY seq) AS rn FROM ev
+), walk(post_id, kind, rn, c) AS (
+  SELECT p.post_id, k.kind, 0, CASE k.kind WHEN 'like' THEN p.like_count ELSE p.comment_count END
+  FROM posts p CROSS JOIN (VALUES ('like'), ('comment')) AS k(kind)
+  UNION ALL
+  SELECT w.post_id, w.kind, o.rn, greatest(w.c + o.delta, 0)
+  FROM walk w JOIN ord o ON o.post_id = w.post_id AND o.kind = w.kind AND o.rn = w.rn + 1
+), last AS (
+  SELECT post_id, kind, arg_max(c, rn) AS c FROM walk GROUP BY post_id, kind
+)
+SELECT post_id, max(c) FILTER (WHERE kind = 'like') AS like_count,
+       max(c) FILTER (WHERE kind = 'comment') AS comment_count
+FROM last GROUP BY post_id
+"""

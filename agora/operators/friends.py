@@ -52,3 +52,36 @@ def request_friendships(t: Tables, requests: DataFrame) -> Result:
     new_rows = accepted.select("friendship_id", "user_id", "friend_id", "status", F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(accepted.select("seq", "friendship_id"), "seq", "left")
     return Result(t.replace(friends=t.friends.unionByName(new_rows)), outcomes, ("friends",), {"friends": new_rows})
+
+
+# Reference SQL (DuckDB) of the outcomes, with the symmetric pair match spelled out.
+FRIEND_REQUEST_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_id, friend_id, status FROM friend_requests),
+v AS (
+  SELECT r.*,
+         EXISTS (SELECT 1 FROM friends x WHERE (x.user_id = r.user_id AND x.friend_id = r.friend_id)
+                                            OR (x.user_id = r.friend_id AND x.friend_id = r.user_id)) AS stored,
+         EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.user_id)
+           AND EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.friend_id) AS parents,
+         lower(rtrim(status, ' ')) IN ('pending', 'accepted') AS good_status
+  FROM r),
+w AS (
+  SELECT v.*, (SELECT min(v2.seq) FROM v v2
+               WHERE ((v2.user_id = v.user_id AND v2.friend_id = v.friend_id)
+                   OR (v2.user_id = v.friend_id AND v2.friend_id = v.user_id))
+                 AND v2.user_id <> v2.friend_id AND v2.status IS NOT NULL AND v2.good_status
+                 AND v2.parents AND NOT v2.stored) AS first_ok
+  FROM v),
+j AS (
+  SELECT seq, CASE WHEN user_id = friend_id THEN 'self_request'
+                   WHEN stored OR seq > first_ok THEN 'duplicate_pair'
+                   WHEN user_id IS NULL OR friend_id IS NULL OR status IS NULL THEN 'null_value'
+                   WHEN NOT good_status THEN 'invalid_status'
+                   WHEN NOT parents THEN 'missing_parent'
+                   ELSE 'ok' END AS outcome
+  FROM w)
+SELECT seq, outcome,
+       CASE WHEN outcome = 'ok' THEN (SELECT coalesce(max(friendship_id), 0) FROM friends)
+            + row_number() OVER (PARTITION BY outcome = 'ok' ORDER BY seq) END AS friendship_id
+FROM j
+"""

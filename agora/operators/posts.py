@@ -60,3 +60,34 @@ def delete_posts(t: Tables, requests: DataFrame) -> Result:
     outcomes = judged.select("seq", "outcome").join(logged.select("seq", "log_id"), "seq", "left")
     return Result(t.replace(posts=posts, post_logs=t.post_logs.unionByName(new_logs)),
                   outcomes, ("posts", "post_logs"), {"post_logs": new_logs})
+
+
+# Reference SQL (DuckDB) of the outcomes.
+ADDED_POSTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_id, content FROM post_requests WHERE op = 'insert'),
+j AS (
+  SELECT seq, CASE WHEN strlen(content) > 65535 THEN 'too_long'
+                   WHEN user_id IS NULL OR content IS NULL THEN 'null_value'
+                   WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.user_id) THEN 'missing_parent'
+                   ELSE 'ok' END AS outcome
+  FROM r)
+SELECT seq, outcome,
+       CASE WHEN outcome = 'ok' THEN (SELECT coalesce(max(post_id), 0) FROM posts)
+            + row_number() OVER (PARTITION BY outcome = 'ok' ORDER BY seq) END AS post_id
+FROM j
+"""
+
+DELETED_POSTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, post_id FROM post_requests WHERE op = 'delete'),
+j AS (
+  SELECT seq, CASE WHEN post_id IS NULL THEN 'null_value'
+                   WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.post_id = r.post_id) THEN 'no_match'
+                   WHEN EXISTS (SELECT 1 FROM likes l WHERE l.post_id = r.post_id)
+                     OR EXISTS (SELECT 1 FROM comments c WHERE c.post_id = r.post_id) THEN 'has_children'
+                   WHEN seq = (SELECT min(seq) FROM r r2 WHERE r2.post_id = r.post_id) THEN 'ok'
+                   ELSE 'no_match' END AS outcome
+  FROM r)
+SELECT seq, outcome,
+       CASE WHEN outcome = 'ok' THEN row_number() OVER (PARTITION BY outcome = 'ok' ORDER BY seq) END AS log_id
+FROM j
+"""

@@ -136,3 +136,53 @@ def erase_impact(users: DataFrame, posts: DataFrame, comments: DataFrame, likes:
     return out.select("user_id", F.coalesce("found", F.lit(False)).alias("found"),
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ("posts", "likes", "comments", "friendships")])
+
+
+# Reference SQL (DuckDB) of the reports, written join-first as the original
+# procedure was, to test the count-first Spark plans against.
+USER_ACTIVITY_REPORT_SQL = """
+SELECT u.user_id, u.username, u.email,
+       count(DISTINCT p.post_id) AS total_posts,
+       count(DISTINCT l.like_id) AS total_likes,
+       count(DISTINCT c.comment_id) AS total_comments
+FROM users u
+LEFT JOIN posts p ON p.user_id = u.user_id
+LEFT JOIN likes l ON l.user_id = u.user_id
+LEFT JOIN comments c ON c.user_id = u.user_id
+GROUP BY u.user_id, u.username, u.email
+ORDER BY u.user_id
+"""
+
+RECOUNT_ENGAGEMENT_SQL = """
+SELECT p.post_id, p.like_count AS stored_like_count, p.comment_count AS stored_comment_count,
+       (SELECT count(DISTINCT l.user_id) FROM likes l WHERE l.post_id = p.post_id) AS like_count,
+       (SELECT count(*) FROM comments c WHERE c.post_id = p.post_id) AS comment_count,
+       p.like_count - (SELECT count(DISTINCT l.user_id) FROM likes l WHERE l.post_id = p.post_id) AS like_drift,
+       p.comment_count - (SELECT count(*) FROM comments c WHERE c.post_id = p.post_id) AS comment_drift
+FROM posts p
+"""
+
+REPAIRED_COUNTERS_SQL = """
+SELECT post_id, stored_like_count AS old_like_count, like_count,
+       stored_comment_count AS old_comment_count, comment_count
+FROM (""" + RECOUNT_ENGAGEMENT_SQL + """) r
+WHERE like_drift <> 0 OR comment_drift <> 0
+"""
+
+ERASE_IMPACT_SQL = """
+WITH ids AS (SELECT DISTINCT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+SELECT i.user_id,
+       EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id) AS found,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id) THEN
+         (SELECT count(*) FROM posts p WHERE p.user_id = i.user_id) ELSE 0 END AS posts,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id) THEN
+         (SELECT count(*) FROM likes l WHERE l.user_id = i.user_id
+            OR l.post_id IN (SELECT post_id FROM posts p WHERE p.user_id = i.user_id)) ELSE 0 END AS likes,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id) THEN
+         (SELECT count(*) FROM comments c WHERE c.user_id = i.user_id
+            OR c.post_id IN (SELECT post_id FROM posts p WHERE p.user_id = i.user_id)) ELSE 0 END AS comments,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = i.user_id) THEN
+         (SELECT count(*) FROM friends f WHERE f.user_id = i.user_id OR f.friend_id = i.user_id) ELSE 0 END
+         AS friendships
+FROM ids i
+"""

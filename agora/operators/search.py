@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.sequencing import spread
-from agora.functions.text import is_term, tokens
+from agora.functions.text import STOPWORDS, is_term, tokens
 
 DEFAULT_TERMS = ("Trigger", "Transaction")
 DEFAULT_ALL_OF = ("quer*",)
@@ -153,3 +153,27 @@ def update_term_index(index: DataFrame, old_posts: DataFrame, new_posts: DataFra
     kept = index.join(kept_ids, "post_id", "left_semi")
     fresh = new_posts.join(old_posts.select("post_id"), "post_id", "left_anti")
     return kept.unionByName(build_term_index(fresh))
+
+
+# Reference SQL (DuckDB): the same folding, tokens and term rules spelled out.
+_DUCK_FOLD = "replace(strip_accents(lower({x})), 'ß', 'ss')"
+_DUCK_STOPWORDS = ", ".join(f"'{w}'" for w in STOPWORDS)
+
+TERM_INDEX_SQL = f"""
+WITH t AS (
+  SELECT post_id, unnest(toks) AS term, generate_subscripts(toks, 1) - 1 AS pos
+  FROM (SELECT post_id,
+               regexp_extract_all(replace({_DUCK_FOLD.format(x='content')}, 'đ', 'd'), '[\\p{{L}}\\p{{N}}_]+') AS toks
+        FROM posts WHERE content IS NOT NULL))
+SELECT term, post_id, list_sort(list(CAST(pos AS INTEGER))) AS positions
+FROM t
+WHERE length(term) BETWEEN 3 AND 84 AND term NOT IN ({_DUCK_STOPWORDS})
+GROUP BY term, post_id
+"""
+
+MATCHING_POSTS_SQL = f"""
+SELECT post_id, content FROM posts
+WHERE list_has_any(
+  regexp_extract_all(replace({_DUCK_FOLD.format(x='content')}, 'đ', 'd'), '[\\p{{L}}\\p{{N}}_]+'),
+  ['trigger', 'transaction'])
+"""

@@ -63,3 +63,39 @@ def hash_passwords(signups: DataFrame) -> DataFrame:
 
     return one_per_seq(signups).select(
         "seq", "username", F.sha2(F.col("password"), 256).alias("password"), "email", "ts")
+
+
+# Reference SQL (DuckDB).  ACCOUNT_FOLD is the account comparison spelled out:
+# lower case, trailing spaces dropped, accents stripped, đ as d, ß as ss.
+ACCOUNT_FOLD = "replace(replace(strip_accents(lower(rtrim({x}, ' '))), 'đ', 'd'), 'ß', 'ss')"
+
+USER_INFO_SQL = "SELECT user_id, username, email, created_at FROM users"
+
+POST_ENGAGEMENT_SQL = "SELECT post_id, content, like_count, comment_count FROM posts"
+
+USERS_BY_USERNAME_SQL = f"""
+SELECT p.probe, u.user_id, u.username, u.email, u.created_at
+FROM (SELECT DISTINCT username AS probe FROM signup_requests WHERE username IS NOT NULL) p
+JOIN users u ON {ACCOUNT_FOLD.format(x='u.username')} = {ACCOUNT_FOLD.format(x='p.probe')}
+"""
+
+USERS_BY_EMAIL_SQL = f"""
+SELECT p.probe, u.user_id, u.username, u.email, u.created_at
+FROM (SELECT DISTINCT email AS probe FROM signup_requests WHERE email IS NOT NULL) p
+JOIN users u ON {ACCOUNT_FOLD.format(x='u.email')} = {ACCOUNT_FOLD.format(x='p.probe')}
+"""
+
+USERS_BY_ID_SQL = """
+SELECT user_id, username, email, created_at FROM users
+WHERE user_id IN (SELECT user_id FROM erase_requests)
+"""
+
+FRIENDSHIPS_OF_SQL = """
+SELECT * FROM friends
+WHERE user_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+   OR friend_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+"""
+
+HASHED_SIGNUPS_SQL = """
+SELECT DISTINCT seq, username, sha256(password) AS password, email, ts FROM signup_requests
+"""
