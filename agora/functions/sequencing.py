@@ -70,13 +70,15 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str) ->
 
 
 def previous_in_group(df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET, bucket: Column | None = None) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row of the same key in ``order_col`` order.
 
     ``value_col`` must be non-null.  The scan runs per (key, seq bucket); the first
     row of a bucket takes the last value of the key's nearest earlier bucket.
+    ``bucket`` (from :func:`seq_bucket` on an upstream frame) saves a statistics pass.
     """
-    bucketed = df.withColumn("_b", seq_bucket(df, order_col, rows_per_bucket))
+    bucket = bucket if bucket is not None else seq_bucket(df, order_col, rows_per_bucket)
+    bucketed = df.withColumn("_b", bucket)
     w = Window.partitionBy(*keys, "_b").orderBy(order_col)
     local = (bucketed.withColumn("_prev", F.lag(value_col).over(w))
                      .withColumn("_first", F.row_number().over(w) == 1))
@@ -89,14 +91,15 @@ def previous_in_group(df: DataFrame, keys: list[str], order_col: str, value_col:
 
 
 def floored_walk(events: DataFrame, keys: list[str], order_col: str, delta_col: str,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, bucket: Column | None = None) -> DataFrame:
     """Per key: ``total`` (sum of deltas) and ``low`` (minimum running sum, in order).
 
     A counter that starts at ``c`` and is floored at zero after every step ends at
     ``total + greatest(c, -low)`` (see :func:`floored_result`).  Each row is one
     step; give a step that removes several rows one row with the summed delta.
     """
-    bucketed = events.withColumn("_b", seq_bucket(events, order_col, rows_per_bucket))
+    bucket = bucket if bucket is not None else seq_bucket(events, order_col, rows_per_bucket)
+    bucketed = events.withColumn("_b", bucket)
     w = (Window.partitionBy(*keys, "_b").orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = bucketed.withColumn("_run", F.sum(delta_col).over(w))

@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import ROWS_PER_BUCKET, assign_ids, exists_flag, max_value, one_per_seq
+from agora.functions.sequencing import (
+    ROWS_PER_BUCKET,
+    assign_ids,
+    exists_flag,
+    max_value,
+    one_per_seq,
+    seq_bucket,
+)
 from agora.operators.counters import apply_steps
 from agora.operators.result import Result
 from agora.sources.schemas import CONTENT_BYTES
-from agora.sources.tables import Tables
+from agora.sources.tables import Tables, cut_lineage
 
 
 def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Result:
@@ -28,6 +35,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
     id when ok), post_id (the comment's post when ok).
     """
     req = one_per_seq(requests).select("seq", "op", "comment_id", "post_id", "user_id", "content", "ts")
+    bucket = seq_bucket(requests, "seq", rows_per_bucket)
 
     ins = req.where(F.col("op") == "insert").drop("comment_id")
     ins = exists_flag(ins, t.users, ["user_id"], "_user")
@@ -37,6 +45,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
                                "null_value")
                          .when(~(F.col("_user") & F.col("_post")), "missing_parent")
                          .otherwise("ok"))
+    ins = cut_lineage(ins)
     inserted = assign_ids(ins.where(F.col("outcome") == "ok").select("seq", "post_id", "user_id", "content", "ts"),
                           ["seq"], max_value(t.comments, "comment_id"), "comment_id")
 
@@ -54,6 +63,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
         "outcome", F.when(F.col("comment_id").isNull(), "null_value")
                     .when(F.col("seq") == F.col("_first"), "ok")
                     .otherwise("no_match"))
+    dels = cut_lineage(dels)
 
     others = req.where(~F.col("op").isin("insert", "delete")).select(
         "seq", "op", F.lit("invalid_op").alias("outcome"))
@@ -72,7 +82,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
                  .join(removed, "comment_id", "left_anti"))
     steps = outcomes.where(F.col("outcome") == "ok").select(
         "post_id", "seq", F.when(F.col("op") == "insert", F.lit(1)).otherwise(F.lit(-1)).alias("delta"))
-    posts = apply_steps(t.posts, steps, "comment_count", rows_per_bucket)
+    posts = apply_steps(t.posts, steps, "comment_count", bucket=bucket)
     return Result(t.replace(comments=comments, posts=posts), outcomes, ("comments", "posts"))
 
 

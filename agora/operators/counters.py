@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import ROWS_PER_BUCKET, floored_result, floored_walk, one_per_seq
+from agora.functions.sequencing import ROWS_PER_BUCKET, floored_result, floored_walk, one_per_seq, seq_bucket
 
 KINDS = {"like": "like_count", "comment": "comment_count"}
 
 
 def apply_steps(posts: DataFrame, steps: DataFrame, counter: str,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, bucket=None) -> DataFrame:
     """Apply ``steps`` (post_id, seq, delta; one row per step) to ``posts[counter]``.
 
     Each step sets ``count = max(count + delta, 0)``.  Posts without steps keep
     their stored value; steps for unknown posts change nothing.
     """
     walk = floored_walk(steps.where(F.col("post_id").isNotNull()), ["post_id"], "seq", "delta",
-                        rows_per_bucket)
+                        rows_per_bucket, bucket)
     joined = posts.join(walk, "post_id", "left")
     return joined.withColumn(counter, floored_result(F.col(counter), F.col("total"), F.col("low"))) \
                  .drop("total", "low")
@@ -33,7 +33,8 @@ def apply_counter_changes(posts: DataFrame, changes: DataFrame,
     viral post's events spread over many tasks.
     """
     events = one_per_seq(changes).where(F.col("kind").isin(*KINDS))
-    walk = floored_walk(events, ["post_id", "kind"], "seq", "delta", rows_per_bucket)
+    walk = floored_walk(events, ["post_id", "kind"], "seq", "delta",
+                        bucket=seq_bucket(changes, "seq", rows_per_bucket))
     out = posts
     for kind, counter in KINDS.items():
         part = walk.where(F.col("kind") == kind).drop("kind")

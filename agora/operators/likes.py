@@ -16,7 +16,7 @@ serialise the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.sequencing import (
@@ -26,17 +26,19 @@ from agora.functions.sequencing import (
     max_value,
     one_per_seq,
     previous_in_group,
+    seq_bucket,
 )
 from agora.operators.counters import apply_steps
 from agora.operators.result import Result
-from agora.sources.tables import Tables
+from agora.sources.tables import Tables, cut_lineage
 
 PAIR = ["user_id", "post_id"]
 
 
-def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, DataFrame]:
+def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, DataFrame, Column]:
     """Per request: outcome, new like id and rows removed; plus the accepted inserts."""
     req = one_per_seq(requests).select("seq", "op", "user_id", "post_id", "ts")
+    bucket = seq_bucket(requests, "seq", rows_per_bucket)
     stored_rows = (t.likes.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
                           .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_r0")))
     req = req.join(stored_rows, PAIR, "left").withColumn("_r0", F.coalesce("_r0", F.lit(0)))
@@ -47,7 +49,7 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
     acting = req.where(active)
     firsts = (acting.where(F.col("op") == "delete").groupBy(*PAIR)
                     .agg(F.min("seq").alias("_first_delete"), F.max("seq").alias("_last_delete")))
-    acting = previous_in_group(acting, PAIR, "seq", "op", "_prev_op", rows_per_bucket)
+    acting = previous_in_group(acting, PAIR, "seq", "op", "_prev_op", bucket=bucket)
     acting = acting.join(firsts, PAIR, "left")
 
     parents = F.col("_user") & F.col("_post")
@@ -71,13 +73,13 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
         F.when(~F.col("op").isin("insert", "delete"), "invalid_op").otherwise("null_value").alias("outcome"),
         F.lit(0).cast("long").alias("removed"),
         F.lit(None).cast("long").alias("_last_delete"))
-    judged = acting.select("seq", "op", "user_id", "post_id", "ts", "outcome", "removed",
-                           "_last_delete").unionByName(idle)
+    judged = cut_lineage(acting.select("seq", "op", "user_id", "post_id", "ts", "outcome", "removed",
+                                       "_last_delete").unionByName(idle))
     inserted = assign_ids(
         judged.where((F.col("op") == "insert") & (F.col("outcome") == "ok"))
               .select("seq", "user_id", "post_id", "ts", "_last_delete"),
         ["seq"], max_value(t.likes, "like_id"), "like_id")
-    return judged, inserted
+    return judged, inserted, bucket
 
 
 def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Result:
@@ -87,7 +89,7 @@ def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_P
     duplicate_key, missing_parent or ok; for deletes no_match or ok (removing every
     remaining row of the pair).  Outcome rows: seq, op, outcome, like_id, removed.
     """
-    judged, inserted = _judge(t, requests, rows_per_bucket)
+    judged, inserted, bucket = _judge(t, requests, rows_per_bucket)
     # Stored rows of a pair go at its first delete; an inserted like goes when a
     # later delete of its pair exists (that delete then finds it liked).
     deleted_pairs = judged.where((F.col("op") == "delete") & F.col("user_id").isNotNull()
@@ -98,7 +100,7 @@ def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_P
 
     steps = judged.where(F.col("outcome") == "ok").select(
         "post_id", "seq", F.when(F.col("op") == "insert", F.lit(1)).otherwise(-F.col("removed")).alias("delta"))
-    posts = apply_steps(t.posts, steps, "like_count", rows_per_bucket)
+    posts = apply_steps(t.posts, steps, "like_count", bucket=bucket)
     outcomes = judged.select("seq", "op", "outcome", "removed").join(
         inserted.select("seq", "like_id"), "seq", "left")
     return Result(t.replace(likes=likes, posts=posts), outcomes, ("likes", "posts"))

@@ -91,8 +91,11 @@ def _item_match(toks: Column, item: list[tuple[int, str]], prefix: str | None) -
         return cond
 
     span = item[-1][0] - base
+    present = F.lit(True)
+    for _, tok in item:
+        present = present & F.array_contains(toks, F.lit(tok))
     positions = F.sequence(F.lit(0), F.size(toks) - F.lit(span + 1))
-    return F.when(F.size(toks) > span, F.exists(positions, at)).otherwise(F.lit(False))
+    return present & F.when(F.size(toks) > span, F.exists(positions, at)).otherwise(F.lit(False))
 
 
 def _compile(spark: SparkSession, items: list[str]) -> list[tuple[list, str | None]]:
@@ -124,22 +127,27 @@ def search_posts_boolean(posts: DataFrame, all_of=DEFAULT_ALL_OF, any_of=DEFAULT
     excl = _compile(spark, list(none_of))
     if not req and not opt:
         return posts.select("post_id", "content").limit(0)
-    toks = F.col("_toks")
-    cond = F.lit(True)
-    if req:
-        for item, prefix in req:
-            cond = cond & _item_match(toks, item, prefix)
-    else:
-        anyc = F.lit(False)
-        for item, prefix in opt:
-            anyc = anyc | _item_match(toks, item, prefix)
-        cond = cond & anyc
-    for item, prefix in excl:
-        cond = cond & ~_item_match(toks, item, prefix)
-    return (posts.where(F.col("content").isNotNull())
-                 .withColumn("_toks", tokens("content"))
-                 .where(cond)
-                 .select("post_id", "content"))
+
+    def matches(toks: Column) -> Column:
+        cond = F.lit(True)
+        if req:
+            for item, prefix in req:
+                cond = cond & _item_match(toks, item, prefix)
+        else:
+            anyc = F.lit(False)
+            for item, prefix in opt:
+                anyc = anyc | _item_match(toks, item, prefix)
+            cond = cond & anyc
+        for item, prefix in excl:
+            cond = cond & ~_item_match(toks, item, prefix)
+        return cond
+
+    # The lambda binds the token array once per post; a plain column would be
+    # inlined into every item's test and re-tokenize the text each time.
+    hit = F.element_at(F.transform(F.array(tokens("content")), matches), 1)
+    return (spread(posts.where(F.col("content").isNotNull()))
+            .where(hit)
+            .select("post_id", "content"))
 
 
 def update_term_index(index: DataFrame, old_posts: DataFrame, new_posts: DataFrame) -> DataFrame:
