@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from agora.functions.sequencing import one_per_seq
 from agora.functions.text import valid_status
 from agora.operators.checks import first_holder
 from agora.sources.schemas import BYTE_LIMITS, CHAR_LIMITS, PRIMARY_KEYS, STORED, TABLES
-from agora.sources.tables import Tables
+from agora.sources.tables import Tables, cut_lineage
 
 REASONS = ("too_long", "null_value", "invalid_status", "self_request", "duplicate_key", "missing_parent")
 
@@ -54,13 +55,13 @@ def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame
     judged["users"] = u.withColumn("reason", F.when(_too_long("users"), "too_long")
                                    .when(_any_null("users"), "null_value")
                                    .when(F.col("_dup").isNotNull(), "duplicate_key")).drop("_dup")
-    good_users = judged["users"].where(F.col("reason").isNull()).select("user_id")
+    good_users = cut_lineage(judged["users"].where(F.col("reason").isNull()).select("user_id"))
 
     p = _present(t.posts, "user_id", good_users, "user_id", "_u")
     judged["posts"] = p.withColumn("reason", F.when(_too_long("posts"), "too_long")
                                    .when(_any_null("posts"), "null_value")
                                    .when(~F.col("_u"), "missing_parent")).drop("_u")
-    good_posts = judged["posts"].where(F.col("reason").isNull()).select("post_id")
+    good_posts = cut_lineage(judged["posts"].where(F.col("reason").isNull()).select("post_id"))
 
     c = _present(_present(t.comments, "user_id", good_users, "user_id", "_u"), "post_id", good_posts, "post_id", "_p")
     judged["comments"] = c.withColumn("reason", F.when(_too_long("comments"), "too_long")
@@ -88,6 +89,9 @@ def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame
                                      .when(~(F.col("_u") & F.col("_f")), "missing_parent")
                                      ).drop("_lo", "_hi", "_first", "_u", "_f")
 
+    # Each judged table feeds two writes (kept rows, quarantine); keep it on disk
+    # between them rather than judging twice.  A lost block is recomputed.
+    judged = {name: df.persist(StorageLevel.DISK_ONLY) for name, df in judged.items()}
     kept = {name: judged[name].where(F.col("reason").isNull()).select(*[x.name for x in TABLES[name].fields])
             for name in STORED}
     quarantine = reduce(lambda a, b: a.unionByName(b), [

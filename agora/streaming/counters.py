@@ -11,10 +11,12 @@ The state never expires: counters are permanent.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,18 +33,27 @@ def _walk(start: int, deltas: np.ndarray) -> int:
 
 
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    parts = list(chunks)
+    events = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = events["seq"].to_numpy()
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    is_like = (events["kind"].to_numpy() == "like")[order]
+    delta = events["delta"].to_numpy(dtype=np.int64)[order]
+    keep = np.ones(len(seq), dtype=bool)
+    keep[1:] = seq[1:] != seq[:-1]          # a redelivered copy shares its seq
     if state.exists:
         likes, comments, last_seq = state.get
-        events = events[events["seq"] > last_seq]
+        keep &= seq > last_seq
     else:
-        likes, comments = int(events["start_like"].iloc[0]), int(events["start_comment"].iloc[0])
+        likes = int(events["start_like"].iat[0])
+        comments = int(events["start_comment"].iat[0])
         last_seq = None
-    if events.empty:
+    if not keep.any():
         return
-    likes = _walk(likes, events.loc[events["kind"] == "like", "delta"].to_numpy(dtype=np.int64))
-    comments = _walk(comments, events.loc[events["kind"] == "comment", "delta"].to_numpy(dtype=np.int64))
-    top = int(events["seq"].max()) if last_seq is None else max(int(events["seq"].max()), last_seq)
+    likes = _walk(likes, delta[keep & is_like])
+    comments = _walk(comments, delta[keep & ~is_like])
+    top = int(seq[keep][-1]) if last_seq is None else max(int(seq[keep][-1]), last_seq)
     state.update((likes, comments, top))
     yield pd.DataFrame({"post_id": [key[0]], "like_count": [likes], "comment_count": [comments],
                         "as_of_seq": [top]})
@@ -50,6 +61,8 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def counter_updates(changes: DataFrame, posts: DataFrame) -> DataFrame:
     """Streaming frame of per-post counter values after each micro-batch that touched the post."""
+    # Ship this module's functions by value, so executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     starts = posts.select("post_id", F.col("like_count").alias("start_like"),
                           F.col("comment_count").alias("start_comment"))
     events = (changes.where(F.col("kind").isin("like", "comment"))
