@@ -128,12 +128,15 @@ def exists_flag(left: DataFrame, right: DataFrame, on: list[str], name: str,
                 right_on: list[str] | None = None) -> DataFrame:
     """Add boolean ``name``: some ``right`` row carries ``left``'s key.
 
-    The right side is reduced to its distinct keys first (partial aggregation),
-    so a hot key on the right costs one row, and the left row count is kept.
+    The right side is first narrowed to the keys the left side asks about (a
+    semi join whose small side adaptive execution can broadcast, so a large
+    right table is scanned but not shuffled), then reduced to distinct keys, so
+    a hot key on the right costs one row; the left row count is kept.
     """
     right_on = right_on or on
+    wanted = left.select(*on).where(all_not_null(on)).distinct()
     keys = (right.select(*[F.col(r).alias(l) for l, r in zip(on, right_on)])
-                 .where(all_not_null(on))
+                 .join(wanted, on, "left_semi")
                  .distinct()
                  .withColumn(name, F.lit(True)))
     return (left.join(keys, on, "left")

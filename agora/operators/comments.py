@@ -55,6 +55,8 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
                 .unionByName(inserted.select("comment_id", F.col("post_id").alias("_post_of"),
                                              F.col("seq").alias("_born"))))
     dels = req.where(F.col("op") == "delete").select("seq", "op", "comment_id")
+    named = dels.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
+    catalog = catalog.join(named, "comment_id", "left_semi")
     dels = dels.join(catalog.withColumn("_known", F.lit(True)), "comment_id", "left")
     exists_now = F.col("_born").isNull() | (F.col("_born") < F.col("seq"))
     firsts = (dels.where(F.col("_known").isNotNull() & exists_now)

@@ -39,7 +39,8 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
     """Per request: outcome, new like id and rows removed; plus the accepted inserts."""
     req = one_per_seq(requests).select("seq", "op", "user_id", "post_id", "ts")
     bucket = seq_bucket(requests, "seq", rows_per_bucket)
-    stored_rows = (t.likes.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
+    asked = req.select(*PAIR).where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull()).distinct()
+    stored_rows = (t.likes.select(*PAIR).join(asked, PAIR, "left_semi")
                           .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_r0")))
     req = req.join(stored_rows, PAIR, "left").withColumn("_r0", F.coalesce("_r0", F.lit(0)))
     req = exists_flag(req, t.users, ["user_id"], "_user")

@@ -40,7 +40,9 @@ def delete_posts(t: Tables, requests: DataFrame) -> Result:
     (1, 2, 3 for an empty log) over the ok requests in seq order.
     """
     req = one_per_seq(requests.where(F.col("op") == "delete")).select("seq", "post_id", "ts")
-    stored = t.posts.select("post_id", F.col("content").alias("post_content"), F.lit(True).alias("_exists"))
+    named = req.select("post_id").where(F.col("post_id").isNotNull()).distinct()
+    stored = (t.posts.join(named, "post_id", "left_semi")
+                     .select("post_id", F.col("content").alias("post_content"), F.lit(True).alias("_exists")))
     req = req.join(stored, "post_id", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
     children = t.likes.select("post_id").unionByName(t.comments.select("post_id"))
     req = exists_flag(req, children, ["post_id"], "_children")
