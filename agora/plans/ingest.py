@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ def _present(df: DataFrame, on: str, parents: DataFrame, parent_key: str, name:
     return df.join(keys, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split the five stored tables into kept rows and quarantined rows with a reason.
+def judge_social_tables(t: Tables) -> dict[str, DataFrame]:
+    """The five stored tables, each row with ``reason`` (null when the row is kept).
 
     Reason, first that applies: too_long, null_value, invalid_status,
     self_request, duplicate_key, missing_parent.  A reference to a quarantined
@@ -89,9 +88,11 @@ def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame
                                      .when(~(F.col("_u") & F.col("_f")), "missing_parent")
                                      ).drop("_lo", "_hi", "_first", "_u", "_f")
 
-    # Each judged table feeds two writes (kept rows, quarantine); keep it on disk
-    # between them rather than judging twice.  A lost block is recomputed.
-    judged = {name: df.persist(StorageLevel.DISK_ONLY) for name, df in judged.items()}
+    return judged
+
+
+def split_judged(judged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Kept rows per table (stored columns) and one quarantine of (table_name, row_id, reason)."""
     kept = {name: judged[name].where(F.col("reason").isNull()).select(*[x.name for x in TABLES[name].fields])
             for name in STORED}
     quarantine = reduce(lambda a, b: a.unionByName(b), [
@@ -101,6 +102,11 @@ def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame
     return kept, quarantine
 
 
+def quarantine_social_tables(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Split the five stored tables into kept rows and quarantined rows with a reason."""
+    return split_judged(judge_social_tables(t))
+
+
 # Valid operation codes of the logs that carry one.
 OPS = ("insert", "delete")
 KINDS = ("like", "comment")
