@@ -11,11 +11,10 @@ from agora.operators.result import Result
 from agora.sources.tables import Tables, cut_lineage
 
 USERNAME_CHARS, PASSWORD_CHARS, EMAIL_CHARS = 50, 255, 100
-MAX_ROUNDS = 200
 
 
 class RoundLimitExceeded(RuntimeError):
-    """Registration needed more matching rounds than allowed; no partial answer is given."""
+    """Registration needed more matching rounds than the caller allowed; no partial answer is given."""
 
 
 def _taken(req: DataFrame, users: DataFrame, key: str, name: str) -> DataFrame:
@@ -26,7 +25,7 @@ def _taken(req: DataFrame, users: DataFrame, key: str, name: str) -> DataFrame:
                .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
 
-def register_users(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> Result:
+def register_users(t: Tables, requests: DataFrame, max_rounds: int | None = None) -> Result:
     """Register sign-ups as if submitted one at a time in seq order.
 
     Outcome, first that applies: too_long, username_taken, email_taken,
@@ -34,8 +33,12 @@ def register_users(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
     the greedy matching of requests to usernames and emails in seq order.  It is
     found in parallel rounds: among live requests, every request holding the
     lowest seq for both its username and its email is accepted, and live requests
-    sharing a key with an accepted one are dropped.  Each round is checkpointed;
-    more than ``max_rounds`` rounds raise :class:`RoundLimitExceeded`.
+    sharing a key with an accepted one are dropped.  Each round is checkpointed.
+    The live request of lowest seq always wins its round, so every round makes
+    progress and the loop ends; real logs settle in a few rounds (one per link
+    of the longest chain of requests that contend for a key).  A caller may set
+    ``max_rounds`` to fail with :class:`RoundLimitExceeded` instead of running
+    longer; no partial answer is ever returned.
     """
     req = one_per_seq(requests).select("seq", "username", "password", "email", "ts")
     too_long = ((F.char_length("username") > USERNAME_CHARS) | (F.char_length("password") > PASSWORD_CHARS)
@@ -51,7 +54,7 @@ def register_users(t: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS)
     rounds = 0
     while not live.isEmpty():
         rounds += 1
-        if rounds > max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise RoundLimitExceeded(f"registration needs more than {max_rounds} rounds")
         by_name = live.groupBy(collated("username").alias("_ku")).agg(F.min("seq").alias("_mu"))
         by_mail = live.groupBy(collated("email").alias("_ke")).agg(F.min("seq").alias("_me"))

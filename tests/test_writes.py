@@ -129,3 +129,29 @@ def test_delete_posts(spark, data):
     want, logs = model.delete_posts(rows(t.posts), rows(t.likes), rows(t.comments), rows(req))
     assert by_seq(r.outcomes, ["outcome", "log_id"]) == model_by_seq(want, ["outcome", "log_id"])
     assert sorted(rows(r.tables.post_logs), key=lambda x: x["log_id"]) == logs
+
+
+def _contention_chain(spark, like, links):
+    """Sign-ups where each request shares its username with the one before it or
+    its email with the one before it, so each decision waits on the previous one
+    (made-up accounts for the test)."""
+    rows_ = []
+    for i in range(links):
+        name = f"chain-user-{(i + 1) // 2}"
+        mail = f"chain-{i // 2}@example.test"
+        rows_.append((i + 1, name, "pw", mail))
+    df = spark.createDataFrame(rows_, "seq long, username string, password string, email string")
+    return df.withColumn("ts", F.current_timestamp()).select(
+        *[F.col(f.name).cast(f.dataType) for f in like.schema.fields])
+
+
+def test_register_users_long_chain(spark):
+    path = data_dir("sf0.001")
+    t = load_tables(spark, path)
+    req = _contention_chain(spark, read_log(spark, path, "signup_requests"), 9)
+    r = accounts.register_users(t, req)
+    want = model.register(rows(t.users), rows(req))
+    cols = ["outcome", "user_id"]
+    assert by_seq(r.outcomes, cols) == model_by_seq(want, cols)
+    with pytest.raises(accounts.RoundLimitExceeded):
+        accounts.register_users(t, req, max_rounds=2)
