@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.words import SHINGLE_WORDS, flat_text, shingle_hashes, word_hashes
+from agora.llm.words import SHINGLE_WORDS, flat_text, shingle_hashes, small_batches, word_hashes
 
 LEAST_COVERAGE = 0.5
 # Characters of benchmark text held by each task at a time; a larger benchmark is taken in blocks.
@@ -65,7 +65,7 @@ def _finder(items: pa.Table, least_coverage: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.zeros(1 << 22, dtype=bool)  # by the first bits of a seed: most words need no search
         first[seeds >> np.uint64(42)] = True
-        for batch in batches:
+        for batch in small_batches(batches):
             words, _, _, bounds = word_hashes(*flat_text(batch.column(1)))
             hashes, bounds = shingle_hashes(words, bounds)
             at = np.flatnonzero(first[hashes >> np.uint64(42)])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.components import connected_components
-from agora.llm.words import flat_text, shingle_hashes, word_hashes
+from agora.llm.words import flat_text, shingle_hashes, small_batches, word_hashes
 from agora.sources.tables import cut_lineage
 
 SKETCH, INDEXED = 64, 32
@@ -41,19 +41,17 @@ HOT_VALUES = 10
 
 
 def _sets(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            words, _, _, bounds = word_hashes(*flat_text(part.column(1)))
-            hashes, bounds = shingle_hashes(words, bounds)
-            sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            if whole:
-                yield pa.record_batch({"id": part.column(0), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-                continue
-            yield pa.record_batch({
-                "id": part.column(0), "n": pa.array([len(s) for s in sets], pa.int64()),
-                "content": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                "low": pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))})
+    for part in small_batches(batches):
+        words, _, _, bounds = word_hashes(*flat_text(part.column(1)))
+        hashes, bounds = shingle_hashes(words, bounds)
+        sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        if whole:
+            yield pa.record_batch({"id": part.column(0), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+            continue
+        yield pa.record_batch({
+            "id": part.column(0), "n": pa.array([len(s) for s in sets], pa.int64()),
+            "content": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+            "low": pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
 def shingle_sketches(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.labelled import DECISION, best_threshold, calibrated, held_out, training_texts
-from agora.llm.words import flat_text, word_hashes
+from agora.llm.words import flat_text, pieces, word_hashes
 
 MAX_TRAINING_ROWS = 6_000
 # Kinds of bytes whose share of a line is a feature; a letter beyond ASCII counts as lower case.
@@ -188,7 +188,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     def score(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            parts = [scores(texts.slice(at, 1000)) for at in range(0, len(texts), 1000)]
+            parts = [scores(texts.slice(at, size)) for at, size in pieces(texts, 1 << 21)]
             yield pa.array(np.concatenate(parts or [np.zeros(0)]))
 
     return docs.withColumn("quality_score", F.arrow_udf(score, "double")(F.col(text)))

@@ -7,8 +7,11 @@ batch costs a few vector operations per byte, whatever the language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -19,6 +22,24 @@ _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = 1 << 20
 
 
+def pieces(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
+    """Start and number of rows of pieces with about ``most`` bytes of text, so that working arrays stay small."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = total[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(total, before + most, side="right")))
+        yield at, to - at
+        at = to
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, of a key and a text, in batches with little text each."""
+    for batch in batches:
+        for at, size in pieces(batch.column(1)):
+            yield batch.slice(at, size)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambler of 64-bit values, so that their order looks random."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
