@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.words import bound_batches
+
 # Contractions, words, numbers, other signs and white space, each with a leading space where it has one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 60
@@ -139,6 +141,7 @@ def tokenized(docs: DataFrame, vocabulary: Broadcast, text: str = "text") -> Dat
 
     Columns of these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     encoded = docs.withColumn("token_ids", encoder(vocabulary)(F.col(text)))
     return encoded.withColumn("decoded", decoder(vocabulary)(F.col("token_ids")))
 

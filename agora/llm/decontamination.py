@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.words import SHINGLE_WORDS, flat_text, shingle_hashes, small_batches, word_hashes
+from agora.llm.words import SHINGLE_WORDS, bound_batches, flat_text, shingle_hashes, small_batches, word_hashes
 
 LEAST_COVERAGE = 0.5
 # Characters of benchmark text held by each task at a time; a larger benchmark is taken in blocks.
@@ -101,6 +101,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     words.  Items of fewer words are never found; null texts count as empty.  Rows that repeat a document or an
     item give repeated rows; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     schema = f"`{key}` long, item_id long, covered_words long, coverage double, n_tiles long"

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.components import connected_components
-from agora.llm.words import flat_text, shingle_hashes, small_batches, word_hashes
+from agora.llm.words import bound_batches, flat_text, shingle_hashes, small_batches, word_hashes
 from agora.sources.tables import cut_lineage
 
 SKETCH, INDEXED = 64, 32
@@ -171,6 +171,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     empty texts have none and stay alone.  Rows without a key are left out, rows that repeat a
     key are taken as one document with the row's text, and other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.where(F.col(key).isNotNull())
     all_sketches = cut_lineage(shingle_sketches(docs, key, text))
     groups = all_sketches.where("n > 0").groupBy("content").agg(F.min("id").alias("id"), F.min_by(F.struct("n", "low"), "id").alias("s"))

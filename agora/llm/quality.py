@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.labelled import DECISION, best_threshold, calibrated, held_out, training_texts
-from agora.llm.words import flat_text, pieces, word_hashes
+from agora.llm.words import bound_batches, flat_text, pieces, word_hashes
 
 MAX_TRAINING_ROWS = 6_000
 # Kinds of bytes whose share of a line is a feature; a letter beyond ASCII counts as lower case.
@@ -181,6 +181,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     used.  Texts without words score as an undecided line does.  If the labels are all alike,
     every text scores 0.5.  Repeated rows stay, and all columns are kept.
     """
+    bound_batches(docs.sparkSession)
     model = learn_quality(training_texts(docs, labels, label, key, text, max_training_rows))
 
     def scores(texts: pa.Array) -> np.ndarray:

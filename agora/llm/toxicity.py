@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.labelled import DECISION, best_threshold, calibrated, held_out, training_texts
+from agora.llm.words import bound_batches
 
 # Cyrillic and Greek letters and the Latin ones they look like.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһкмтвнαορτυικν", "aeopcyxijsdhkmtbhaoptuikv"))
@@ -142,6 +143,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     ``max_training_rows`` of them.  Null and empty texts score 0, and so does every text if
     the labels are all alike.  Repeated rows stay, and all columns are kept.
     """
+    bound_batches(docs.sparkSession)
     training = training_texts(docs, labels, label, key, text, max_training_rows).persist()
     try:
         lexicon = learn_lexicon(training)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SHINGLE_WORDS = 5
 
@@ -22,6 +23,11 @@ _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = 1 << 20
 
 
+def bound_batches(spark: SparkSession, most: int = 1 << 23) -> None:
+    """Has the session send at most ``most`` bytes to a Python worker at a time; a batch of long texts would fill it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))
+
+
 def pieces(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Start and number of rows of pieces with about ``most`` bytes of text, so that working arrays stay small."""
     total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
