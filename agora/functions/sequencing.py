@@ -141,13 +141,3 @@ def exists_flag(left: DataFrame, right: DataFrame, on: list[str], name: str,
                  .withColumn(name, F.lit(True)))
     return (left.join(keys, on, "left")
                 .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
-
-    Text-heavy per-row work (tokenizing posts) should use every core; a large
-    input already has enough file splits and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

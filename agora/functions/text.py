@@ -1,15 +1,10 @@
 """String comparison and text folding, all as built-in Spark column expressions.
 
-Account keys (usernames, emails) compare under the account store's collation:
-equal ignoring case, accents (composed or decomposed, đ as d, ß as ss) and
-trailing spaces, while leading and inner spaces count.  Spark's ICU collation
-``UNICODE_CI_AI_RTRIM`` is exactly that comparison, and it works in joins,
-grouping and window partitions, so keys are collated only while comparing and
-the stored strings are returned untouched.
-
-Full-text search needs folded *plain* strings (regular expressions reject
-collated input), so :func:`fold` lower-cases, drops combining marks and maps
-precomposed letters to their base letter with ``translate``.
+:func:`fold` lower-cases, drops combining marks and maps composed letters to their base
+letter, so composed and decomposed forms of a word are the same.  Account keys (usernames,
+emails) compare by the folded string without trailing spaces; leading and inner spaces
+count, and so do letters that merely look alike.  Keys are folded only while comparing; the
+stored strings are returned untouched.
 """
 
 from __future__ import annotations
@@ -19,8 +14,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ACCOUNT_COLLATION = "UNICODE_CI_AI_RTRIM"
-
 # Default full-text stopword list of the original database's search index.
 STOPWORDS = (
     "a about an are as at be by com de en for from how i in is it la of on or that the "
@@ -32,11 +25,6 @@ MAX_TERM_CHARS = 84
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
 
-def collated(col: Column | str) -> Column:
-    """The column under the account collation, for equality, joins and grouping."""
-    return F.collate(F.col(col) if isinstance(col, str) else col, ACCOUNT_COLLATION)
-
-
 def valid_status(col: Column | str) -> Column:
     """Friendship status is pending or accepted, ignoring case and trailing spaces."""
     c = F.col(col) if isinstance(col, str) else col
@@ -46,7 +34,7 @@ def valid_status(col: Column | str) -> Column:
 def _base_letter_map() -> tuple[str, str]:
     """Precomposed letters and their base letters, derived from Unicode decompositions."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
+    for cp in [*range(0x00C0, 0xD800), *range(0xF900, 0x10000)]:
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if len(decomposed) > 1 and all(unicodedata.category(m).startswith("M") for m in decomposed[1:]):
@@ -69,6 +57,11 @@ def fold(col: Column | str) -> Column:
     return F.replace(F.translate(stripped, _FROM, _TO), F.lit("ß"), F.lit("ss"))
 
 
+def account_key(col: Column | str) -> Column:
+    """What usernames and emails are compared by, for equality, joins and grouping."""
+    return F.rtrim(fold(col))
+
+
 def tokens(col: Column | str) -> Column:
     """Array of tokens (maximal runs of letters, digits, underscore) of the folded text."""
     return F.regexp_extract_all(fold(col), F.lit(TOKEN_PATTERN), F.lit(0))

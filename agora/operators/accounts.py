@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.sequencing import assign_ids, exists_flag, max_value, one_per_seq
-from agora.functions.text import collated
+from agora.functions.text import account_key
 from agora.operators.result import Result
 from agora.sources.tables import Tables, cut_lineage
 
 USERNAME_CHARS, PASSWORD_CHARS, EMAIL_CHARS = 50, 255, 100
 
 
-class RoundLimitExceeded(RuntimeError):
-    """Registration needed more matching rounds than the caller allowed; no partial answer is given."""
-
-
 def _taken(req: DataFrame, users: DataFrame, key: str, name: str) -> DataFrame:
-    """Flag requests whose ``key`` clashes with a stored account's (collated equality)."""
-    keys = users.where(F.col(key).isNotNull()).select(collated(key).alias("_k")).distinct() \
+    """Flag requests whose ``key`` clashes with a stored account's (compared by account key)."""
+    keys = users.where(F.col(key).isNotNull()).select(account_key(key).alias("_k")).distinct() \
                 .withColumn(name, F.lit(True))
-    return (req.join(keys, collated(req[key]) == keys["_k"], "left").drop("_k")
+    return (req.join(keys, account_key(req[key]) == keys["_k"], "left").drop("_k")
                .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
 
-def register_users(t: Tables, requests: DataFrame, max_rounds: int | None = None) -> Result:
+def register_users(t: Tables, requests: DataFrame) -> Result:
     """Register sign-ups as if submitted one at a time in seq order.
 
     Outcome, first that applies: too_long, username_taken, email_taken,
@@ -36,9 +32,7 @@ def register_users(t: Tables, requests: DataFrame, max_rounds: int | None = None
     sharing a key with an accepted one are dropped.  Each round is checkpointed.
     The live request of lowest seq always wins its round, so every round makes
     progress and the loop ends; real logs settle in a few rounds (one per link
-    of the longest chain of requests that contend for a key).  A caller may set
-    ``max_rounds`` to fail with :class:`RoundLimitExceeded` instead of running
-    longer; no partial answer is ever returned.
+    of the longest chain of requests that contend for a key).
     """
     req = one_per_seq(requests).select("seq", "username", "password", "email", "ts")
     too_long = ((F.char_length("username") > USERNAME_CHARS) | (F.char_length("password") > PASSWORD_CHARS)
@@ -51,31 +45,27 @@ def register_users(t: Tables, requests: DataFrame, max_rounds: int | None = None
     live = cut_lineage(req.where(~F.col("_too_long") & ~F.col("_null") & ~F.col("_taken_u") & ~F.col("_taken_e"))
                           .select("seq", "username", "email"))
     accepted = None
-    rounds = 0
     while not live.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RoundLimitExceeded(f"registration needs more than {max_rounds} rounds")
-        by_name = live.groupBy(collated("username").alias("_ku")).agg(F.min("seq").alias("_mu"))
-        by_mail = live.groupBy(collated("email").alias("_ke")).agg(F.min("seq").alias("_me"))
-        won = (live.join(by_name, collated(live["username"]) == by_name["_ku"])
-                   .join(by_mail, collated(live["email"]) == by_mail["_ke"])
+        by_name = live.groupBy(account_key("username").alias("_ku")).agg(F.min("seq").alias("_mu"))
+        by_mail = live.groupBy(account_key("email").alias("_ke")).agg(F.min("seq").alias("_me"))
+        won = (live.join(by_name, account_key(live["username"]) == by_name["_ku"])
+                   .join(by_mail, account_key(live["email"]) == by_mail["_ke"])
                    .where((F.col("seq") == F.col("_mu")) & (F.col("seq") == F.col("_me")))
                    .select("seq", "username", "email"))
         won = cut_lineage(won)
         accepted = won if accepted is None else cut_lineage(accepted.unionByName(won))
-        names = won.select(collated("username").alias("_ku"))
-        mails = won.select(collated("email").alias("_ke"))
-        live = cut_lineage(live.join(names, collated(live["username"]) == names["_ku"], "left_anti")
-                               .join(mails, collated(live["email"]) == mails["_ke"], "left_anti"))
+        names = won.select(account_key("username").alias("_ku"))
+        mails = won.select(account_key("email").alias("_ke"))
+        live = cut_lineage(live.join(names, account_key(live["username"]) == names["_ku"], "left_anti")
+                               .join(mails, account_key(live["email"]) == mails["_ke"], "left_anti"))
     if accepted is None:
         accepted = live
 
     # Label every request against stored accounts and accepted requests of lower seq.
-    acc_u = accepted.select(collated("username").alias("_au"), F.col("seq").alias("_su"))
-    acc_e = accepted.select(collated("email").alias("_ae"), F.col("seq").alias("_se"))
-    labelled = (req.join(acc_u, collated(req["username"]) == acc_u["_au"], "left")
-                   .join(acc_e, collated(req["email"]) == acc_e["_ae"], "left"))
+    acc_u = accepted.select(account_key("username").alias("_au"), F.col("seq").alias("_su"))
+    acc_e = accepted.select(account_key("email").alias("_ae"), F.col("seq").alias("_se"))
+    labelled = (req.join(acc_u, account_key(req["username"]) == acc_u["_au"], "left")
+                   .join(acc_e, account_key(req["email"]) == acc_e["_ae"], "left"))
     outcome = (F.when(F.col("_too_long"), "too_long")
                 .when(F.col("_taken_u") | F.coalesce(F.col("_su") < F.col("seq"), F.lit(False)), "username_taken")
                 .when(F.col("_taken_e") | F.coalesce(F.col("_se") < F.col("seq"), F.lit(False)), "email_taken")

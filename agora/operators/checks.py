@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.text import collated, valid_status
+from agora.functions.text import account_key, valid_status
 from agora.sources.schemas import BYTE_LIMITS, CHAR_LIMITS, PRIMARY_KEYS, STORED, TABLES
 
 
@@ -63,10 +63,10 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def first_holder(users: DataFrame, key: str) -> DataFrame:
     """Per user with a non-null ``key``: the smallest user_id whose value clashes with it."""
     firsts = (users.where(F.col(key).isNotNull())
-                   .groupBy(collated(key).alias("_k"))
+                   .groupBy(account_key(key).alias("_k"))
                    .agg(F.min("user_id").alias("first_user_id")))
     return (users.where(F.col(key).isNotNull())
-                 .join(firsts, collated(users[key]) == firsts["_k"], "inner")
+                 .join(firsts, account_key(users[key]) == firsts["_k"], "inner")
                  .drop("_k"))
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import spread
 from agora.functions.text import STOPWORDS, is_term, tokens
 
 DEFAULT_TERMS = ("Trigger", "Transaction")
@@ -30,7 +29,7 @@ def build_term_index(posts: DataFrame) -> DataFrame:
     A narrow tokenizing scan, then one shuffle keyed on (term, post_id); the
     position lists are bounded by the length of one post.
     """
-    exploded = spread(posts.where(F.col("content").isNotNull())).select(
+    exploded = posts.where(F.col("content").isNotNull()).select(
         "post_id", F.posexplode(tokens("content")).alias("pos", "term"))
     return (exploded.where(is_term(F.col("term")))
                     .groupBy("term", "post_id")
@@ -145,7 +144,7 @@ def search_posts_boolean(posts: DataFrame, all_of=DEFAULT_ALL_OF, any_of=DEFAULT
     # The lambda binds the token array once per post; a plain column would be
     # inlined into every item's test and re-tokenize the text each time.
     hit = F.element_at(F.transform(F.array(tokens("content")), matches), 1)
-    return (spread(posts.where(F.col("content").isNotNull()))
+    return (posts.where(F.col("content").isNotNull())
             .where(hit)
             .select("post_id", "content"))
 

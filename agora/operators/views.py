@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.text import collated
+from agora.functions.text import account_key
 
 PROFILE_COLUMNS = ["user_id", "username", "email", "created_at"]
 
@@ -21,15 +21,15 @@ def post_engagement(posts: DataFrame) -> DataFrame:
 
 
 def find_users_by_key(users: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    """Accounts whose ``key`` (username or email) equals a probe under the account collation.
+    """Accounts whose ``key`` (username or email) equals a probe by account key.
 
     ``probes`` has one string column ``probe``; distinct non-null probes are used.
-    One row per (probe, matched account).  The join is an equi-join on collated
+    One row per (probe, matched account).  The join is an equi-join on folded
     strings, so Spark plans it as a hash or sort-merge join, never a nested loop.
     """
     p = probes.select("probe").where(F.col("probe").isNotNull()).distinct()
     u = users.select(*PROFILE_COLUMNS).where(F.col(key).isNotNull())
-    joined = p.join(u, collated(p["probe"]) == collated(u[key]), "inner")
+    joined = p.join(u, account_key(p["probe"]) == account_key(u[key]), "inner")
     return joined.select("probe", *[u[c] for c in PROFILE_COLUMNS])
 
 

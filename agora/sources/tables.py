@@ -48,13 +48,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file through the cluster file system (used for markers)."""
+    """Write a small file through the cluster file system (used for markers).
+
+    The file gets its name when it is complete, so a reader never sees half of it.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    _, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(unfinished, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not name {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -150,10 +156,12 @@ def _check_schema(found, declared, what: str) -> None:
                 f"declared {f.dataType.simpleString()}")
 
 
-def read_with_schema(spark: SparkSession, path: str, schema, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with the declared ``schema``, refusing mismatches."""
-    _check_schema(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+def read_with_schema(spark: SparkSession, path: str | list[str], schema, what: str) -> DataFrame:
+    """Read Parquet at ``path``, or at several, with the declared ``schema``, refusing mismatches."""
+    paths = [path] if isinstance(path, str) else path
+    for one in paths:
+        _check_schema(spark.read.parquet(one).schema, schema, what)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -5,8 +5,10 @@ unknown posts drop out), grouped by post and folded into per-post state with
 ``applyInPandasWithState``: the two counters and the highest seq applied.  Within
 a micro-batch a post's events are sorted by seq and applied with the closed form
 of a floored walk (``total + max(start, -lowest running sum)``), vectorised in
-numpy.  Rows at or below the applied seq are redelivered copies and are skipped.
-The state never expires: counters are permanent.
+numpy.  Redelivered copies are dropped by their seq beforehand, also across
+micro-batches.  A new event of a post below one already applied has lost its place,
+so the stream stops instead of skipping it.  The state never expires: counters are
+permanent.
 """
 
 from __future__ import annotations
@@ -44,13 +46,12 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     keep[1:] = seq[1:] != seq[:-1]          # a redelivered copy shares its seq
     if state.exists:
         likes, comments, last_seq = state.get
-        keep &= seq > last_seq
+        if seq[0] < last_seq:
+            raise ValueError(f"event {seq[0]} of post {key[0]} arrived after event {last_seq} had been applied")
     else:
         likes = int(events["start_like"].iat[0])
         comments = int(events["start_comment"].iat[0])
         last_seq = None
-    if not keep.any():
-        return
     likes = _walk(likes, delta[keep & is_like])
     comments = _walk(comments, delta[keep & ~is_like])
     top = int(seq[keep][-1]) if last_seq is None else max(int(seq[keep][-1]), last_seq)
@@ -66,7 +67,7 @@ def counter_updates(changes: DataFrame, posts: DataFrame) -> DataFrame:
     starts = posts.select("post_id", F.col("like_count").alias("start_like"),
                           F.col("comment_count").alias("start_comment"))
     events = (changes.where(F.col("kind").isin("like", "comment"))
-                     .select("seq", "post_id", "kind", "delta")
+                     .select("seq", "post_id", "kind", "delta").dropDuplicates(["seq"])
                      .join(starts, "post_id"))
     return events.groupBy("post_id").applyInPandasWithState(
         _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

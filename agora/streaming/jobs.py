@@ -24,10 +24,10 @@ from agora.streaming.sources import table_stream
 
 
 def run_requests(spark: SparkSession, path: str, job: str, log: str, apply: Apply,
-                 out: str | None = None, files_per_trigger: int = 1) -> str:
+                 out: str | None = None) -> str:
     """Stream ``log`` of ``path`` through ``apply``; returns the state folder."""
     out = out or new_output_dir(spark, job)
-    source = table_stream(spark, path, log, LOGS[log], files_per_trigger)
+    source = table_stream(spark, path, log, LOGS[log])
     q = start_request_stream(spark, source, path, join_path(out, "state"), join_path(out, "checkpoint"), apply)
     q.awaitTermination()
     return join_path(out, "state")
@@ -77,10 +77,9 @@ def stream_post_audit(spark: SparkSession, path: str, out: str | None = None) ->
         return spark.createDataFrame([], TABLES["post_logs"])
 
 
-def stream_engagement_counters(spark: SparkSession, path: str, out: str | None = None,
-                               files_per_trigger: int = 1) -> DataFrame:
+def stream_engagement_counters(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "stream_engagement_counters")
-    source = table_stream(spark, path, "counter_changes", LOGS["counter_changes"], files_per_trigger)
+    source = table_stream(spark, path, "counter_changes", LOGS["counter_changes"])
     updates = counters.counter_updates(source, load_tables(spark, path).posts)
     q = (updates.writeStream.format("parquet").outputMode("append")
                 .option("path", join_path(out, "updates"))
@@ -93,13 +92,14 @@ def stream_engagement_counters(spark: SparkSession, path: str, out: str | None =
 
 def stream_user_activity(spark: SparkSession, path: str, out: str | None = None,
                          files_per_trigger: int = 1) -> DataFrame:
-    """Per-user activity counts kept in checkpointed streaming state."""
+    """Per-user activity counts kept in checkpointed streaming state; a row that arrives again counts once."""
     out = out or new_output_dir(spark, "stream_user_activity")
     feeds = [table_stream(spark, path, name, TABLES[name], files_per_trigger)
-             .select("user_id", F.lit(kind).alias("kind"))
-             for name, kind in (("posts", "total_posts"), ("likes", "total_likes"), ("comments", "total_comments"))]
+             .select("user_id", F.lit(kind).alias("kind"), F.col(key).alias("row_id"))
+             for name, kind, key in (("posts", "total_posts", "post_id"), ("likes", "total_likes", "like_id"),
+                                     ("comments", "total_comments", "comment_id"))]
     counts = (reduce(lambda a, b: a.unionByName(b), feeds)
-              .where(F.col("user_id").isNotNull())
+              .where(F.col("user_id").isNotNull()).dropDuplicates(["kind", "row_id"])
               .groupBy("user_id", "kind").agg(F.count(F.lit(1)).alias("n")))
     updates_root = join_path(out, "updates")
 

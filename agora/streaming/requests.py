@@ -8,8 +8,11 @@ current files.  A replayed micro-batch finds its commit file and does nothing; a
 attempt that died before committing is ignored.  Tables that only gain rows get
 the new rows as an extra file set instead of a rewrite.
 
-Requests arrive in ascending ``seq``; copies of a request share its ``seq``, so
-rows at or below the highest ``seq`` already applied are copies and are skipped.
+Copies of a request share its ``seq``; every applied ``seq`` is recorded, and only
+recorded ones are skipped.  A micro-batch takes all files that have arrived and sorts
+them by ``seq``, so the order in which files were finished does not matter.  A new
+request below one that an earlier micro-batch applied cannot be given its place any
+more; the stream then stops with :class:`LateRequest` and loses nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +20,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,11 @@ from agora.sources.tables import (
 
 COMMIT = "_COMMITTED"
 
+
+class LateRequest(RuntimeError):
+    """A request arrived after one with a higher seq had been applied and committed."""
+
+
 Apply = Callable[[Tables, DataFrame], Result]
 
 
@@ -45,7 +52,7 @@ def base_manifest(spark: SparkSession, path: str) -> dict:
     tables = {name: [join_path(path, f"{name}.parquet")] for name in STORED}
     logs = join_path(path, "post_logs.parquet")
     tables["post_logs"] = [logs] if path_exists(spark, logs) else []
-    return {"tables": tables, "outcomes": [], "max_seq": None, "batch": None}
+    return {"tables": tables, "outcomes": [], "seqs": [], "max_seq": None, "batch": None}
 
 
 def _version(batch_id: int) -> str:
@@ -65,8 +72,8 @@ def latest_manifest(spark: SparkSession, state_root: str, before: int | None = N
 
 def manifest_tables(spark: SparkSession, manifest: dict) -> Tables:
     def read(name: str) -> DataFrame:
-        parts = [read_with_schema(spark, p, TABLES[name], name) for p in manifest["tables"][name]]
-        return reduce(lambda a, b: a.unionByName(b), parts) if parts else empty_table(spark, name)
+        parts = manifest["tables"][name]
+        return read_with_schema(spark, parts, TABLES[name], name) if parts else empty_table(spark, name)
 
     return Tables(**{name: read(name) for name in TABLES})
 
@@ -78,8 +85,10 @@ def commit_batch(spark: SparkSession, base_path: str, state_root: str, apply: Ap
     if path_exists(spark, join_path(vdir, COMMIT)):
         return
     manifest = latest_manifest(spark, state_root, before=batch_id) or base_manifest(spark, base_path)
-    requests = batch if manifest["max_seq"] is None else batch.where(F.col("seq") > F.lit(manifest["max_seq"]))
-    top = requests.agg(F.max("seq")).first()[0]
+    requests = batch if not manifest["seqs"] else batch.join(spark.read.parquet(*manifest["seqs"]), "seq", "left_anti")
+    first, top = requests.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None and manifest["max_seq"] is not None and first < manifest["max_seq"]:
+        raise LateRequest(f"request {first} arrived after request {manifest['max_seq']} had been applied")
     manifest = json.loads(json.dumps(manifest))
     manifest["batch"] = batch_id
     if top is not None:
@@ -95,6 +104,8 @@ def commit_batch(spark: SparkSession, base_path: str, state_root: str, apply: Ap
                 manifest["tables"][name] = [target]
         result.outcomes.write.parquet(join_path(attempt, "outcomes"))
         manifest["outcomes"].append(join_path(attempt, "outcomes"))
+        requests.select("seq").distinct().write.parquet(join_path(attempt, "seqs"))
+        manifest["seqs"].append(join_path(attempt, "seqs"))
         manifest["max_seq"] = int(top) if manifest["max_seq"] is None else max(int(top), manifest["max_seq"])
     write_text_file(spark, join_path(vdir, COMMIT), json.dumps(manifest))
 
@@ -115,8 +126,7 @@ def stream_outcomes(spark: SparkSession, state_root: str) -> DataFrame | None:
     manifest = latest_manifest(spark, state_root)
     if manifest is None or not manifest["outcomes"]:
         return None
-    parts = [spark.read.parquet(p) for p in manifest["outcomes"]]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return spark.read.parquet(*manifest["outcomes"])
 
 
 def stream_state(spark: SparkSession, state_root: str) -> Tables:

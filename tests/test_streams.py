@@ -8,6 +8,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from agora.operators import accounts, comments, counters, friends, likes, posts, reports, search
@@ -35,7 +36,7 @@ def split_folder(src, streamed, parts, first):
     stamp = [time.time() - 1000]
 
     def write(lo, hi):
-        for i in range(lo, hi):
+        for i in reversed(range(lo, hi)):  # parallel writers don't finish in the order of seq
             for name in streamed:
                 target = os.path.join(dest, f"{name}.parquet", f"part-{i:03d}.parquet")
                 pq.write_table(chunks[name][i], target)
@@ -46,6 +47,12 @@ def split_folder(src, streamed, parts, first):
     return dest, lambda: write(first, parts)
 
 
+def redeliver(folder, name):
+    """The first file of a streamed table arrives once more under another name."""
+    parts = os.path.join(folder, f"{name}.parquet")
+    shutil.copy(os.path.join(parts, "part-000.parquet"), os.path.join(parts, "again.parquet"))
+
+
 def rows(df, key, cols):
     return {tuple(r[k] for k in key): tuple(r[c] for c in cols) for r in df.collect()}
 
@@ -56,6 +63,8 @@ def run_twice(spark, job, log, parts=4, first=2, **kw):
     out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "streams", job.__name__ + str(time.time()))
     job(spark, folder, out=out, **kw)
     add_rest()
+    for name in [log] if isinstance(log, str) else log:
+        redeliver(folder, name)
     return job(spark, folder, out=out, **kw)
 
 
@@ -108,3 +117,15 @@ def test_post_index_stream(spark):
     got = run_twice(spark, streams.stream_post_index, "posts", parts=3, first=1)
     want = search.build_term_index(load_tables(spark, src).posts)
     assert rows(got, ["term", "post_id"], ["positions"]) == rows(want, ["term", "post_id"], ["positions"])
+
+
+def test_late_request_stops_the_stream(spark):
+    folder, add_rest = split_folder(data_dir("sf0.001"), ["friend_requests"], 3, 2)
+    parts = os.path.join(folder, "friend_requests.parquet")
+    held_back = tempfile.mkdtemp(prefix="agora-late-")
+    shutil.move(os.path.join(parts, "part-000.parquet"), held_back)
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "streams", "late" + str(time.time()))
+    streams.stream_friend_requests(spark, folder, out=out)
+    shutil.move(os.path.join(held_back, "part-000.parquet"), parts)
+    with pytest.raises(StreamingQueryException, match="arrived after request"):
+        streams.stream_friend_requests(spark, folder, out=out)

@@ -153,5 +153,3 @@ def test_register_users_long_chain(spark):
     want = model.register(rows(t.users), rows(req))
     cols = ["outcome", "user_id"]
     assert by_seq(r.outcomes, cols) == model_by_seq(want, cols)
-    with pytest.raises(accounts.RoundLimitExceeded):
-        accounts.register_users(t, req, max_rounds=2)
