@@ -138,6 +138,50 @@ def erase_impact(users: DataFrame, posts: DataFrame, comments: DataFrame, likes:
                         for c in ("posts", "likes", "comments", "friendships")])
 
 
+def user_retention(users: DataFrame, posts: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per sign-up week and week since: the cohort's size and how many of its users were active.
+
+    Activity shrinks to one row per user and week before it meets the users, so a busy
+    account weighs no more than any other.  Rows without a time are ignored.
+    """
+    week = lambda df: df.where(F.col("created_at").isNotNull()).select(
+        "user_id", F.date_trunc("week", "created_at").cast("date").alias("week"))
+    joined = week(users).withColumnRenamed("week", "cohort_week")
+    acts = week(posts).union(week(likes)).union(week(comments)).distinct()
+    last = max((d for df in (users, posts, likes, comments) if (d := df.agg(F.max("created_at")).first()[0])), default=None)
+    sizes = joined.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("accounts"))
+    until = F.date_trunc("week", F.lit(last).cast("timestamp_ntz")).cast("date")
+    weeks = sizes.select("cohort_week", "accounts", F.explode(
+        F.sequence("cohort_week", until, F.expr("interval 7 days"))).alias("week"))
+    active = joined.join(acts, "user_id").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    return weeks.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "accounts",
+        F.coalesce("active", F.lit(0)).cast("long").alias("active"))
+
+
+def deleted_posts_by_author(logs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Audit rows with their author (null if the post isn't in ``posts``) and the author's number of rows."""
+    authored = logs.join(posts.select("post_id", "user_id"), "post_id", "left")
+    totals = authored.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("author_total"))
+    return authored.join(totals, "user_id", "left").select(
+        "log_id", "user_id", "post_id", "deleted_at", "cause", "request_seq", "author_total")
+
+
+USER_RETENTION_SQL = """
+WITH u AS (SELECT user_id, CAST(date_trunc('week', created_at) AS DATE) AS c FROM users WHERE created_at IS NOT NULL),
+a AS (SELECT user_id, CAST(date_trunc('week', created_at) AS DATE) AS w
+      FROM (SELECT user_id, created_at FROM posts UNION ALL SELECT user_id, created_at FROM likes
+            UNION ALL SELECT user_id, created_at FROM comments) WHERE created_at IS NOT NULL),
+g AS (SELECT c, count(*) AS n,
+             unnest(range(0, CAST((greatest((SELECT max(w) FROM a), (SELECT max(c) FROM u)) - c) / 7 AS BIGINT) + 1)) AS k
+      FROM u GROUP BY c)
+SELECT g.c, CAST(k AS INTEGER), n,
+       (SELECT count(DISTINCT a.user_id) FROM a JOIN u USING (user_id) WHERE u.c = g.c AND a.w = g.c + CAST(7 * k AS INTEGER))
+FROM g
+"""
+
+
+
 # Reference SQL (DuckDB) of the reports.
 USER_ACTIVITY_REPORT_SQL = """
 WITH written AS (SELECT user_id, count(*) AS n FROM posts GROUP BY ALL),

@@ -12,12 +12,15 @@ parameter-sized frame), so both sides always agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import STOPWORDS, is_term, tokens
 
 DEFAULT_TERMS = ("Trigger", "Transaction")
+DEFAULT_SEARCHES = ("Trigger Transaction", "DATABASE backup", "spark cluster spark", "the of")
 DEFAULT_ALL_OF = ("quer*",)
 DEFAULT_ANY_OF = ("index",)
 DEFAULT_NONE_OF = ("backup", "spark cluster")
@@ -149,17 +152,27 @@ def search_posts_boolean(posts: DataFrame, all_of=DEFAULT_ALL_OF, any_of=DEFAULT
             .select("post_id", "content"))
 
 
-def update_term_index(index: DataFrame, old_posts: DataFrame, new_posts: DataFrame) -> DataFrame:
-    """The index of ``new_posts`` derived from the index of ``old_posts``.
+def update_term_index(index: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``index`` without the postings of ``removed`` posts and with those of ``added`` ones.
+
+    Posts are never edited in place, so only the text of added posts is read.
+    """
+    kept = index.join(removed.select("post_id"), "post_id", "left_anti").select(*index.columns)
+    return kept.unionByName(build_term_index(added))
+
+
+def search_index(index: DataFrame, searches: Sequence[str]) -> DataFrame:
+    """Answer many searches from a term index: ``search``, ``post_id``, ``matched_terms`` and ``hits``.
 
-    Posts are never edited in place (only added or deleted), so a post id present
-    in both states has the same text: its postings are carried over without
-    re-reading the text.  Postings of removed posts go; new posts are tokenized.
+    ``matched_terms`` counts the terms of the search that the post holds, ``hits`` their
+    occurrences.  Texts are never read; a search without terms finds nothing.
     """
-    kept_ids = new_posts.select("post_id").join(old_posts.select("post_id"), "post_id", "left_semi")
-    kept = index.join(kept_ids, "post_id", "left_semi")
-    fresh = new_posts.join(old_posts.select("post_id"), "post_id", "left_anti")
-    return kept.unionByName(build_term_index(fresh))
+    asked = index.sparkSession.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
+    terms = asked.select("search", F.explode(F.array_distinct(tokens("search"))).alias("term")).where(is_term(F.col("term")))
+    # As many rows as the searches have words, which are parameters.
+    found = index.join(F.broadcast(terms), "term")
+    return found.groupBy("search", "post_id").agg(
+        F.count(F.lit(1)).alias("matched_terms"), F.sum(F.size("positions").cast("long")).alias("hits"))
 
 
 # Reference SQL (DuckDB): the same folding, tokens and term rules spelled out.

@@ -9,6 +9,7 @@ back from storage, so the returned frame does not recompute the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -22,7 +23,7 @@ from agora.operators import likes as likes_ops
 from agora.operators import posts as posts_ops
 from agora.operators.result import Result
 from agora.plans import ingest
-from agora.sources.schemas import LOGS
+from agora.sources.schemas import INGESTED_LOGS
 from agora.sources.tables import (
     MARKER,
     Tables,
@@ -30,6 +31,7 @@ from agora.sources.tables import (
     load_tables,
     new_output_dir,
     read_log,
+    with_new_log,
     write_table,
     write_snapshot,
     write_text_file,
@@ -54,7 +56,9 @@ def repair_engagement_counters(spark: SparkSession, path: str) -> DataFrame:
     changes, repaired = reports.repair_engagement_counters(t.posts, t.likes, t.comments)
     out = new_output_dir(spark, "repair_engagement_counters")
     repaired.write.parquet(join_path(out, "posts"))
-    return write_table(changes, join_path(out, "changes"))
+    stored = write_table(changes, join_path(out, "changes"))
+    write_text_file(spark, join_path(out, MARKER), "posts,changes")
+    return stored
 
 
 def erase_impact(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +67,32 @@ def erase_impact(spark: SparkSession, path: str) -> DataFrame:
     return reports.erase_impact(t.users, t.posts, t.comments, t.likes, t.friends, ids)
 
 
+def user_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return reports.user_retention(t.users, t.posts, t.likes, t.comments)
+
+
+def post_log_report(spark: SparkSession, path: str) -> DataFrame:
+    """Every audit row with its author and the request that removed the post, after deletions and erasures."""
+    t = load_tables(spark, path)
+    deletes, erasures = read_log(spark, path, "post_requests"), read_log(spark, path, "erase_requests")
+    deleted = posts_ops.delete_posts(t, deletes)
+    erased = accounts.erase_users(deleted.tables, erasures)
+
+    def ok(r: Result, requests: DataFrame, key: str) -> DataFrame:
+        seqs = r.outcomes.where("outcome = 'ok'").select("seq")
+        return requests.join(seqs, "seq", "left_semi").select(key, F.col("seq").alias("request_seq")).distinct()
+
+    by_erasure = t.posts.select("post_id", "user_id").join(ok(erased, erasures, "user_id"), "user_id").drop("user_id")
+    columns = ["log_id", "post_id", "deleted_at"]
+    nothing = [F.lit(None).cast("string").alias("cause"), F.lit(None).cast("long").alias("request_seq")]
+    logs = (t.post_logs.select(*columns, *nothing)
+            .union(deleted.appended["post_logs"].join(ok(deleted, deletes, "post_id"), "post_id")
+                   .select(*columns, F.lit("request"), "request_seq"))
+            .union(erased.appended["post_logs"].join(by_erasure, "post_id").select(*columns, F.lit("erasure"), "request_seq")))
+    return reports.deleted_posts_by_author(logs, t.posts)
+
+
 # ---------------------------------------------------------------- views and lookups
 
 
@@ -92,6 +122,11 @@ def friendships_of(spark: SparkSession, path: str) -> DataFrame:
     return views.friendships_of(load_tables(spark, path).friends, read_log(spark, path, "erase_requests"))
 
 
+def friend_feed(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return friends_ops.friend_feed(t.users, t.friends, t.posts)
+
+
 def hash_signup_passwords(spark: SparkSession, path: str) -> DataFrame:
     return views.hash_passwords(read_log(spark, path, "signup_requests"))
 
@@ -169,7 +204,7 @@ def add_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delete_posts(spark: SparkSession, path: str) -> DataFrame:
-    r = posts_ops.delete_posts(load_tables(spark, path), _log(spark, path, "post_requests"))
+    r = posts_ops.delete_posts(with_new_log(load_tables(spark, path)), _log(spark, path, "post_requests"))
     return publish(spark, "delete_posts", r)
 
 
@@ -216,13 +251,18 @@ def request_friendships(spark: SparkSession, path: str) -> DataFrame:
     return publish(spark, "request_friendships", r)
 
 
+def accept_friendships(spark: SparkSession, path: str) -> DataFrame:
+    r = friends_ops.accept_friendships(load_tables(spark, path), _log(spark, path, "accept_requests"))
+    return publish(spark, "accept_friendships", r)
+
+
 def register_users(spark: SparkSession, path: str) -> DataFrame:
     r = accounts.register_users(load_tables(spark, path), _log(spark, path, "signup_requests"))
     return publish(spark, "register_users", r)
 
 
 def erase_users(spark: SparkSession, path: str) -> DataFrame:
-    r = accounts.erase_users(load_tables(spark, path), _log(spark, path, "erase_requests"))
+    r = accounts.erase_users(with_new_log(load_tables(spark, path)), _log(spark, path, "erase_requests"))
     return publish(spark, "erase_users", r)
 
 
@@ -241,24 +281,28 @@ def search_posts_boolean(spark: SparkSession, path: str) -> DataFrame:
     return search.search_posts_boolean(load_tables(spark, path).posts)
 
 
-def posts_after_requests(t: Tables, requests: DataFrame) -> DataFrame:
-    """Posts after a period's post requests: inserts as add_posts, deletes as delete_posts."""
-    added = posts_ops.add_posts(t, requests).tables.posts.join(t.posts.select("post_id"), "post_id", "left_anti")
-    kept = posts_ops.delete_posts(t, requests).tables.posts
-    return kept.unionByName(added)
-
-
-def update_term_index(spark: SparkSession, path: str) -> DataFrame:
-    """Bring the post index in step with a period's post requests and write it."""
+def _current_index(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Store the index of the given posts, bring it in step with the post requests and store the result."""
     t = load_tables(spark, path)
-    after = posts_after_requests(t, _log(spark, path, "post_requests"))
-    index = search.update_term_index(search.build_term_index(t.posts), t.posts, after)
-    out = new_output_dir(spark, "update_term_index")
-    stored = write_table(index, join_path(out, "term_index"))
+    requests = _log(spark, path, "post_requests")
+    index = write_table(search.build_term_index(t.posts), join_path(out, "given_index"))
+    added = posts_ops.add_posts(t, requests).appended["posts"]
+    removed = posts_ops.delete_posts(t, requests).appended["post_logs"]
+    stored = write_table(search.update_term_index(index, removed, added), join_path(out, "term_index"))
     write_text_file(spark, join_path(out, MARKER), "term_index")
     return stored
 
 
+def update_term_index(spark: SparkSession, path: str) -> DataFrame:
+    """Bring the stored post index in step with a period's post requests and write it."""
+    return _current_index(spark, path, new_output_dir(spark, "update_term_index"))
+
+
+def search_stored_index(spark: SparkSession, path: str, searches: Sequence[str] = search.DEFAULT_SEARCHES) -> DataFrame:
+    """Answer many searches from the stored index, after the period's post requests."""
+    return search.search_index(_current_index(spark, path, new_output_dir(spark, "search_stored_index")), searches)
+
+
 # ---------------------------------------------------------------- ingestion and snapshots
 
 
@@ -302,7 +346,7 @@ def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
     """Read the seven logs with fixed schemas; write one row per seq and quarantine the rest."""
     out = new_output_dir(spark, "ingest_request_logs")
     rows = []
-    for name in LOGS:
+    for name in INGESTED_LOGS:
         raw = read_log(spark, path, name)
         good, bad = ingest.split_log(name, raw)
         good.write.parquet(join_path(out, name))
@@ -310,7 +354,7 @@ def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
         good_n = spark.read.parquet(join_path(out, name)).count()
         bad_n = spark.read.parquet(join_path(out, "quarantine", name)).count()
         rows.append((name, raw.count(), good_n + bad_n, bad_n))
-    write_text_file(spark, join_path(out, MARKER), ",".join(LOGS))
+    write_text_file(spark, join_path(out, MARKER), ",".join(INGESTED_LOGS))
     return spark.createDataFrame(rows, "log_name string, row_count long, request_count long, quarantined long")
 
 

@@ -47,8 +47,12 @@ LOGS: dict[str, StructType] = {
     "friend_requests": _schema(("seq", B), ("user_id", B), ("friend_id", B), ("status", S), ("ts", T)),
     "counter_changes": _schema(("seq", B), ("post_id", B), ("kind", S), ("delta", IntegerType()), ("ts", T)),
     "erase_requests": _schema(("seq", B), ("user_id", B), ("ts", T)),
+    "accept_requests": _schema(("seq", B), ("user_id", B), ("friend_id", B), ("ts", T)),
 }
 
+# Logs that ingestion checks; acceptances hold ids only, which their job judges itself.
+INGESTED_LOGS = tuple(name for name in LOGS if name != "accept_requests")
+
 # Declared column limits: characters for short strings, UTF-8 bytes for TEXT columns.
 CHAR_LIMITS = {
     ("users", "username"): 50,

@@ -172,6 +172,11 @@ def _export_path(root: str, name: str) -> str:
     return join_path(root, f"{name}.parquet")
 
 
+def with_new_log(t: Tables) -> Tables:
+    """The same tables with an empty audit log, for jobs whose log holds their own deletions only, numbered from 1."""
+    return t.replace(post_logs=empty_table(t.users.sparkSession, "post_logs"))
+
+
 def is_snapshot(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, join_path(path, MARKER)) or path_exists(spark, join_path(path, "users"))
 

@@ -48,10 +48,9 @@ class LateRequest(RuntimeError):
 Apply = Callable[[Tables, DataFrame], Result]
 
 
-def base_manifest(spark: SparkSession, path: str) -> dict:
+def base_manifest(path: str) -> dict:
     tables = {name: [join_path(path, f"{name}.parquet")] for name in STORED}
-    logs = join_path(path, "post_logs.parquet")
-    tables["post_logs"] = [logs] if path_exists(spark, logs) else []
+    tables["post_logs"] = []  # the audit log of a stream holds its own deletions, numbered from 1
     return {"tables": tables, "outcomes": [], "seqs": [], "max_seq": None, "batch": None}
 
 
@@ -84,7 +83,7 @@ def commit_batch(spark: SparkSession, base_path: str, state_root: str, apply: Ap
     vdir = join_path(state_root, _version(batch_id))
     if path_exists(spark, join_path(vdir, COMMIT)):
         return
-    manifest = latest_manifest(spark, state_root, before=batch_id) or base_manifest(spark, base_path)
+    manifest = latest_manifest(spark, state_root, before=batch_id) or base_manifest(base_path)
     requests = batch if not manifest["seqs"] else batch.join(spark.read.parquet(*manifest["seqs"]), "seq", "left_anti")
     first, top = requests.agg(F.min("seq"), F.max("seq")).first()
     if first is not None and manifest["max_seq"] is not None and first < manifest["max_seq"]:

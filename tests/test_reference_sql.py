@@ -11,7 +11,7 @@ from agora.operators import checks, comments, counters, friends, posts, reports,
 from agora.plans import jobs
 
 TABLES = ["users", "posts", "comments", "likes", "friends", "signup_requests", "post_requests",
-          "like_requests", "comment_requests", "friend_requests", "counter_changes", "erase_requests"]
+          "like_requests", "comment_requests", "friend_requests", "counter_changes", "erase_requests", "accept_requests"]
 
 CASES = [
     (jobs.user_activity_report, reports.USER_ACTIVITY_REPORT_SQL),
@@ -38,6 +38,9 @@ CASES = [
     (jobs.add_posts, posts.ADDED_POSTS_SQL),
     (jobs.delete_posts, posts.DELETED_POSTS_SQL),
     (jobs.request_friendships, friends.FRIEND_REQUEST_OUTCOMES_SQL),
+    (jobs.accept_friendships, friends.ACCEPTED_FRIENDSHIPS_SQL),
+    (jobs.friend_feed, friends.FRIEND_FEED_SQL),
+    (jobs.user_retention, reports.USER_RETENTION_SQL),
     (jobs.add_comments, comments.ADDED_COMMENTS_SQL),
     (jobs.remove_comments, comments.REMOVED_COMMENTS_SQL),
     (jobs.build_term_index, search.TERM_INDEX_SQL),

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from agora.operators import accounts, comments, counters, friends, likes, posts, reports, search
-from agora.sources.tables import load_tables, read_log
+from agora.sources.tables import load_tables, read_log, with_new_log
 from agora.streaming import jobs as streams
 
 SOURCE = "sf0.01"
@@ -87,7 +87,7 @@ def test_request_streams_equal_batch(spark, job, log, batch, cols):
 def test_post_audit_stream(spark):
     src = data_dir(SOURCE)
     got = run_twice(spark, streams.stream_post_audit, "post_requests")
-    want = posts.delete_posts(load_tables(spark, src), read_log(spark, src, "post_requests")).tables.post_logs
+    want = posts.delete_posts(with_new_log(load_tables(spark, src)), read_log(spark, src, "post_requests")).tables.post_logs
     cols = ["post_id", "post_content", "deleted_at"]
     assert rows(got, ["log_id"], cols) == rows(want, ["log_id"], cols)
 

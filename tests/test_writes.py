@@ -8,7 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from agora.operators import accounts, comments, counters, friends, likes, posts
-from agora.sources.tables import load_tables, read_log
+from agora.sources.tables import load_tables, read_log, with_new_log
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -34,7 +34,7 @@ def folder(name):
 @pytest.fixture(scope="module", params=FOLDERS)
 def data(request, spark):
     path = folder(request.param)
-    return path, load_tables(spark, path)
+    return path, with_new_log(load_tables(spark, path))
 
 
 @pytest.mark.parametrize("bucket_rows", [2_000_000, 37])
