@@ -23,7 +23,7 @@ from agora.llm.words import bound_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 60
 # Encoded pieces remembered by a Python worker, in entries; only pieces up to this many characters are kept.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 40
+REMEMBERED, REMEMBERED_CHARS = 100_000, 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
