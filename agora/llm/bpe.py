@@ -12,12 +12,13 @@ import base64
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.words import bound_batches
+from agora.llm.words import bound_batches, pieces
 
 # Contractions, words, numbers, other signs and white space, each with a leading space where it has one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,10 +95,16 @@ class _Pieces(dict):
         return ids
 
 
-def _sliced(fn: Callable[[pa.Array], pa.Array], arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """``fn`` over slices of each batch, so that lists of Python numbers stay small."""
-    for array in arrays:
-        yield pa.concat_arrays([fn(array.slice(at, 256)) for at in range(0, len(array), 256)] or [fn(array)])
+def _encoded(texts: pa.Array, split: Callable[[str], list[str]], known: _Pieces) -> pa.Array:
+    """Token ids of each text, as a list column."""
+    found = [np.fromiter(chain.from_iterable(map(known.__getitem__, split(t.as_py() or ""))), np.int32) for t in texts]
+    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+
+def _decoded(token_ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    return pa.array([b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in token_ids], pa.binary())
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -105,33 +112,41 @@ def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"ranks": read_ranks(path)})
 
 
-def encoder(vocabulary: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
-    """A column function from text to its token ids (array of int); null and empty text give no ids.
+def _lookups(vocabulary: Broadcast) -> tuple[_Pieces, dict[int, bytes]]:
+    """Ids by piece and bytes by id, made once in each Python worker."""
+    held = vocabulary.value
+    if "lookups" not in held:
+        held["lookups"] = _Pieces(held["ranks"]), {rank: token for token, rank in held["ranks"].items()}
+    return held["lookups"]
+
 
+def round_trip(vocabulary: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable[[Column | str], Column]:
+    """A column function from text to a struct of its ``token_ids`` and the bytes that these stand for, ``decoded``.
+
+    Both come from one pass, so that the ids needn't travel back to Python.  Null and empty text give no ids.
     Nothing is a special token: text that looks like one is encoded as ordinary text.
     """
-    def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def both(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
-        split, known = regex.compile(pattern).findall, vocabulary.value
-        pieces = known.setdefault("pieces", None) or _Pieces(known["ranks"])
-        known["pieces"] = pieces
-
-        def ids(texts: pa.Array) -> pa.Array:
-            found = [list(chain.from_iterable(map(pieces.__getitem__, split(t or "")))) for t in texts.to_pylist()]
-            return pa.array(found, pa.list_(pa.int32()))
-
-        yield from _sliced(ids, arrays)
+        split = regex.compile(pattern).findall
+        known, tokens = _lookups(vocabulary)
+        for texts in arrays:
+            done = []
+            for at, size in [*pieces(texts)] or [(0, 0)]:
+                ids = _encoded(texts.slice(at, size), split, known)
+                done.append(pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["token_ids", "decoded"]))
+            yield pa.concat_arrays(done)
 
-    return F.arrow_udf(encode, "array<int>")
+    return F.arrow_udf(both, "token_ids array<int>, decoded binary")
 
 
 def decoder(vocabulary: Broadcast) -> Callable[[Column | str], Column]:
-    """A column function from token ids to the bytes they stand for."""
+    """A column function from stored token ids to the bytes they stand for; null gives none."""
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in vocabulary.value["ranks"].items()}.__getitem__
-        yield from _sliced(lambda ids: pa.array([b"".join(map(token, x or ())) for x in ids.to_pylist()],
-                                                pa.binary()), arrays)
+        _, tokens = _lookups(vocabulary)
+        for token_ids in arrays:
+            yield _decoded(token_ids, tokens)
 
     return F.arrow_udf(decode, "binary")
 
@@ -142,8 +157,9 @@ def tokenized(docs: DataFrame, vocabulary: Broadcast, text: str = "text") -> Dat
     Columns of these names are replaced.
     """
     bound_batches(docs.sparkSession)
-    encoded = docs.withColumn("token_ids", encoder(vocabulary)(F.col(text)))
-    return encoded.withColumn("decoded", decoder(vocabulary)(F.col("token_ids")))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")]
+    encoded = round_trip(vocabulary)(F.col(text)).alias("encoded")
+    return docs.select(F.struct(*others).alias("row"), encoded).select("row.*", "encoded.*")
 
 
 def token_digests(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ def test_tokens_match_tiktoken(spark):
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [None, "", " ", "\n\n  x", "It's 2024, isn't it?", "<|endoftext|>", "caf\u00e9 \U0001F600\u200d\U0001F525 \u4f60\u597d", "\x00\x01", "a" * 5000, "\t \u00a0 end  "]
     texts += ["".join(rng.choice("ab \n'st9\u0111\u00df!") for _ in range(rng.randrange(400))) for _ in range(60)]
-    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], "doc_id long, text string, token_ids string, decoded string")
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], "doc_id long, text string, token_ids string, encoded string")
     rows = {r["doc_id"]: r for r in bpe.token_digests(docs, ranks_path()).collect()}
     digest = lambda data: hashlib.sha256(data).hexdigest()
     for k, text in enumerate(texts):
@@ -24,6 +24,11 @@ def test_tokens_match_tiktoken(spark):
         assert rows[k]["ids_sha256"] == digest(" ".join(map(str, ids)).encode())
         assert rows[k]["decoded_sha256"] == digest((text or "").encode())
     assert bpe.token_digests(docs.limit(0), ranks_path()).collect() == []
+    vocabulary = bpe.shared_ranks(spark, ranks_path())
+    stored = bpe.tokenized(docs, vocabulary)
+    assert stored.columns == ["doc_id", "text", "encoded", "token_ids", "decoded"]
+    decoded = stored.select("text", bpe.decoder(vocabulary)("token_ids").alias("again")).collect()
+    assert all(bytes(r["again"]) == (r["text"] or "").encode() for r in decoded)
 
 
 def test_vocabulary_is_outside_the_package():
