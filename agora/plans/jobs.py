@@ -374,14 +374,16 @@ def daily_engagement_update(spark: SparkSession, path: str) -> DataFrame:
     """Apply a period's like and comment logs; write likes, comments and posts."""
     t = load_tables(spark, path)
     out = new_output_dir(spark, "daily_engagement_update")
-    liked = _stage(spark, out, "likes", likes_ops.apply_like_requests(t, _log(spark, path, "like_requests")))
-    commented = _stage(spark, out, "comments",
-                       comments_ops.apply_comment_requests(t, _log(spark, path, "comment_requests")))
+    # Both logs' judgements are checkpointed, so each table below is computed and written once.
+    liked = likes_ops.apply_like_requests(t, _log(spark, path, "like_requests"))
+    commented = comments_ops.apply_comment_requests(t, _log(spark, path, "comment_requests"))
     posts = (liked.tables.posts.drop("comment_count")
              .join(commented.tables.posts.select("post_id", "comment_count"), "post_id")
              .select(*t.posts.columns))
     liked.tables.likes.write.parquet(join_path(out, "likes"))
     commented.tables.comments.write.parquet(join_path(out, "comments"))
+    liked.outcomes.write.parquet(join_path(out, "outcomes", "likes"))
+    commented.outcomes.write.parquet(join_path(out, "outcomes", "comments"))
     stored = write_table(posts, join_path(out, "posts"))
     write_text_file(spark, join_path(out, MARKER), "likes,comments,posts")
     return stored.select("post_id", "like_count", "comment_count")
