@@ -10,6 +10,7 @@ back from storage, so the returned frame does not recompute the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -412,7 +413,10 @@ def apply_all_requests(spark: SparkSession, path: str) -> DataFrame:
     summaries = []
     state = t
     for i, (log_name, step) in enumerate(steps):
-        r = _stage(spark, out, f"{i}-{log_name}", step(state))
+        r = step(state)
+        if i == len(steps) - 1:
+            r = replace(r, changed=())  # the snapshot below is the first and only write of these tables
+        r = _stage(spark, out, f"{i}-{log_name}", r)
         state = r.tables
         summaries.append(r.outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("requests"))
                                    .select(F.lit(log_name).alias("log_name"), "outcome", "requests"))

@@ -2,13 +2,15 @@
 
 import json
 import unicodedata
+from collections import Counter
 
+import model
 import pytest
 from conftest import data_dir
 
-from agora.operators import accounts, comments, likes, posts, search
+from agora.operators import accounts, comments, friends, likes, posts, search
 from agora.plans import jobs
-from agora.sources.tables import load_tables, read_log
+from agora.sources.tables import load_tables, read_log, write_table
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -78,3 +80,37 @@ def test_loaded_and_written_counts(spark, folder):
     expected = {name: df.count() for name, df in load_tables(spark, folder).items()}
     assert {r[0]: r[1] for r in jobs.load_tables_report(spark, folder).collect()} == expected
     assert {r[0]: r[1] for r in jobs.write_tables(spark, folder).collect()} == expected
+
+
+def test_all_logs_in_turn_give_the_next_snapshot(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    steps = [("signup_requests", accounts.register_users), ("post_requests", posts.add_posts),
+             ("like_requests", likes.apply_like_requests), ("comment_requests", comments.apply_comment_requests),
+             ("friend_requests", friends.request_friendships), ("post_requests", posts.delete_posts)]
+    t, expected = load_tables(spark, folder), []
+
+    def count(log_name, outcomes):
+        expected.extend((log_name, outcome, n) for outcome, n in Counter(outcomes).items())
+
+    for k, (log_name, step) in enumerate(steps):
+        r = step(t, read_log(spark, folder, log_name))
+        t = r.tables.replace(**{name: write_table(getattr(r.tables, name), str(tmp_path / f"{k}-{name}"))
+                                for name in r.changed})
+        count(log_name, [x["outcome"] for x in r.outcomes.collect()])
+    plain = lambda df: [x.asDict() for x in df.collect()]
+    erased, left, logged, *rest = model.erase(*map(plain, (
+        t.users, t.posts, t.comments, t.likes, t.friends, read_log(spark, folder, "erase_requests"))))
+    count("erase_requests", [x["outcome"] for x in erased])
+
+    spark.conf.set("agora.output.dir", str(tmp_path))
+    try:
+        summary = jobs.apply_all_requests(spark, folder).collect()
+    finally:
+        spark.conf.unset("agora.output.dir")
+    assert sorted(map(tuple, summary)) == sorted(expected)
+    after = load_tables(spark, str(next(tmp_path.glob("agora-output/apply_all_requests/*/snapshot"))))
+    assert {x["post_id"]: (x["like_count"], x["comment_count"]) for x in after.posts.collect()} == {
+        k: (x["like_count"], x["comment_count"]) for k, x in left.items()}
+    for df, key, ids in zip((after.likes, after.comments, after.friends), ("like_id", "comment_id", "friendship_id"), rest):
+        assert {x[key] for x in df.collect()} == set(ids)
+    assert after.post_logs.count() == t.post_logs.count() + len(logged)
