@@ -143,11 +143,15 @@ def _closest(percent: int):
 def _across_groups(hot: DataFrame, groups: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """Links between members of long lists that are still in different groups, found in blocks by the full sets."""
     members = (hot.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    lists = members.groupBy("value", "size_class").agg(
-        F.count(F.lit(1)).alias("members"), F.min_by("component", F.xxhash64("id", "value")).alias("main"))
-    # What isn't in the main group of a list is compared with the lists of its own and both neighbouring sizes.
-    asked = (members.select("value", "id", "n", "component", F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])).alias("size_class"))
-             .join(lists, ["value", "size_class"]).where("component != main"))
+    lists = members.groupBy("value", "size_class").agg(F.count(F.lit(1)).alias("members"))
+    # A list is compared with itself and with those of both neighbouring sizes.  The sum of both classes names such a pair
+    # of lists.  It has one main group, so of two members in different groups at least one is compared with the other's list.
+    paired = members.select("value", "id", "n", "component", "size_class",
+                            F.explode(F.array(*[2 * F.col("size_class") + k for k in (-1, 0, 1)])).alias("classes"))
+    mains = paired.groupBy("value", "classes").agg(F.min_by("component", F.xxhash64("id", "value")).alias("main"))
+    asked = (paired.join(mains, ["value", "classes"]).where("component != main")
+             .select("value", "id", "n", "component", (F.col("classes") - F.col("size_class")).alias("size_class"))
+             .join(lists, ["value", "size_class"]))
     counts = asked.groupBy("value", "size_class").agg(F.count(F.lit(1)).alias("asking"), F.first("members").alias("members"))
     rows, columns = F.ceil(F.col("members") / BLOCK), F.ceil(F.col("asking") / BLOCK)
     counts = counts.select("value", "size_class", rows.alias("rows"), columns.alias("columns"))
