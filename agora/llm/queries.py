@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.llm import bpe, chats, decontamination, dedup, fingerprints, passages, quality, secret_scan, toxicity, urls
+from agora.llm import (
+    bpe,
+    chats,
+    decontamination,
+    dedup,
+    fingerprints,
+    passages,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    urls,
+    vector_codes,
+)
 from agora.sources.tables import join_path
 
 
@@ -67,3 +80,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of what they decode to."""
     return bpe.token_digests(_table(spark, folder, "documents"), ranks_path())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints are nearly equal."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, and how much it loses."""
+    return vector_codes.code_report(_table(spark, folder, "embeddings"))
