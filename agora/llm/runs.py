@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.words import bound_batches, small_batches
+from agora.llm.words import bound_batches, pieces
 
 # Least length of a run, in words and in periods.  The search relies on at least four periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 
+# Bytes of text that are searched together; the arrays of a search take some hundred times as much.
+_STEP = 1 << 20
+
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -178,7 +181,7 @@ def find_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in small_batches(batches):
+    for part in (batch.slice(*piece) for batch in batches for piece in pieces(batch.column(1), _STEP)):
         # Bytes are split at ASCII white space only, which is what separates words.
         split = [(t or b"").split() for t in part.column(1).cast(pa.binary()).to_pylist()]
         bounds = np.concatenate([[0], np.cumsum([len(w) for w in split])]).astype(np.int64)
