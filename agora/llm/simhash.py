@@ -15,13 +15,13 @@ points: fingerprints one bit away from the same point are linked through it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.components import connected_components
@@ -33,7 +33,7 @@ SEGMENTS = ((42, 22), (21, 21), (0, 21))  # lowest bit and width
 # Generator polynomial of the binary Golay code of length 23.
 GENERATOR = 0b101011100011
 # Fingerprints with a key in common up to which all of them are compared with each other.
-SHORT_LIST = 16
+SHORT_LIST = 1000
 # Shingles that are hashed before their bits are counted.
 _STEP = 1 << 16
 
@@ -127,18 +127,26 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "fingerprint": part.column("fingerprint").take(pa.array(row))})
 
 
-def _around(value: Column, bits: int) -> Column:
-    """The value and all that differ from it in up to ``bits`` bits."""
-    masks = [sum(1 << k for k in some) for n in range(bits + 1) for some in combinations(range(BITS), n)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    return F.transform(F.lit(signed), lambda m: value.bitwiseXOR(m))
+def _around(bits: int) -> Callable:
+    """Points that differ from each fingerprint in up to ``bits`` bits."""
+    masks = np.array([sum(1 << k for k in some) for n in range(bits + 1) for some in combinations(range(BITS), n)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1 << 8):
+                part = batch.slice(at, 1 << 8)
+                value = part.column("fingerprint").to_numpy().view(np.uint64)
+                yield pa.record_batch({"id": pa.array(np.repeat(part.column("id").to_numpy(), len(masks))),
+                                       "point": pa.array((value[:, None] ^ masks).ravel().view(np.int64))})
+
+    return run
 
 
 def _through_points(lists: DataFrame) -> DataFrame:
     """Edges that join the members of long lists as the links between them do; every edge is a link."""
     crowd = cut_lineage(lists.select("id", "fingerprint").distinct())
     # All that are at most one bit away from a point differ in two bits at most, so one edge each is enough.
-    points = crowd.select("id", F.explode(_around(F.col("fingerprint"), 1)).alias("point"))
+    points = crowd.mapInArrow(_around(1), "id long, point long")
     least = points.groupBy("point").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
     close = cut_lineage(points.join(least.where("n > 1"), "point").where("id != least")
                         .select(F.col("id").alias("a"), F.col("least").alias("b")).distinct())
@@ -149,7 +157,7 @@ def _through_points(lists: DataFrame) -> DataFrame:
     sizes = groups.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     apart = groups.join(largest, "key").where("component != largest").select("id", "fingerprint").distinct()
-    asking = apart.select("id", F.explode(_around(F.col("fingerprint"), 2)).alias("point"))
+    asking = apart.mapInArrow(_around(2), "id long, point long")
     far = asking.join(least, "point").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     return close.union(cut_lineage(far.distinct()))
 

@@ -96,7 +96,9 @@ def test_similar_fingerprints_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_crowds_of_fingerprints_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("short", [1000, 5])
+def test_crowds_of_fingerprints_match_all_pairs(spark, monkeypatch, short):
+    monkeypatch.setattr(simhash, "SHORT_LIST", short)
     rng = random.Random(3)
     values = {rng.getrandbits(64) for _ in range(50)}
     for _ in range(3):
