@@ -22,6 +22,8 @@ from agora.sources.tables import cut_lineage
 
 # Rows per seq bucket for ordered scans; small enough to sort in one task.
 ROWS_PER_BUCKET = 2_000_000
+# Sampled values at which seq is cut; each range between two of them is divided evenly.
+MOST_RANGES = 64
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
@@ -29,20 +31,32 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def max_value(df: DataFrame, col: str) -> int:
-    """Largest value of ``col`` (0 for an empty table): the last issued id."""
-    got = df.agg(F.max(col)).first()[0]
-    return int(got) if got is not None else 0
-
-
 def seq_bucket(df: DataFrame, col: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """Equal-width buckets over ``col`` sized so each holds about ``rows_per_bucket`` rows."""
-    lo, hi, n = df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
-    if not n or lo is None:
+    """Number of the row's bucket; buckets follow ``col`` and hold about ``rows_per_bucket`` rows each.
+
+    The buckets are cut at quantiles, so single values far from all others don't gather the rest in one bucket.
+    """
+    buckets = math.ceil(df.count() / rows_per_bucket)
+    if buckets <= 1:
         return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
+    ranges = min(buckets, MOST_RANGES)
+    cuts = df.approxQuantile(col, [k / ranges for k in range(ranges + 1)], 0.25 / ranges)
+    cuts = sorted({int(c) for c in cuts})
+    parts = math.ceil(buckets / ranges)
+    lows, highs = cuts[:-1] or cuts, cuts[1:] or cuts
+    widths = [math.ceil((high - low + 1) / parts) for low, high in zip(lows, highs)]
+
+    def place(first: int, last: int) -> Column:
+        """Number of the range from ``first`` to ``last`` that the row is in, by bisection."""
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        return F.when(F.col(col) < lows[middle], place(first, middle - 1)).otherwise(place(middle, last))
+
+    index = place(0, len(lows) - 1)
+    of = lambda values: F.element_at(F.array(*map(F.lit, values)), index + 1)
+    part = F.floor((F.col(col) - of(lows)) / of(widths)).cast("long")
+    return index * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import assign_ids, exists_flag, max_value, one_per_seq
+from agora.functions.sequencing import assign_ids, exists_flag, one_per_seq
 from agora.functions.text import account_key
-from agora.operators.result import Result
+from agora.operators.result import Change, Result
 from agora.sources.tables import Tables, cut_lineage
 
 USERNAME_CHARS, PASSWORD_CHARS, EMAIL_CHARS = 50, 255, 100
@@ -74,10 +74,11 @@ def register_users(t: Tables, requests: DataFrame) -> Result:
     judged = labelled.withColumn("outcome", outcome)
     numbered = assign_ids(judged.where(F.col("outcome") == "ok")
                                 .select("seq", "username", "password", "email", "ts"),
-                          ["seq"], max_value(t.users, "user_id"), "user_id")
+                          ["seq"], t.last_id("users"), "user_id")
     new_users = numbered.select("user_id", "username", "password", "email", F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(numbered.select("seq", "user_id"), "seq", "left")
-    return Result(t.replace(users=t.users.unionByName(new_users)), outcomes, ("users",), {"users": new_users})
+    return Result(t.replace(users=t.users.unionByName(new_users)), outcomes,
+                  {"users": Change(added=new_users)})
 
 
 def erase_users(t: Tables, requests: DataFrame) -> Result:
@@ -101,60 +102,54 @@ def erase_users(t: Tables, requests: DataFrame) -> Result:
                             .otherwise("user_not_found"))
     ok = cut_lineage(judged.where(F.col("outcome") == "ok").select("user_id", "seq", "ts"))
 
+    # Removed rows are found once and stored; counts, counters and every table below start from these short lists.
     by_user = ok.select("user_id", F.col("seq").alias("_by_user"))
-    gone_posts = (t.posts.select("post_id", "user_id", "content")
-                   .join(ok, "user_id")
-                   .select("post_id", F.col("seq").alias("_by_post"), "content", "ts"))
+    gone_posts = cut_lineage(t.posts.join(ok, "user_id").select("post_id", F.col("seq").alias("_seq"), "content", "ts"))
+    by_post = gone_posts.select("post_id", F.col("_seq").alias("_by_post"))
 
-    def attributed(df: DataFrame) -> DataFrame:
+    def gone(df: DataFrame, key: str) -> DataFrame:
         # The erasing request of a like or comment: the earlier of its author's and its post author's.
-        return (df.join(by_user, "user_id", "left")
-                  .join(gone_posts.select("post_id", "_by_post"), "post_id", "left")
-                  .withColumn("_seq", F.least("_by_user", "_by_post")))
-
-    likes = attributed(t.likes)
-    comments = attributed(t.comments)
-    friends = (t.friends.join(by_user, "user_id", "left")
-                .join(by_user.withColumnRenamed("user_id", "friend_id").withColumnRenamed("_by_user", "_by_friend"),
-                      "friend_id", "left")
-                .withColumn("_seq", F.least("_by_user", "_by_friend")))
-
-    def counted(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("seq")).agg(F.count(F.lit(1)).alias(name))
-
-    outcomes = (judged.select("seq", "outcome")
-                .join(counted(gone_posts, "_by_post", "posts_removed"), "seq", "left")
-                .join(counted(likes, "_seq", "likes_removed"), "seq", "left")
-                .join(counted(comments, "_seq", "comments_removed"), "seq", "left")
-                .join(counted(friends, "_seq", "friendships_removed"), "seq", "left"))
-    outcomes = outcomes.select("seq", "outcome", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
-                                                   ("posts_removed", "likes_removed", "comments_removed",
-                                                    "friendships_removed")])
-
-    def lowered(df: DataFrame, counter: str) -> DataFrame:
-        # Removed rows on surviving posts, per post.
-        return (df.where(F.col("_seq").isNotNull() & F.col("_by_post").isNull())
-                  .groupBy("post_id").agg(F.count(F.lit(1)).alias("_n_" + counter)))
-
-    posts = (t.posts.join(gone_posts.select("post_id"), "post_id", "left_anti")
-             .join(lowered(likes, "like_count"), "post_id", "left")
-             .join(lowered(comments, "comment_count"), "post_id", "left"))
-    for counter in ("like_count", "comment_count"):
-        n = F.col("_n_" + counter)
-        posts = posts.withColumn(counter, F.when(n.isNull(), F.col(counter))
-                                 .otherwise(F.greatest(F.col(counter) - n, F.lit(0))))
-    posts = posts.select(*t.posts.columns)
-
-    logs = assign_ids(gone_posts.select(F.col("_by_post").alias("seq"), "post_id", "content", "ts"),
-                      ["seq", "post_id"], max_value(t.post_logs, "log_id"), "log_id")
+        found = df.select(key, "user_id", "post_id").join(by_user, "user_id", "left").join(by_post, "post_id", "left")
+        return cut_lineage(found.withColumn("_seq", F.least("_by_user", "_by_post")).where("_seq is not null")
+                           .select(key, "post_id", "_seq", F.col("_by_post").isNull().alias("_post_stays")))
+
+    likes, comments = gone(t.likes, "like_id"), gone(t.comments, "comment_id")
+    by_friend = by_user.toDF("friend_id", "_by_friend")
+    friends = cut_lineage(t.friends.select("friendship_id", "user_id", "friend_id")
+                          .join(by_user, "user_id", "left").join(by_friend, "friend_id", "left")
+                          .withColumn("_seq", F.least("_by_user", "_by_friend")).where("_seq is not null")
+                          .select("friendship_id", "_seq"))
+
+    outcomes = judged.select("seq", "outcome")
+    removed = {"posts_removed": gone_posts, "likes_removed": likes, "comments_removed": comments, "friendships_removed": friends}
+    for name, rows in removed.items():
+        counts = rows.groupBy(F.col("_seq").alias("seq")).agg(F.count(F.lit(1)).alias(name))
+        outcomes = outcomes.join(counts, "seq", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+
+    lost = (likes.select("post_id", "_post_stays", F.lit(1).alias("like"), F.lit(0).alias("comment"))
+            .union(comments.select("post_id", "_post_stays", F.lit(0), F.lit(1)))
+            .where("_post_stays").groupBy("post_id").agg(F.sum("like").alias("_like"), F.sum("comment").alias("_comment")))
+
+    def lowered(posts: DataFrame, how: str) -> DataFrame:
+        # A post that loses nothing keeps its counters as they are.
+        fewer = {f"{kind}_count": F.when(F.coalesce(F.col(f"_{kind}"), F.lit(0)) == 0, F.col(f"{kind}_count"))
+                 .otherwise(F.greatest(F.col(f"{kind}_count") - F.col(f"_{kind}"), F.lit(0))) for kind in ("like", "comment")}
+        return posts.join(lost, "post_id", how).withColumns(fewer).select(*t.posts.columns)
+
+    logs = assign_ids(gone_posts.select(F.col("_seq").alias("seq"), "post_id", "content", "ts"),
+                      ["seq", "post_id"], t.last_id("post_logs"), "log_id")
     new_logs = logs.select("log_id", "post_id", F.col("content").alias("post_content"), F.col("ts").alias("deleted_at"))
-    post_logs = t.post_logs.unionByName(new_logs)
     tables = t.replace(
-        users=t.users.join(ok.select("user_id"), "user_id", "left_anti"),
-        posts=posts,
-        likes=likes.where(F.col("_seq").isNull()).select(*t.likes.columns),
-        comments=comments.where(F.col("_seq").isNull()).select(*t.comments.columns),
-        friends=friends.where(F.col("_seq").isNull()).select(*t.friends.columns),
-        post_logs=post_logs)
-    return Result(tables, outcomes, ("users", "posts", "comments", "likes", "friends", "post_logs"),
-                  {"post_logs": new_logs})
+        users=t.users.join(ok, "user_id", "left_anti"),
+        posts=lowered(t.posts.join(gone_posts, "post_id", "left_anti"), "left"),
+        likes=t.likes.join(likes, "like_id", "left_anti"),
+        comments=t.comments.join(comments, "comment_id", "left_anti"),
+        friends=t.friends.join(friends, "friendship_id", "left_anti"),
+        post_logs=t.post_logs.unionByName(new_logs))
+    return Result(tables, outcomes, {
+        "users": Change(removed=ok),
+        "posts": Change(added=lowered(t.posts, "inner"), removed=gone_posts, replaces=True),
+        "comments": Change(removed=comments),
+        "likes": Change(removed=likes),
+        "friends": Change(removed=friends),
+        "post_logs": Change(added=new_logs)})

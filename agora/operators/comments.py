@@ -15,12 +15,11 @@ from agora.functions.sequencing import (
     ROWS_PER_BUCKET,
     assign_ids,
     exists_flag,
-    max_value,
     one_per_seq,
     seq_bucket,
 )
-from agora.operators.counters import apply_steps
-from agora.operators.result import Result
+from agora.operators.counters import apply_steps, stepped_posts
+from agora.operators.result import Change, Result
 from agora.sources.schemas import CONTENT_BYTES
 from agora.sources.tables import Tables, cut_lineage
 
@@ -29,7 +28,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
     """Apply new comments and removals one at a time in seq order.
 
     Insert outcome: too_long, null_value, missing_parent, ok (new id continuing
-    from the largest comment id in seq order).  Removal outcome: null_value,
+    from the last issued id in seq order).  Removal outcome: null_value,
     no_match (unknown, not yet inserted, or already removed), ok.  Other ops give
     invalid_op.  Outcome rows: seq, op, outcome, comment_id (inserted or removed
     id when ok), post_id (the comment's post when ok).
@@ -47,7 +46,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
                          .otherwise("ok"))
     ins = cut_lineage(ins)
     inserted = assign_ids(ins.where(F.col("outcome") == "ok").select("seq", "post_id", "user_id", "content", "ts"),
-                          ["seq"], max_value(t.comments, "comment_id"), "comment_id")
+                          ["seq"], t.last_id("comments"), "comment_id")
 
     # Every comment that can be removed: stored ones (from the start) and new ones (from their seq).
     catalog = (t.comments.select("comment_id", F.col("post_id").alias("_post_of"),
@@ -79,31 +78,32 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
                                               F.lit(None).cast("long").alias("post_id"))))
 
     removed = dels.where(F.col("outcome") == "ok").select("comment_id")
-    comments = (t.comments.unionByName(inserted.select("comment_id", "post_id", "user_id", "content",
-                                                         F.col("ts").alias("created_at")))
-                 .join(removed, "comment_id", "left_anti"))
+    new_comments = inserted.select("comment_id", "post_id", "user_id", "content", F.col("ts").alias("created_at"))
+    comments = t.comments.unionByName(new_comments).join(removed, "comment_id", "left_anti")
     steps = outcomes.where(F.col("outcome") == "ok").select(
         "post_id", "seq", F.when(F.col("op") == "insert", F.lit(1)).otherwise(F.lit(-1)).alias("delta"))
     posts = apply_steps(t.posts, steps, "comment_count", bucket=bucket)
-    return Result(t.replace(comments=comments, posts=posts), outcomes, ("comments", "posts"))
+    return Result(t.replace(comments=comments, posts=posts), outcomes, {
+        "comments": Change(added=new_comments.join(removed, "comment_id", "left_anti"), removed=removed),
+        "posts": Change(added=stepped_posts(t.posts, steps, "comment_count", bucket), replaces=True)})
 
 
 def add_comments(t: Tables, requests: DataFrame) -> Result:
     """Insert comments (op insert rows) on existing posts by existing users; raise counters."""
     r = apply_comment_log(t, requests.where(F.col("op") == "insert"))
-    return Result(r.tables, r.outcomes.select("seq", "outcome", "comment_id"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "outcome", "comment_id"), r.changes)
 
 
 def remove_comments(t: Tables, requests: DataFrame) -> Result:
     """Remove comments by id (op delete rows); lower counters, never below zero."""
     r = apply_comment_log(t, requests.where(F.col("op") == "delete"))
-    return Result(r.tables, r.outcomes.select("seq", "outcome", "post_id"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "outcome", "post_id"), r.changes)
 
 
 def apply_comment_requests(t: Tables, requests: DataFrame) -> Result:
     """The full mixed log; outcome rows: seq, op, outcome, comment_id."""
     r = apply_comment_log(t, requests)
-    return Result(r.tables, r.outcomes.select("seq", "op", "outcome", "comment_id"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "op", "outcome", "comment_id"), r.changes)
 
 
 # Reference SQL (DuckDB) of the insert-only and removal-only outcomes.

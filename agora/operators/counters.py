@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.sequencing import ROWS_PER_BUCKET, floored_result, floored_walk, one_per_seq, seq_bucket
+from agora.operators.result import Change, Result
+from agora.sources.tables import Tables, cut_lineage
 
 KINDS = {"like": "like_count", "comment": "comment_count"}
 
@@ -24,6 +26,12 @@ def apply_steps(posts: DataFrame, steps: DataFrame, counter: str,
                  .drop("total", "low")
 
 
+def stepped_posts(posts: DataFrame, steps: DataFrame, counter: str, bucket=None) -> DataFrame:
+    """Only the posts that ``steps`` name, as :func:`apply_steps` leaves them."""
+    named = steps.select("post_id").distinct()
+    return apply_steps(posts.join(named, "post_id", "left_semi"), steps, counter, bucket=bucket).select(*posts.columns)
+
+
 def apply_counter_changes(posts: DataFrame, changes: DataFrame,
                           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Posts with both counters after an ordered log of counter events.
@@ -44,6 +52,14 @@ def apply_counter_changes(posts: DataFrame, changes: DataFrame,
     return out.select(*posts.columns)
 
 
+def count_changes(t: Tables, changes: DataFrame) -> Result:
+    """The tables after a log of counter events; one outcome row per post that has any: ``post_id``."""
+    named = changes.where(F.col("kind").isin(*KINDS)).select("post_id").distinct()
+    posts = cut_lineage(apply_counter_changes(t.posts.join(named, "post_id", "left_semi"), changes))
+    rest = t.posts.join(posts, "post_id", "left_anti")
+    return Result(t.replace(posts=rest.unionByName(posts)), posts.select("post_id"), {"posts": Change(added=posts, replaces=True)})
+
+
 # Reference SQL (DuckDB): a recursive replay of every post's events, one step at
 # a time, as the original triggers applied them.
 COUNTERS_AFTER_CHANGES_SQL = """

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import assign_ids, exists_flag, max_value, one_per_seq
+from agora.functions.sequencing import assign_ids, exists_flag, one_per_seq
 from agora.functions.text import valid_status
-from agora.operators.result import Result
+from agora.operators.result import Change, Result
 from agora.sources.tables import Tables, cut_lineage
 
 
@@ -25,8 +25,8 @@ def _pair(df: DataFrame) -> DataFrame:
 
 def request_friendships(t: Tables, requests: DataFrame) -> Result:
     """Outcome, first that applies: self_request, duplicate_pair, null_value,
-    invalid_status, missing_parent, ok.  New ids continue from the largest
-    friendship id in seq order; accepted rows keep the given direction and status.
+    invalid_status, missing_parent, ok.  New ids continue from the last
+    issued one in seq order; accepted rows keep the given direction and status.
     """
     req = _pair(one_per_seq(requests).select("seq", "user_id", "friend_id", "status", "ts"))
     stored = _pair(t.friends.where(F.col("user_id").isNotNull() & F.col("friend_id").isNotNull()))
@@ -48,10 +48,10 @@ def request_friendships(t: Tables, requests: DataFrame) -> Result:
     judged = req.withColumn("outcome", outcome)
     accepted = assign_ids(judged.where(F.col("outcome") == "ok")
                                 .select("seq", "user_id", "friend_id", "status", "ts"),
-                          ["seq"], max_value(t.friends, "friendship_id"), "friendship_id")
+                          ["seq"], t.last_id("friends"), "friendship_id")
     new_rows = accepted.select("friendship_id", "user_id", "friend_id", "status", F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(accepted.select("seq", "friendship_id"), "seq", "left")
-    return Result(t.replace(friends=t.friends.unionByName(new_rows)), outcomes, ("friends",), {"friends": new_rows})
+    return Result(t.replace(friends=t.friends.unionByName(new_rows)), outcomes, {"friends": Change(added=new_rows)})
 
 
 def accept_friendships(t: Tables, requests: DataFrame) -> Result:
@@ -84,8 +84,10 @@ def accept_friendships(t: Tables, requests: DataFrame) -> Result:
     rows = exists_flag(t.friends, done, ["user_id", "friend_id"], "_done")
     pending = F.lower(F.rtrim("status")) == "pending"
     friends = rows.withColumn("status", F.when(F.col("_done") & pending, "accepted").otherwise(F.col("status")))
+    accepted = t.friends.where(pending).join(done, ["user_id", "friend_id"], "left_semi").withColumn("status", F.lit("accepted"))
     outcomes = judged.select("seq", "outcome", F.when(F.col("outcome") == "ok", F.col("_waiting")).alias("friendship_id"))
-    return Result(t.replace(friends=friends.select(*t.friends.columns)), outcomes, ("friends",))
+    return Result(t.replace(friends=friends.select(*t.friends.columns)), outcomes,
+                  {"friends": Change(added=accepted.select(*t.friends.columns), replaces=True)})
 
 
 def friend_feed(users: DataFrame, friends: DataFrame, posts: DataFrame, k: int = 20) -> DataFrame:

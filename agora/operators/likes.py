@@ -23,13 +23,12 @@ from agora.functions.sequencing import (
     ROWS_PER_BUCKET,
     assign_ids,
     exists_flag,
-    max_value,
     one_per_seq,
     previous_in_group,
     seq_bucket,
 )
-from agora.operators.counters import apply_steps
-from agora.operators.result import Result
+from agora.operators.counters import apply_steps, stepped_posts
+from agora.operators.result import Change, Result
 from agora.sources.tables import Tables, cut_lineage
 
 PAIR = ["user_id", "post_id"]
@@ -79,7 +78,7 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
     inserted = assign_ids(
         judged.where((F.col("op") == "insert") & (F.col("outcome") == "ok"))
               .select("seq", "user_id", "post_id", "ts", "_last_delete"),
-        ["seq"], max_value(t.likes, "like_id"), "like_id")
+        ["seq"], t.last_id("likes"), "like_id")
     return judged, inserted, bucket
 
 
@@ -97,29 +96,32 @@ def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_P
                                  & F.col("post_id").isNotNull()).select(*PAIR).distinct()
     kept = t.likes.join(deleted_pairs, PAIR, "left_anti")
     survivors = inserted.where(F.col("_last_delete").isNull() | (F.col("_last_delete") < F.col("seq")))
-    likes = kept.unionByName(survivors.select("like_id", "user_id", "post_id", F.col("ts").alias("created_at")))
+    new_likes = survivors.select("like_id", "user_id", "post_id", F.col("ts").alias("created_at"))
+    likes = kept.unionByName(new_likes)
 
     steps = judged.where(F.col("outcome") == "ok").select(
         "post_id", "seq", F.when(F.col("op") == "insert", F.lit(1)).otherwise(-F.col("removed")).alias("delta"))
     posts = apply_steps(t.posts, steps, "like_count", bucket=bucket)
     outcomes = judged.select("seq", "op", "outcome", "removed").join(
         inserted.select("seq", "like_id"), "seq", "left")
-    return Result(t.replace(likes=likes, posts=posts), outcomes, ("likes", "posts"))
+    return Result(t.replace(likes=likes, posts=posts), outcomes, {
+        "likes": Change(added=new_likes, removed=t.likes.join(deleted_pairs, PAIR, "left_semi")),
+        "posts": Change(added=stepped_posts(t.posts, steps, "like_count", bucket), replaces=True)})
 
 
 def add_likes(t: Tables, requests: DataFrame) -> Result:
     """Insert likes (op insert rows), at most one per user and post; raise like counters."""
     r = apply_like_log(t, requests.where(F.col("op") == "insert"))
-    return Result(r.tables, r.outcomes.select("seq", "outcome", "like_id"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "outcome", "like_id"), r.changes)
 
 
 def remove_likes(t: Tables, requests: DataFrame) -> Result:
     """Remove likes by (user, post) (op delete rows); lower like counters, never below zero."""
     r = apply_like_log(t, requests.where(F.col("op") == "delete"))
-    return Result(r.tables, r.outcomes.select("seq", "outcome", "removed"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "outcome", "removed"), r.changes)
 
 
 def apply_like_requests(t: Tables, requests: DataFrame) -> Result:
     """The full mixed log; outcome rows: seq, op, outcome, like_id."""
     r = apply_like_log(t, requests)
-    return Result(r.tables, r.outcomes.select("seq", "op", "outcome", "like_id"), r.changed)
+    return Result(r.tables, r.outcomes.select("seq", "op", "outcome", "like_id"), r.changes)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import assign_ids, exists_flag, max_value, one_per_seq
-from agora.operators.result import Result
+from agora.functions.sequencing import assign_ids, exists_flag, one_per_seq
+from agora.operators.result import Change, Result
 from agora.sources.schemas import CONTENT_BYTES
 from agora.sources.tables import Tables
 
@@ -15,7 +15,7 @@ def add_posts(t: Tables, requests: DataFrame) -> Result:
     """Insert new posts by existing authors with both counters at zero.
 
     Outcome, first that applies: too_long, null_value, missing_parent, ok.  New ids
-    continue from the largest post id, in seq order, without gaps.
+    continue from the last issued one, in seq order, without gaps.
     """
     req = one_per_seq(requests.where(F.col("op") == "insert"))
     req = exists_flag(req, t.users, ["user_id"], "_author")
@@ -25,18 +25,18 @@ def add_posts(t: Tables, requests: DataFrame) -> Result:
                 .otherwise("ok"))
     judged = req.withColumn("outcome", outcome)
     accepted = assign_ids(judged.where(F.col("outcome") == "ok").select("seq", "user_id", "content", "ts"),
-                          ["seq"], max_value(t.posts, "post_id"), "post_id")
+                          ["seq"], t.last_id("posts"), "post_id")
     new_posts = accepted.select("post_id", "user_id", "content", F.lit(0).cast("long").alias("like_count"),
                                 F.lit(0).cast("long").alias("comment_count"), F.col("ts").alias("created_at"))
     outcomes = judged.select("seq", "outcome").join(accepted.select("seq", "post_id"), "seq", "left")
-    return Result(t.replace(posts=t.posts.unionByName(new_posts)), outcomes, ("posts",), {"posts": new_posts})
+    return Result(t.replace(posts=t.posts.unionByName(new_posts)), outcomes, {"posts": Change(added=new_posts)})
 
 
 def delete_posts(t: Tables, requests: DataFrame) -> Result:
     """Delete requested posts that have no likes or comments; log each deleted post.
 
     Outcome, first that applies: null_value, no_match (unknown, or deleted by an
-    earlier request), has_children, ok.  Log ids continue from the largest log id
+    earlier request), has_children, ok.  Log ids continue from the last issued one
     (1, 2, 3 for an empty log) over the ok requests in seq order.
     """
     req = one_per_seq(requests.where(F.col("op") == "delete")).select("seq", "post_id", "ts")
@@ -56,12 +56,12 @@ def delete_posts(t: Tables, requests: DataFrame) -> Result:
                 .otherwise("no_match"))
     judged = req.withColumn("outcome", outcome)
     logged = assign_ids(judged.where(F.col("outcome") == "ok").select("seq", "post_id", "post_content", "ts"),
-                        ["seq"], max_value(t.post_logs, "log_id"), "log_id")
+                        ["seq"], t.last_id("post_logs"), "log_id")
     new_logs = logged.select("log_id", "post_id", "post_content", F.col("ts").alias("deleted_at"))
     posts = t.posts.join(logged.select("post_id"), "post_id", "left_anti")
     outcomes = judged.select("seq", "outcome").join(logged.select("seq", "log_id"), "seq", "left")
     return Result(t.replace(posts=posts, post_logs=t.post_logs.unionByName(new_logs)),
-                  outcomes, ("posts", "post_logs"), {"post_logs": new_logs})
+                  outcomes, {"posts": Change(removed=logged), "post_logs": Change(added=new_logs)})
 
 
 # Reference SQL (DuckDB) of the outcomes.

@@ -145,14 +145,13 @@ def user_retention(users: DataFrame, posts: DataFrame, likes: DataFrame, comment
     account weighs no more than any other.  Rows without a time are ignored.
     """
     week = lambda df: df.where(F.col("created_at").isNotNull()).select(
-        "user_id", F.date_trunc("week", "created_at").cast("date").alias("week"))
+        "user_id", F.trunc("created_at", "week").alias("week"))
     joined = week(users).withColumnRenamed("week", "cohort_week")
     acts = week(posts).union(week(likes)).union(week(comments)).distinct()
-    last = max((d for df in (users, posts, likes, comments) if (d := df.agg(F.max("created_at")).first()[0])), default=None)
+    last = week(users).union(acts).agg(F.max("week")).first()[0]
     sizes = joined.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("accounts"))
-    until = F.date_trunc("week", F.lit(last).cast("timestamp_ntz")).cast("date")
     weeks = sizes.select("cohort_week", "accounts", F.explode(
-        F.sequence("cohort_week", until, F.expr("interval 7 days"))).alias("week"))
+        F.sequence("cohort_week", F.lit(last).cast("date"), F.expr("interval 7 days"))).alias("week"))
     active = joined.join(acts, "user_id").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
     return weeks.join(active, ["cohort_week", "week"], "left").select(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "accounts",

@@ -9,15 +9,30 @@ from pyspark.sql import DataFrame
 from agora.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class Change:
+    """What happens to one table: ``added`` rows, and the primary keys of ``removed`` ones.
+
+    With ``replaces``, each added row takes the place of the stored row with its key.
+    """
+
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
+    replaces: bool = False
+
+
 @dataclass(frozen=True)
 class Result:
-    """The next state of the tables, one outcome row per request, and which tables changed.
+    """The next state of the tables, one outcome row per request, and what changed.
 
-    ``appended`` holds, for tables that only gained rows, just the new rows, so a
-    writer can add them to the stored table instead of rewriting it.
+    ``tables`` are the whole tables after the change, for jobs that write them anew;
+    ``changes`` hold only the rows concerned, for jobs that store those beside the rest.
     """
 
     tables: Tables
     outcomes: DataFrame
-    changed: tuple[str, ...]
-    appended: dict[str, DataFrame] = field(default_factory=dict)
+    changes: dict[str, Change] = field(default_factory=dict)
+
+    @property
+    def changed(self) -> tuple[str, ...]:
+        return tuple(self.changes)

@@ -12,7 +12,9 @@ parameter-sized frame), so both sides always agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,24 +41,36 @@ def build_term_index(posts: DataFrame) -> DataFrame:
                     .agg(F.sort_array(F.collect_list("pos")).alias("positions")))
 
 
-def query_tokens(spark: SparkSession, items: list[str]) -> list[list[tuple[int, str]]]:
-    """Fold and tokenize query items with the content's own expressions.
+def by_term(index: DataFrame) -> DataFrame:
+    """The index in the order in which it is stored, so that a search reads only the files and row groups of its terms."""
+    return index.repartitionByRange("term").sortWithinPartitions("term", "post_id")
 
-    Returns, per item, its (offset, token) pairs; offsets count every token of the
-    item, and the pairs keep only tokens that are terms.  Items are parameters,
-    so this touches a handful of rows.
+
+def term_changes(before: DataFrame, now: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Terms in new or gone posts: how many posts holding them came and went, and how many hold them ``now``.
+
+    ``before`` and ``now`` are term indexes, ``added`` the entries of new posts and ``removed`` the ids of gone ones.
+    """
+    count = F.count(F.lit(1))
+    came = added.groupBy("term").agg(count.alias("posts_added"))
+    went = before.join(removed, "post_id", "left_semi").groupBy("term").agg(count.alias("posts_removed"))
+    touched = came.join(went, "term", "full")
+    left = now.join(touched, "term", "left_semi").groupBy("term").agg(count.alias("posts"))
+    return touched.join(left, "term", "left").select(
+        "term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts_added", "posts_removed", "posts")])
+
+
+def query_tokens(spark: SparkSession, items: Sequence[str]) -> list[list[tuple[str, bool]]]:
+    """The tokens of each query item in order, folded by the content's own expressions, and whether each is a term.
+
+    Items are parameters, so this touches a handful of rows.
     """
     if not items:
         return []
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(items)], "i int, item string")
-    got = (df.select("i", F.posexplode(tokens("item")).alias("pos", "tok"))
-             .select("i", "pos", "tok", is_term(F.col("tok")).alias("keep"))
-             .collect())
-    out: list[list[tuple[int, str]]] = [[] for _ in items]
-    for r in got:
-        if r["keep"]:
-            out[r["i"]].append((r["pos"], r["tok"]))
-    return [sorted(x) for x in out]
+    df = spark.createDataFrame(list(enumerate(items)), "i int, item string")
+    token = lambda t: F.struct(t.alias("token"), is_term(t).alias("term"))
+    got = df.select("i", F.transform(tokens("item"), token).alias("tokens")).orderBy("i").collect()
+    return [[(t["token"], t["term"]) for t in r["tokens"]] for r in got]
 
 
 def search_posts(posts: DataFrame, terms=DEFAULT_TERMS, index: DataFrame | None = None) -> DataFrame:
@@ -67,7 +81,7 @@ def search_posts(posts: DataFrame, terms=DEFAULT_TERMS, index: DataFrame | None
     scan and tested with ``arrays_overlap``.
     """
     spark = posts.sparkSession
-    words = sorted({tok for item in query_tokens(spark, list(terms)) for _, tok in item})
+    words = sorted({token for item in query_tokens(spark, terms) for token, term in item if term})
     if not words:
         return posts.select("post_id", "content").limit(0)
     if index is not None:
@@ -79,70 +93,47 @@ def search_posts(posts: DataFrame, terms=DEFAULT_TERMS, index: DataFrame | None
                  .select("post_id", "content"))
 
 
-def _item_match(toks: Column, item: list[tuple[int, str]], prefix: str | None) -> Column:
-    if prefix is not None:
-        return F.exists(toks, lambda t: t.startswith(F.lit(prefix)))
-    if len(item) == 1:
-        return F.array_contains(toks, F.lit(item[0][1]))
-    base = item[0][0]
-
-    def at(i: Column) -> Column:
-        cond = F.lit(True)
-        for off, tok in item:
-            cond = cond & (F.element_at(toks, i + F.lit(off - base + 1)) == F.lit(tok))
-        return cond
-
-    span = item[-1][0] - base
-    present = F.lit(True)
-    for _, tok in item:
-        present = present & F.array_contains(toks, F.lit(tok))
-    positions = F.sequence(F.lit(0), F.size(toks) - F.lit(span + 1))
-    return present & F.when(F.size(toks) > span, F.exists(positions, at)).otherwise(F.lit(False))
-
-
-def _compile(spark: SparkSession, items: list[str]) -> list[tuple[list, str | None]]:
-    """Per usable item: its term tokens (with offsets) or, for ``word*``, its folded prefix."""
-    words = [s for s in items if not s.rstrip().endswith("*")]
-    prefixes = [s.rstrip()[:-1] for s in items if s.rstrip().endswith("*")]
-    compiled = [(toks, None) for toks in query_tokens(spark, words) if toks]
-    if prefixes:
-        df = spark.createDataFrame([(p,) for p in prefixes], "p string")
-        for r in df.select(tokens("p").alias("t")).collect():
-            if r["t"]:
-                compiled.append(([], r["t"][-1] if len(r["t"]) == 1 else " ".join(r["t"])))
-    return compiled
-
-
-def search_posts_boolean(posts: DataFrame, all_of=DEFAULT_ALL_OF, any_of=DEFAULT_ANY_OF,
-                         none_of=DEFAULT_NONE_OF) -> DataFrame:
-    """Posts matching every ``all_of`` item and no ``none_of`` item; when ``all_of``
-    is empty, at least one ``any_of`` item.
-
-    Items: a word (an equal token), ``word*`` (a token starting with the folded
-    word) or several words (consecutive tokens).  Stopwords and words outside 3 to
-    84 characters are dropped from word items.  The test is one narrow filter of
-    higher-order array functions over each post's tokens.
+def _compile(spark: SparkSession, items: Sequence[str]) -> list[Callable[[Column], Column]]:
+    """A test on a post's tokens for each usable item."""
+    def phrase(words: list[str]) -> Callable[[Column], Column]:
+        # Tokens hold no spaces, so words in a row are a part of the joined tokens.
+        return lambda toks: F.concat(F.lit(" "), F.array_join(toks, " "), F.lit(" ")).contains(f" {' '.join(words)} ")
+
+    def prefix(start: str) -> Callable[[Column], Column]:
+        return lambda toks: F.exists(toks, lambda t: t.startswith(start) & is_term(t))
+
+    def word(term: str) -> Callable[[Column], Column]:
+        return lambda toks: F.array_contains(toks, term)
+
+    tests = []
+    for item, found in zip(items, query_tokens(spark, items)):
+        words = [token for token, _ in found]
+        if len(words) == 1 and item.rstrip().endswith("*"):
+            tests.append(prefix(words[0]))
+        elif any(term for _, term in found):
+            tests.append(phrase(words) if len(words) > 1 else word(words[0]))
+    return tests
+
+
+def search_posts_boolean(posts: DataFrame, all_of: Sequence[str] = DEFAULT_ALL_OF, any_of: Sequence[str] = DEFAULT_ANY_OF,
+                         none_of: Sequence[str] = DEFAULT_NONE_OF) -> DataFrame:
+    """Posts matching every ``all_of`` item and no ``none_of`` item; when no ``all_of``
+    item is left, at least one ``any_of`` item.
+
+    Several words are a phrase and match where all of them, stopwords included, stand in a
+    row.  One word matches an equal term, and ``word*`` any term that starts with it.  Items
+    without a term, other than ``word*``, are dropped.  The test is one narrow filter over
+    each post's tokens.
     """
     spark = posts.sparkSession
-    req = _compile(spark, list(all_of))
-    opt = _compile(spark, list(any_of))
-    excl = _compile(spark, list(none_of))
-    if not req and not opt:
+    required, optional, excluded = (_compile(spark, items) for items in (all_of, any_of, none_of))
+    if not required and not optional:
         return posts.select("post_id", "content").limit(0)
 
     def matches(toks: Column) -> Column:
-        cond = F.lit(True)
-        if req:
-            for item, prefix in req:
-                cond = cond & _item_match(toks, item, prefix)
-        else:
-            anyc = F.lit(False)
-            for item, prefix in opt:
-                anyc = anyc | _item_match(toks, item, prefix)
-            cond = cond & anyc
-        for item, prefix in excl:
-            cond = cond & ~_item_match(toks, item, prefix)
-        return cond
+        wanted = (reduce(and_, [test(toks) for test in required]) if required
+                  else reduce(or_, [test(toks) for test in optional]))
+        return reduce(and_, [~test(toks) for test in excluded], wanted)
 
     # The lambda binds the token array once per post; a plain column would be
     # inlined into every item's test and re-tokenize the text each time.
@@ -167,10 +158,11 @@ def search_index(index: DataFrame, searches: Sequence[str]) -> DataFrame:
     ``matched_terms`` counts the terms of the search that the post holds, ``hits`` their
     occurrences.  Texts are never read; a search without terms finds nothing.
     """
-    asked = index.sparkSession.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
-    terms = asked.select("search", F.explode(F.array_distinct(tokens("search"))).alias("term")).where(is_term(F.col("term")))
-    # As many rows as the searches have words, which are parameters.
-    found = index.join(F.broadcast(terms), "term")
+    spark, searches = index.sparkSession, list(dict.fromkeys(searches))
+    terms = [(s, term) for s, found in zip(searches, query_tokens(spark, searches)) for term in sorted({t for t, is_one in found if is_one})]
+    asked = spark.createDataFrame(terms, "search string, term string")
+    # The index is stored by term, so naming the terms leaves most of its files unread.
+    found = index.where(F.col("term").isin(sorted({term for _, term in terms}))).join(F.broadcast(asked), "term")
     return found.groupBy("search", "post_id").agg(
         F.count(F.lit(1)).alias("matched_terms"), F.sum(F.size("positions").cast("long")).alias("hits"))
 

@@ -10,7 +10,6 @@ back from storage, so the returned frame does not recompute the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -22,8 +21,9 @@ from agora.operators import comments as comments_ops
 from agora.operators import friends as friends_ops
 from agora.operators import likes as likes_ops
 from agora.operators import posts as posts_ops
-from agora.operators.result import Result
+from agora.operators.result import Change, Result
 from agora.plans import ingest
+from agora.sources import snapshots
 from agora.sources.schemas import INGESTED_LOGS
 from agora.sources.tables import (
     MARKER,
@@ -88,9 +88,9 @@ def post_log_report(spark: SparkSession, path: str) -> DataFrame:
     columns = ["log_id", "post_id", "deleted_at"]
     nothing = [F.lit(None).cast("string").alias("cause"), F.lit(None).cast("long").alias("request_seq")]
     logs = (t.post_logs.select(*columns, *nothing)
-            .union(deleted.appended["post_logs"].join(ok(deleted, deletes, "post_id"), "post_id")
+            .union(deleted.changes["post_logs"].added.join(ok(deleted, deletes, "post_id"), "post_id")
                    .select(*columns, F.lit("request"), "request_seq"))
-            .union(erased.appended["post_logs"].join(by_erasure, "post_id").select(*columns, F.lit("erasure"), "request_seq")))
+            .union(erased.changes["post_logs"].added.join(by_erasure, "post_id").select(*columns, F.lit("erasure"), "request_seq")))
     return reports.deleted_posts_by_author(logs, t.posts)
 
 
@@ -282,26 +282,41 @@ def search_posts_boolean(spark: SparkSession, path: str) -> DataFrame:
     return search.search_posts_boolean(load_tables(spark, path).posts)
 
 
-def _current_index(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Store the index of the given posts, bring it in step with the post requests and store the result."""
-    t = load_tables(spark, path)
-    requests = _log(spark, path, "post_requests")
-    index = write_table(search.build_term_index(t.posts), join_path(out, "given_index"))
-    added = posts_ops.add_posts(t, requests).appended["posts"]
-    removed = posts_ops.delete_posts(t, requests).appended["post_logs"]
-    stored = write_table(search.update_term_index(index, removed, added), join_path(out, "term_index"))
-    write_text_file(spark, join_path(out, MARKER), "term_index")
-    return stored
-
+def _current_index(spark: SparkSession, path: str, store: str | None) -> DataFrame:
+    """Bring the stored index in step with the post requests of ``path`` and publish it with the posts.
 
-def update_term_index(spark: SparkSession, path: str) -> DataFrame:
+    Posts and index come from the current snapshot of ``store``.  If it has no index yet, or no store is given, the
+    posts at hand are indexed first; from then on only the text of new posts is read.
+    """
+    out = new_output_dir(spark, "term_index")
+    store = store or join_path(out, "store")
+    number, snapshot = snapshots.current(spark, store)
+    snapshot = snapshot or snapshots.exported(spark, path)
+    t = snapshots.read_snapshot_tables(spark, snapshot)
+    if "term_index" not in snapshot.steps:
+        given = Change(added=search.by_term(search.build_term_index(t.posts)))
+        snapshot = snapshots.store_change(spark, snapshot, "term_index", given, join_path(out, "given"))
+    requests = _log(spark, path, "post_requests")
+    # Both kinds of request are judged against the tables as they were.
+    for apply in (posts_ops.delete_posts, posts_ops.add_posts):
+        snapshot, _ = snapshots.store_result(spark, snapshot, apply(t, requests), join_path(out, apply.__name__))
+    added = spark.read.parquet(join_path(out, "add_posts", "posts", "added"))
+    removed = spark.read.parquet(join_path(out, "delete_posts", "posts", "removed"))
+    change = Change(added=search.by_term(search.build_term_index(added)), removed=removed)
+    snapshot = snapshots.store_change(spark, snapshot, "term_index", change, join_path(out, "changes"))
+    snapshots.publish(spark, store, snapshot, number)
+    return snapshots.read_steps(spark, "term_index", snapshot.steps["term_index"])
+
+
+def update_term_index(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Bring the stored post index in step with a period's post requests and write it."""
-    return _current_index(spark, path, new_output_dir(spark, "update_term_index"))
+    return _current_index(spark, path, store)
 
 
-def search_stored_index(spark: SparkSession, path: str, searches: Sequence[str] = search.DEFAULT_SEARCHES) -> DataFrame:
+def search_stored_index(spark: SparkSession, path: str, searches: Sequence[str] = search.DEFAULT_SEARCHES,
+                        store: str | None = None) -> DataFrame:
     """Answer many searches from the stored index, after the period's post requests."""
-    return search.search_index(_current_index(spark, path, new_output_dir(spark, "search_stored_index")), searches)
+    return search.search_index(_current_index(spark, path, store), searches)
 
 
 # ---------------------------------------------------------------- ingestion and snapshots
@@ -362,15 +377,6 @@ def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- periodic jobs
 
 
-def _stage(spark: SparkSession, out: str, step: str, r: Result) -> Result:
-    """Write a step's changed tables and read them back, so the next step starts from storage."""
-    changed = {}
-    for name in r.changed:
-        changed[name] = write_table(getattr(r.tables, name), join_path(out, "stages", step, name))
-    outcomes = write_table(r.outcomes, join_path(out, "stages", step, "outcomes"))
-    return Result(r.tables.replace(**changed), outcomes, r.changed)
-
-
 def daily_engagement_update(spark: SparkSession, path: str) -> DataFrame:
     """Apply a period's like and comment logs; write likes, comments and posts."""
     t = load_tables(spark, path)
@@ -388,37 +394,3 @@ def daily_engagement_update(spark: SparkSession, path: str) -> DataFrame:
     stored = write_table(posts, join_path(out, "posts"))
     write_text_file(spark, join_path(out, MARKER), "likes,comments,posts")
     return stored.select("post_id", "like_count", "comment_count")
-
-
-def apply_all_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Apply every request log of a period to one snapshot and publish the next snapshot.
-
-    Logs are applied one after another (sign-ups, new posts, likes, comments,
-    friend requests, post deletions, erasures); each step starts from the
-    stored output of the previous one.  Returns the number of requests per log
-    and outcome.
-    """
-    t = load_tables(spark, path)
-    out = new_output_dir(spark, "apply_all_requests")
-    posts_log = _log(spark, path, "post_requests")
-    steps = [
-        ("signup_requests", lambda s: accounts.register_users(s, _log(spark, path, "signup_requests"))),
-        ("post_requests", lambda s: posts_ops.add_posts(s, posts_log)),
-        ("like_requests", lambda s: likes_ops.apply_like_requests(s, _log(spark, path, "like_requests"))),
-        ("comment_requests", lambda s: comments_ops.apply_comment_requests(s, _log(spark, path, "comment_requests"))),
-        ("friend_requests", lambda s: friends_ops.request_friendships(s, _log(spark, path, "friend_requests"))),
-        ("post_requests", lambda s: posts_ops.delete_posts(s, posts_log)),
-        ("erase_requests", lambda s: accounts.erase_users(s, _log(spark, path, "erase_requests"))),
-    ]
-    summaries = []
-    state = t
-    for i, (log_name, step) in enumerate(steps):
-        r = step(state)
-        if i == len(steps) - 1:
-            r = replace(r, changed=())  # the snapshot below is the first and only write of these tables
-        r = _stage(spark, out, f"{i}-{log_name}", r)
-        state = r.tables
-        summaries.append(r.outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("requests"))
-                                   .select(F.lit(log_name).alias("log_name"), "outcome", "requests"))
-    write_snapshot(state, join_path(out, "snapshot"))
-    return reduce(lambda a, b: a.unionByName(b), summaries)

@@ -1,6 +1,7 @@
 """Declared schemas of the stored social tables and of the request logs."""
 
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -26,6 +27,11 @@ TABLES: dict[str, StructType] = {
     "post_logs": _schema(("log_id", B), ("post_id", B), ("post_content", S), ("deleted_at", T)),
 }
 
+# What jobs derive from the tables and keep beside them.
+INDEXES: dict[str, StructType] = {
+    "term_index": _schema(("term", S), ("post_id", B), ("positions", ArrayType(IntegerType()))),
+}
+
 # The five tables exported by the application; post_logs is produced by the jobs.
 STORED = ("users", "posts", "comments", "likes", "friends")
 

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, fields, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.sources.schemas import LOGS, STORED, TABLES
+from agora.sources.schemas import LOGS, PRIMARY_KEYS, STORED, TABLES
 
 MARKER = "_SNAPSHOT_COMPLETE"
 
@@ -79,11 +81,19 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
     if not path_exists(spark, path):
         return []
     fs, p = _fs(spark, path)
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory() == folders)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    return _names(spark, path, True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    return _names(spark, path, False)
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -129,7 +139,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """One consistent state of the six social tables."""
+    """One consistent state of the six social tables.
+
+    ``last_ids`` holds the last id ever issued per table, where it is on record; ids of
+    removed rows are not issued again.
+    """
 
     users: DataFrame
     posts: DataFrame
@@ -137,12 +151,19 @@ class Tables:
     likes: DataFrame
     friends: DataFrame
     post_logs: DataFrame
+    last_ids: Mapping[str, int] = field(default_factory=dict)
 
     def replace(self, **changed: DataFrame) -> "Tables":
         return replace(self, **changed)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLES]
+
+    def last_id(self, name: str) -> int:
+        """The last issued id of a table: the one on record, else its largest (0 without rows)."""
+        if name in self.last_ids:
+            return self.last_ids[name]
+        return getattr(self, name).agg(F.max(PRIMARY_KEYS[name])).first()[0] or 0
 
 
 def _check_schema(found, declared, what: str) -> None:
@@ -168,13 +189,14 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name])
 
 
-def _export_path(root: str, name: str) -> str:
+def export_path(root: str, name: str) -> str:
     return join_path(root, f"{name}.parquet")
 
 
 def with_new_log(t: Tables) -> Tables:
     """The same tables with an empty audit log, for jobs whose log holds their own deletions only, numbered from 1."""
-    return t.replace(post_logs=empty_table(t.users.sparkSession, "post_logs"))
+    last_ids = {name: n for name, n in t.last_ids.items() if name != "post_logs"}
+    return replace(t, post_logs=empty_table(t.users.sparkSession, "post_logs"), last_ids=last_ids)
 
 
 def is_snapshot(spark: SparkSession, path: str) -> bool:
@@ -185,8 +207,8 @@ def load_tables(spark: SparkSession, path: str) -> Tables:
     """Load the six tables from an export folder or a complete snapshot folder."""
     if is_snapshot(spark, path):
         return read_snapshot(spark, path)
-    loaded = {name: read_with_schema(spark, _export_path(path, name), TABLES[name], name) for name in STORED}
-    logs = _export_path(path, "post_logs")
+    loaded = {name: read_with_schema(spark, export_path(path, name), TABLES[name], name) for name in STORED}
+    logs = export_path(path, "post_logs")
     loaded["post_logs"] = (read_with_schema(spark, logs, TABLES["post_logs"], "post_logs")
                            if path_exists(spark, logs) else empty_table(spark, "post_logs"))
     return Tables(**loaded)
@@ -221,18 +243,9 @@ def snapshot_counts(spark: SparkSession, path: str) -> dict[str, int]:
     return json.loads(read_text_file(spark, join_path(path, MARKER)))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest complete snapshot under ``root`` (folders sort by name), if any."""
-    for name in reversed(list_dirs(spark, root)):
-        candidate = join_path(root, name)
-        if path_exists(spark, join_path(candidate, MARKER)):
-            return candidate
-    return None
-
-
 def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one request log from an export folder with its declared schema."""
-    return read_with_schema(spark, _export_path(path, name), LOGS[name], name)
+    return read_with_schema(spark, export_path(path, name), LOGS[name], name)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -9,30 +9,41 @@ stop without applying anything twice.
 
 from __future__ import annotations
 
+import datetime
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import accounts, comments, friends, likes, posts, reports, search
+from agora.operators import accounts, comments, counters, friends, likes, posts, reports, search
+from agora.plans import periods
 from agora.sources.schemas import LOGS, TABLES
+from agora.sources.snapshots import Snapshot, current, exported, publish, published, read_steps
 from agora.sources.tables import join_path, load_tables, new_output_dir
-from agora.streaming import counters
 from agora.streaming.commits import commit_once, committed_parts
 from agora.streaming.requests import Apply, start_request_stream, stream_outcomes, stream_state
 from agora.streaming.sources import table_stream
 
 
-def run_requests(spark: SparkSession, path: str, job: str, log: str, apply: Apply,
-                 out: str | None = None) -> str:
-    """Stream ``log`` of ``path`` through ``apply``; returns the state folder."""
-    out = out or new_output_dir(spark, job)
+def run_requests(spark: SparkSession, path: str, log: str, apply: Apply, start: Snapshot, out: str,
+                 month: datetime.date | None = None) -> str:
+    """Stream ``log`` of ``path``, or one month of it, through ``apply``; returns the state folder."""
     source = table_stream(spark, path, log, LOGS[log])
-    q = start_request_stream(spark, source, path, join_path(out, "state"), join_path(out, "checkpoint"), apply)
+    if month:
+        source = periods.in_month(source, month)
+    q = start_request_stream(spark, source, start, join_path(out, "state"), join_path(out, "checkpoint"), apply)
     q.awaitTermination()
     return join_path(out, "state")
 
 
+def _from_export(spark: SparkSession, path: str, job: str, log: str, apply: Apply, out: str | None) -> str:
+    start = exported(spark, path)
+    # The audit log of such a stream holds its own deletions, numbered from 1.
+    start = replace(start, steps=start.steps | {"post_logs": []}, last_ids=start.last_ids | {"post_logs": 0})
+    return run_requests(spark, path, log, apply, start, out or new_output_dir(spark, job))
+
+
 def _outcomes(spark: SparkSession, state: str, columns: str) -> DataFrame:
     got = stream_outcomes(spark, state)
     if got is None:
@@ -42,52 +53,81 @@ def _outcomes(spark: SparkSession, state: str, columns: str) -> DataFrame:
 
 
 def stream_friend_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    state = run_requests(spark, path, "stream_friend_requests", "friend_requests", friends.request_friendships, out)
+    state = _from_export(spark, path, "stream_friend_requests", "friend_requests", friends.request_friendships, out)
     return _outcomes(spark, state, "seq long, outcome string, friendship_id long")
 
 
 def stream_user_registrations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    state = run_requests(spark, path, "stream_user_registrations", "signup_requests", accounts.register_users, out)
+    state = _from_export(spark, path, "stream_user_registrations", "signup_requests", accounts.register_users, out)
     return _outcomes(spark, state, "seq long, outcome string, user_id long")
 
 
 def stream_like_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    state = run_requests(spark, path, "stream_like_requests", "like_requests", likes.apply_like_requests, out)
+    state = _from_export(spark, path, "stream_like_requests", "like_requests", likes.apply_like_requests, out)
     return _outcomes(spark, state, "seq long, op string, outcome string, like_id long")
 
 
 def stream_comment_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    state = run_requests(spark, path, "stream_comment_requests", "comment_requests",
-                         comments.apply_comment_requests, out)
+    state = _from_export(spark, path, "stream_comment_requests", "comment_requests", comments.apply_comment_requests, out)
     return _outcomes(spark, state, "seq long, op string, outcome string, comment_id long")
 
 
 def stream_erase_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    state = run_requests(spark, path, "stream_erase_requests", "erase_requests", accounts.erase_users, out)
+    state = _from_export(spark, path, "stream_erase_requests", "erase_requests", accounts.erase_users, out)
     return _outcomes(spark, state, "seq long, outcome string, posts_removed long, likes_removed long, "
                                    "comments_removed long, friendships_removed long")
 
 
 def stream_post_audit(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Delete requested posts as requests arrive; the result is the audit log."""
-    state = run_requests(spark, path, "stream_post_audit", "post_requests", posts.delete_posts, out)
-    try:
-        return stream_state(spark, state).post_logs
-    except RuntimeError:
-        return spark.createDataFrame([], TABLES["post_logs"])
+    state = stream_state(spark, _from_export(spark, path, "stream_post_audit", "post_requests", posts.delete_posts, out))
+    return read_steps(spark, "post_logs", state.steps["post_logs"] if state else [])
 
 
 def stream_engagement_counters(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    out = out or new_output_dir(spark, "stream_engagement_counters")
-    source = table_stream(spark, path, "counter_changes", LOGS["counter_changes"])
-    updates = counters.counter_updates(source, load_tables(spark, path).posts)
-    q = (updates.writeStream.format("parquet").outputMode("append")
-                .option("path", join_path(out, "updates"))
-                .option("checkpointLocation", join_path(out, "checkpoint"))
-                .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.schema(counters.OUTPUT_SCHEMA).parquet(join_path(out, "updates"))
-    return counters.latest_counters(got)
+    """Keep both counters of every post current; the result has the posts with any change."""
+    folder = _from_export(spark, path, "stream_engagement_counters", "counter_changes", counters.count_changes, out)
+    named, state = stream_outcomes(spark, folder), stream_state(spark, folder)
+    if named is None:
+        return spark.createDataFrame([], "post_id long, like_count long, comment_count long")
+    now = read_steps(spark, "posts", state.steps["posts"])
+    return now.join(named, "post_id", "left_semi").select("post_id", "like_count", "comment_count")
+
+
+# The column in which a job's outcomes name the row that a request added.
+NEW_IDS = {accounts.register_users: "user_id", posts.add_posts: "post_id", likes.apply_like_requests: "like_id",
+           comments.apply_comment_requests: "comment_id", friends.request_friendships: "friendship_id"}
+
+
+def stream_from_snapshot(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Run all months but the last as batches, then handle the last one's requests as they arrive.
+
+    Each log's stream starts from the snapshot that is current when it begins, and publishes the next when it ends.
+    After a stop, a run with the same ``out`` goes on with the stream that was running.  Returns one row per request
+    of the last month: its log, outcome and the id of the row it added.
+    """
+    out = out or new_output_dir(spark, "stream_from_snapshot")
+    store, months = join_path(out, "store"), periods.request_months(spark, path)
+    columns = "log_name string, seq long, outcome string, new_id long"
+    if not months:
+        return spark.createDataFrame([], columns)
+    finished = {s.label for _, s in published(spark, store)}
+    if not any(label and label > str(months[-1]) for label in finished):
+        periods.run_months(spark, path, store, months[:-1])
+    handled = []
+    for k, (log, apply) in enumerate(periods.STEPS):
+        label, folder = f"{months[-1]} {k} {apply.__name__}", join_path(out, f"{k}-{apply.__name__}")
+        if label not in finished:
+            number, start = current(spark, store)
+            state = run_requests(spark, path, log, apply, start, folder, months[-1])
+            publish(spark, store, replace(stream_state(spark, state) or start, label=label), number)
+        outcomes = stream_outcomes(spark, join_path(folder, "state"))
+        if outcomes is not None:
+            new_id = F.col(NEW_IDS[apply]) if apply in NEW_IDS else F.lit(None).cast("long")
+            if "op" in outcomes.columns:
+                new_id = F.when(F.col("op") == "insert", new_id)
+            handled.append(outcomes.select(F.lit(log).alias("log_name"), "seq", "outcome", new_id.alias("new_id")))
+    return reduce(DataFrame.union, handled) if handled else spark.createDataFrame([], columns)
 
 
 def stream_user_activity(spark: SparkSession, path: str, out: str | None = None,

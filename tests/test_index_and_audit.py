@@ -8,8 +8,9 @@ import model
 import pytest
 from conftest import data_dir
 
-from agora.operators import accounts, comments, friends, likes, posts, search
-from agora.plans import jobs
+from agora.operators import accounts, comments, likes, posts, search
+from agora.plans import jobs, periods
+from agora.sources import snapshots
 from agora.sources.tables import load_tables, read_log, write_table
 
 
@@ -24,7 +25,7 @@ def rows(df):
 
 def posts_after(spark, folder):
     t, requests = load_tables(spark, folder), read_log(spark, folder, "post_requests")
-    return posts.delete_posts(t, requests).tables.posts.unionByName(posts.add_posts(t, requests).appended["posts"])
+    return posts.delete_posts(t, requests).tables.posts.unionByName(posts.add_posts(t, requests).changes["posts"].added)
 
 
 def test_updated_index_equals_a_rebuild(spark, folder):
@@ -84,31 +85,25 @@ def test_loaded_and_written_counts(spark, folder):
 
 def test_all_logs_in_turn_give_the_next_snapshot(spark, tmp_path):
     folder = data_dir("sf0.001")
-    steps = [("signup_requests", accounts.register_users), ("post_requests", posts.add_posts),
-             ("like_requests", likes.apply_like_requests), ("comment_requests", comments.apply_comment_requests),
-             ("friend_requests", friends.request_friendships), ("post_requests", posts.delete_posts)]
-    t, expected = load_tables(spark, folder), []
+    t, expected = snapshots.read_snapshot_tables(spark, snapshots.exported(spark, folder, deleted_posts=True)), []
 
-    def count(log_name, outcomes):
-        expected.extend((log_name, outcome, n) for outcome, n in Counter(outcomes).items())
+    def count(log_name, job, outcomes):
+        expected.extend((log_name, job, outcome, n) for outcome, n in Counter(outcomes).items())
 
-    for k, (log_name, step) in enumerate(steps):
+    for k, (log_name, step) in enumerate(periods.STEPS[:-1]):
         r = step(t, read_log(spark, folder, log_name))
         t = r.tables.replace(**{name: write_table(getattr(r.tables, name), str(tmp_path / f"{k}-{name}"))
                                 for name in r.changed})
-        count(log_name, [x["outcome"] for x in r.outcomes.collect()])
+        count(log_name, step.__name__, [x["outcome"] for x in r.outcomes.collect()])
     plain = lambda df: [x.asDict() for x in df.collect()]
     erased, left, logged, *rest = model.erase(*map(plain, (
         t.users, t.posts, t.comments, t.likes, t.friends, read_log(spark, folder, "erase_requests"))))
-    count("erase_requests", [x["outcome"] for x in erased])
+    count("erase_requests", "erase_users", [x["outcome"] for x in erased])
 
-    spark.conf.set("agora.output.dir", str(tmp_path))
-    try:
-        summary = jobs.apply_all_requests(spark, folder).collect()
-    finally:
-        spark.conf.unset("agora.output.dir")
+    store = str(tmp_path / "store")
+    summary = periods.apply_all_requests(spark, folder, store).collect()
     assert sorted(map(tuple, summary)) == sorted(expected)
-    after = load_tables(spark, str(next(tmp_path.glob("agora-output/apply_all_requests/*/snapshot"))))
+    after = snapshots.read_snapshot_tables(spark, snapshots.current(spark, store)[1])
     assert {x["post_id"]: (x["like_count"], x["comment_count"]) for x in after.posts.collect()} == {
         k: (x["like_count"], x["comment_count"]) for k, x in left.items()}
     for df, key, ids in zip((after.likes, after.comments, after.friends), ("like_id", "comment_id", "friendship_id"), rest):
