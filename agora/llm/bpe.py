@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,9 +103,14 @@ def _encoded(texts: pa.Array, split: Callable[[str], list[str]], known: _Pieces)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
 
-def _decoded(token_ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
-    """The bytes that each list of ids stands for."""
-    return pa.array([b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in token_ids], pa.binary())
+def _decoded(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; tokens taken in a row are a text already."""
+    taken = tokens.take(token_ids.flatten())
+    _, starts, data = taken.buffers()
+    starts = np.frombuffer(starts or bytes(8), np.int64)[taken.offset:]
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy(zero_copy_only=False))])
+    bounds = starts[ends.astype(np.int64)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(token_ids), [None, pa.py_buffer(bounds), data]).cast(pa.binary())
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -112,11 +118,12 @@ def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"ranks": read_ranks(path)})
 
 
-def _lookups(vocabulary: Broadcast) -> tuple[_Pieces, dict[int, bytes]]:
+def _lookups(vocabulary: Broadcast) -> tuple[_Pieces, pa.Array]:
     """Ids by piece and bytes by id, made once in each Python worker."""
     held = vocabulary.value
     if "lookups" not in held:
-        held["lookups"] = _Pieces(held["ranks"]), {rank: token for token, rank in held["ranks"].items()}
+        tokens = {rank: token for token, rank in held["ranks"].items()}
+        held["lookups"] = _Pieces(held["ranks"]), pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
     return held["lookups"]
 
 
