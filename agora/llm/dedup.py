@@ -7,8 +7,8 @@ estimates how alike a pair is; the full shingle sets decide.
 Documents with equal sets are one from the start.  Values that many documents retain, as
 from a passage that is quoted everywhere, would give quadratic numbers of pairs.  Two alike
 documents share most of what they retain, so such a list matters only to documents that
-retain little else.  Those are first compared with one document of each list, and then only
-across the groups that are still apart.
+retain little else.  Those are first compared with one document of each list.  Where a list
+still holds several groups, its documents are compared if they have a rare shingle in common.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.llm.components import connected_components
@@ -33,8 +32,6 @@ SHORT_LIST = 50
 # similarity of 0.75 fewer than one pair in 100,000 has so few.
 LEAST_COMMON = 0.375
 LEAST_ESTIMATE = 0.5
-# Members of a long list that are compared in one task.
-BLOCK = 1000
 # Long lists in which a document is looked for: its smallest values.  Two alike documents share each with a
 # chance of 0.75 or more, so they miss each other in all of them less than once in a million pairs.
 HOT_VALUES = 10
@@ -117,53 +114,38 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / np.log(4 / 3)).cast("int")
 
 
-def _closest(percent: int):
-    def links(block: pd.DataFrame) -> pd.DataFrame:
-        """A link from each queried member of a block to each other group in which a member is alike."""
-        asked, others = block[block["asked"]], block[~block["asked"]]
-        sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
-        sizes = np.array([len(x) for x in sets])
-        values, owner = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(values, kind="stable")
-        values, owner = values[order], owner[order]
-        ids, groups = others["id"].to_numpy(), others["component"].to_numpy()
-        out = [np.zeros((0, 2), np.int64)]
-        for row in asked.itertuples():
-            own = np.frombuffer(row.shingles, np.uint64)
-            lo, hi = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
-            both = np.bincount(np.concatenate([owner[a:b] for a, b in zip(lo, hi)]), minlength=len(sets))
-            alike = (100 * both >= percent * (len(own) + sizes - both)) & (groups != row.component)
-            found = ids[alike][np.unique(groups[alike], return_index=True)[1]]
-            out.append(np.stack([np.minimum(found, row.id), np.maximum(found, row.id)], axis=1))
-        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
-
-    return links
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+        ids = np.repeat(batch.column("id").to_numpy(), [len(s) for s in sets])
+        yield pa.record_batch({"id": pa.array(ids), "shingle": pa.array(np.concatenate([np.zeros(0, np.int64), *sets]))})
 
 
 def _across_groups(hot: DataFrame, groups: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """Links between members of long lists that are still in different groups, found in blocks by the full sets."""
-    members = (hot.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    lists = members.groupBy("value", "size_class").agg(F.count(F.lit(1)).alias("members"))
-    # A list is compared with itself and with those of both neighbouring sizes.  The sum of both classes names such a pair
-    # of lists.  It has one main group, so of two members in different groups at least one is compared with the other's list.
-    paired = members.select("value", "id", "n", "component", "size_class",
-                            F.explode(F.array(*[2 * F.col("size_class") + k for k in (-1, 0, 1)])).alias("classes"))
-    mains = paired.groupBy("value", "classes").agg(F.min_by("component", F.xxhash64("id", "value")).alias("main"))
-    asked = (paired.join(mains, ["value", "classes"]).where("component != main")
-             .select("value", "id", "n", "component", (F.col("classes") - F.col("size_class")).alias("size_class"))
-             .join(lists, ["value", "size_class"]))
-    counts = asked.groupBy("value", "size_class").agg(F.count(F.lit(1)).alias("asking"), F.first("members").alias("members"))
-    rows, columns = F.ceil(F.col("members") / BLOCK), F.ceil(F.col("asking") / BLOCK)
-    counts = counts.select("value", "size_class", rows.alias("rows"), columns.alias("columns"))
-    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    wanted = ["value", "size_class", "id", "n", "component"]
-    left = members.select(wanted).join(counts, ["value", "size_class"]).select(*wanted, place("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("asked"))
-    right = asked.select(wanted).join(counts, ["value", "size_class"]).select(*wanted, every("rows").alias("row"), place("columns").alias("column"), F.lit(True).alias("asked"))
-    blocks = cut_lineage(left.union(right))
-    blocks = blocks.join(_whole_sets(blocks.select(F.col("id").alias(key)).distinct(), docs, key, text), "id")
-    found = blocks.groupBy("value", "size_class", "row", "column").applyInPandas(_closest(percent), "a long, b long")
-    return cut_lineage(found.distinct())
+    """Pairs of members of long lists that may be alike although they are still in different groups.
+
+    Alike documents have one of their rarest quarter of shingles in common, and the first they have in common leaves
+    room for enough others.  A passage that is quoted everywhere isn't rare, so it brings no pairs.
+    """
+    members = hot.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = members.groupBy("value").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other")
+    members = cut_lineage(members.join(apart, "value", "left_semi").select("id", "n", "component").distinct())
+    sets = _whole_sets(members.select(F.col("id").alias(key)), docs, key, text)
+    shingles = cut_lineage(sets.mapInArrow(_single_shingles, "id long, shingle long"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    # Shingles from the rarest on, as far as an alike document can have its first common one.
+    rare_first = Window.partitionBy("id").orderBy("holders", "shingle")
+    places = shingles.join(counts, "shingle").withColumn("place", F.row_number().over(rare_first) - 1).join(members, "id")
+    rare = cut_lineage(places.where((100 * (F.col("n") - F.col("place")) >= percent * F.col("n")) & (F.col("holders") > 1))
+                       .select("shingle", "id", "n", "component", (F.col("n") - F.col("place")).alias("rest")))
+    # Of two holders in different groups, at least one is outside the largest group of the shingle and asks.
+    sizes = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    asking = rare.join(largest.where("groups > 1"), "shingle").where("component != largest").select(rare.columns)
+    one, other = asking.toDF("shingle", "a", "n_a", "group_a", "rest_a"), rare.toDF("shingle", "b", "n_b", "group_b", "rest_b")
+    room = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return (one.join(other, "shingle").where((F.col("group_a") != F.col("group_b")) & room)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -205,7 +187,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     links = _verified(pairs.union(spokes).distinct(), sketches, docs, key, text, percent)
     found = connected_components(links)
-    more = _across_groups(hot, found, docs, key, text, percent)
+    more = _verified(_across_groups(hot, found, docs, key, text, percent), sketches, docs, key, text, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
