@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.sequencing import ROWS_PER_BUCKET, floored_result, floored_walk, one_per_seq, seq_bucket
@@ -60,6 +60,20 @@ def count_changes(t: Tables, changes: DataFrame) -> Result:
     return Result(t.replace(posts=rest.unionByName(posts)), posts.select("post_id"), {"posts": Change(added=posts, replaces=True)})
 
 
+def daily_gains(t: Tables, changes: DataFrame) -> Result:
+    """Nothing changes; the outcomes are how much each post gained per ``day``, by the time of the events."""
+    events = one_per_seq(changes).where(F.col("kind").isin(*KINDS)).join(t.posts.select("post_id"), "post_id", "left_semi")
+    gains = events.groupBy(F.col("ts").cast("date").alias("day"), "post_id").agg(F.sum("delta").cast("long").alias("gain"))
+    return Result(t, gains)
+
+
+def top_gains(gains: DataFrame, k: int = 10) -> DataFrame:
+    """Each day's ``k`` posts with the greatest gain above zero; equal gains go by the smaller id."""
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.col("gain").desc(), "post_id"))
+    days = gains.groupBy("day", "post_id").agg(F.sum("gain").alias("gain")).where("gain > 0")
+    return days.withColumn("position", place).where(F.col("position") <= k).select("day", "position", "post_id", "gain")
+
+
 # Reference SQL (DuckDB): a recursive replay of every post's events, one step at
 # a time, as the original triggers applied them.
 COUNTERS_AFTER_CHANGES_SQL = """

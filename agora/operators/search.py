@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.functions.text import STOPWORDS, is_term, tokens
@@ -60,6 +60,27 @@ def term_changes(before: DataFrame, now: DataFrame, added: DataFrame, removed: D
         "term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts_added", "posts_removed", "posts")])
 
 
+def trending_terms(posts: DataFrame, k: int = 20) -> DataFrame:
+    """Per week, the ``k`` terms whose share of the week's posts rose most over the week before.
+
+    A post counts once for each of its terms.  Weeks without posts in the week before are left out; ties go to the term
+    that sorts first.
+    """
+    dated = posts.where(F.col("created_at").isNotNull()).select(F.trunc("created_at", "week").alias("week"), "content")
+    weeks = dated.groupBy("week").agg(F.count(F.lit(1)).alias("all"))
+    weeks = weeks.join(weeks.select(F.date_add("week", 7).alias("week"), F.col("all").alias("all_before")), "week")
+    held = (dated.select("week", F.explode(F.array_distinct(tokens("content"))).alias("term")).where(is_term(F.col("term")))
+            .groupBy("week", "term").agg(F.count(F.lit(1)).alias("posts")))
+    before = held.select(F.date_add("week", 7).alias("week"), "term", F.col("posts").alias("posts_before"))
+    # Shares are compared as whole numbers over the product of both weeks' posts, so equal rises are equal.
+    rise = F.col("posts") * F.col("all_before") - F.col("posts_before") * F.col("all")
+    rising = (held.join(before, ["week", "term"], "left").withColumn("posts_before", F.coalesce("posts_before", F.lit(0).cast("long")))
+              .join(weeks, "week").withColumn("_rise", rise).where("_rise > 0"))
+    place = F.row_number().over(Window.partitionBy("week").orderBy(F.col("_rise").desc(), "term"))
+    return rising.withColumn("position", place).where(F.col("position") <= k).select(
+        "week", "position", "term", "posts", "posts_before", (F.col("_rise") / (F.col("all") * F.col("all_before"))).alias("rise"))
+
+
 def query_tokens(spark: SparkSession, items: Sequence[str]) -> list[list[tuple[str, bool]]]:
     """The tokens of each query item in order, folded by the content's own expressions, and whether each is a term.
 

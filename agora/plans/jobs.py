@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import accounts, checks, counters, reports, search, views
+from agora.operators import accounts, checks, counters, influence, merging, reports, search, views
 from agora.operators import comments as comments_ops
 from agora.operators import friends as friends_ops
 from agora.operators import likes as likes_ops
@@ -128,6 +128,15 @@ def friend_feed(spark: SparkSession, path: str) -> DataFrame:
     return friends_ops.friend_feed(t.users, t.friends, t.posts)
 
 
+def rank_accounts(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return influence.rank_accounts(t.users, t.posts, t.likes, t.comments)
+
+
+def trending_terms(spark: SparkSession, path: str) -> DataFrame:
+    return search.trending_terms(load_tables(spark, path).posts)
+
+
 def hash_signup_passwords(spark: SparkSession, path: str) -> DataFrame:
     return views.hash_passwords(read_log(spark, path, "signup_requests"))
 
@@ -267,6 +276,10 @@ def erase_users(spark: SparkSession, path: str) -> DataFrame:
     return publish(spark, "erase_users", r)
 
 
+def merge_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return publish(spark, "merge_accounts", merging.merge_accounts(load_tables(spark, path)))
+
+
 # ---------------------------------------------------------------- search
 
 

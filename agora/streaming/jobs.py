@@ -27,12 +27,12 @@ from agora.streaming.sources import table_stream
 
 
 def run_requests(spark: SparkSession, path: str, log: str, apply: Apply, start: Snapshot, out: str,
-                 month: datetime.date | None = None) -> str:
+                 month: datetime.date | None = None, in_order: bool = True) -> str:
     """Stream ``log`` of ``path``, or one month of it, through ``apply``; returns the state folder."""
     source = table_stream(spark, path, log, LOGS[log])
     if month:
         source = periods.in_month(source, month)
-    q = start_request_stream(spark, source, start, join_path(out, "state"), join_path(out, "checkpoint"), apply)
+    q = start_request_stream(spark, source, start, join_path(out, "state"), join_path(out, "checkpoint"), apply, in_order=in_order)
     q.awaitTermination()
     return join_path(out, "state")
 
@@ -94,6 +94,17 @@ def stream_engagement_counters(spark: SparkSession, path: str, out: str | None =
     return now.join(named, "post_id", "left_semi").select("post_id", "like_count", "comment_count")
 
 
+def stream_trending_posts(spark: SparkSession, path: str, out: str | None = None, k: int = 10) -> DataFrame:
+    """Each day's posts with the greatest gain in likes and comments, from counter events as they arrive.
+
+    A late event counts for the day of its time.  Every micro-batch adds its sums, so the ranking is current after each.
+    """
+    out = out or new_output_dir(spark, "stream_trending_posts")
+    state = run_requests(spark, path, "counter_changes", counters.daily_gains, exported(spark, path), out, in_order=False)
+    gains = stream_outcomes(spark, state)
+    return counters.top_gains(spark.createDataFrame([], "day date, post_id long, gain long") if gains is None else gains, k)
+
+
 # The column in which a job's outcomes name the row that a request added.
 NEW_IDS = {accounts.register_users: "user_id", posts.add_posts: "post_id", likes.apply_like_requests: "like_id",
            comments.apply_comment_requests: "comment_id", friends.request_friendships: "friendship_id"}

@@ -78,7 +78,8 @@ def _list_with(spark: SparkSession, files: list[dict], path: str, schema: Struct
     return with_step(files, {"path": path}, merge)
 
 
-def commit_batch(spark: SparkSession, start: Snapshot, state_root: str, apply: Apply, batch: DataFrame, batch_id: int) -> None:
+def commit_batch(spark: SparkSession, start: Snapshot, state_root: str, apply: Apply, batch: DataFrame, batch_id: int,
+                 in_order: bool = True) -> None:
     """Apply one micro-batch of requests and commit what it changes."""
     vdir = join_path(state_root, _version(batch_id))
     if path_exists(spark, join_path(vdir, COMMIT)):
@@ -90,7 +91,7 @@ def commit_batch(spark: SparkSession, start: Snapshot, state_root: str, apply: A
         applied = _list_read(spark, progress.seqs, "seq long").where(F.col("seq") >= first)
         batch = batch.join(applied, "seq", "left_anti")
         first, top = batch.agg(F.min("seq"), F.max("seq")).first()
-        if first is not None and first < progress.max_seq:
+        if in_order and first is not None and first < progress.max_seq:
             raise LateRequest(f"request {first} arrived after request {progress.max_seq} had been applied")
     if top is not None:
         attempt = join_path(vdir, "attempt-" + uuid.uuid4().hex)
@@ -100,15 +101,18 @@ def commit_batch(spark: SparkSession, start: Snapshot, state_root: str, apply: A
         batch.select("seq").distinct().write.parquet(seqs)
         schema = result.outcomes.schema
         progress = Progress(snapshot, _list_with(spark, progress.outcomes, outcomes, schema), schema.jsonValue(),
-                            _list_with(spark, progress.seqs, seqs, "seq long"), int(top))
+                            _list_with(spark, progress.seqs, seqs, "seq long"), max(int(top), progress.max_seq or 0))
     write_text_file(spark, join_path(vdir, COMMIT), json.dumps(asdict(progress)))
 
 
 def start_request_stream(spark: SparkSession, source: DataFrame, start: Snapshot, state_root: str,
-                         checkpoint: str, apply: Apply, available_now: bool = True) -> StreamingQuery:
-    """Start applying ``source`` (a streaming request log) with ``apply`` per micro-batch, from the tables of ``start``."""
+                         checkpoint: str, apply: Apply, available_now: bool = True, in_order: bool = True) -> StreamingQuery:
+    """Start applying ``source`` (a streaming request log) with ``apply`` per micro-batch, from the tables of ``start``.
+
+    Without ``in_order``, requests may arrive after others with a higher seq.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(spark, start, state_root, apply, batch, batch_id)
+        commit_batch(spark, start, state_root, apply, batch, batch_id, in_order)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
