@@ -240,7 +240,8 @@ FROM friends WHERE user_id = friend_id
 UNION ALL
 SELECT a.friendship_id, 'duplicate_pair', min(b.friendship_id)
 FROM friends a JOIN friends b
-  ON ((a.user_id = b.user_id AND a.friend_id = b.friend_id) OR (a.user_id = b.friend_id AND a.friend_id = b.user_id))
+  ON least(a.user_id, a.friend_id) = least(b.user_id, b.friend_id)
+ AND greatest(a.user_id, a.friend_id) = greatest(b.user_id, b.friend_id)
  AND b.friendship_id < a.friendship_id AND b.user_id <> b.friend_id
 WHERE a.user_id <> a.friend_id
 GROUP BY a.friendship_id

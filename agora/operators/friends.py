@@ -147,16 +147,16 @@ FRIEND_REQUEST_OUTCOMES_SQL = """
 WITH r AS (SELECT DISTINCT seq, user_id, friend_id, status FROM friend_requests),
 v AS (
   SELECT r.*,
-         EXISTS (SELECT 1 FROM friends x WHERE (x.user_id = r.user_id AND x.friend_id = r.friend_id)
-                                            OR (x.user_id = r.friend_id AND x.friend_id = r.user_id)) AS stored,
+         EXISTS (SELECT 1 FROM friends x WHERE least(x.user_id, x.friend_id) = least(r.user_id, r.friend_id)
+                                              AND greatest(x.user_id, x.friend_id) = greatest(r.user_id, r.friend_id)) AS stored,
          EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.user_id)
            AND EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.friend_id) AS parents,
          lower(rtrim(status, ' ')) IN ('pending', 'accepted') AS good_status
   FROM r),
 w AS (
   SELECT v.*, (SELECT min(v2.seq) FROM v v2
-               WHERE ((v2.user_id = v.user_id AND v2.friend_id = v.friend_id)
-                   OR (v2.user_id = v.friend_id AND v2.friend_id = v.user_id))
+               WHERE least(v2.user_id, v2.friend_id) = least(v.user_id, v.friend_id)
+                 AND greatest(v2.user_id, v2.friend_id) = greatest(v.user_id, v.friend_id)
                  AND v2.user_id <> v2.friend_id AND v2.status IS NOT NULL AND v2.good_status
                  AND v2.parents AND NOT v2.stored) AS first_ok
   FROM v),

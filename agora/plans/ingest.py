@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,9 +37,12 @@ def _present(df: DataFrame, on: str, parents: DataFrame, parent_key: str, name:
     return df.join(keys, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def judge_social_tables(t: Tables) -> dict[str, DataFrame]:
+def judge_social_tables(t: Tables, keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows) -> dict[str, DataFrame]:
     """The five stored tables, each row with ``reason`` (null when the row is kept).
 
+    ``keep`` may store a table as soon as it is judged and return it read back, so that
+    the tables that refer to it don't judge it again.
+
     Reason, first that applies: too_long, null_value, invalid_status,
     self_request, duplicate_key, missing_parent.  A reference to a quarantined
     parent is missing too, so users are judged first, then posts, then the
@@ -51,42 +55,47 @@ def judge_social_tables(t: Tables) -> dict[str, DataFrame]:
     dup_mail = first_holder(u, "email").where(F.col("user_id") > F.col("first_user_id")).select("user_id")
     dups = dup_name.unionByName(dup_mail).distinct().withColumn("_dup", F.lit(True))
     u = u.join(dups, "user_id", "left")
-    judged["users"] = u.withColumn("reason", F.when(_too_long("users"), "too_long")
+    u = u.withColumn("reason", F.when(_too_long("users"), "too_long")
                                    .when(_any_null("users"), "null_value")
                                    .when(F.col("_dup").isNotNull(), "duplicate_key")).drop("_dup")
+    judged["users"] = keep("users", u)
     good_users = cut_lineage(judged["users"].where(F.col("reason").isNull()).select("user_id"))
 
     p = _present(t.posts, "user_id", good_users, "user_id", "_u")
-    judged["posts"] = p.withColumn("reason", F.when(_too_long("posts"), "too_long")
+    p = p.withColumn("reason", F.when(_too_long("posts"), "too_long")
                                    .when(_any_null("posts"), "null_value")
                                    .when(~F.col("_u"), "missing_parent")).drop("_u")
+    judged["posts"] = keep("posts", p)
     good_posts = cut_lineage(judged["posts"].where(F.col("reason").isNull()).select("post_id"))
 
     c = _present(_present(t.comments, "user_id", good_users, "user_id", "_u"), "post_id", good_posts, "post_id", "_p")
-    judged["comments"] = c.withColumn("reason", F.when(_too_long("comments"), "too_long")
+    c = c.withColumn("reason", F.when(_too_long("comments"), "too_long")
                                       .when(_any_null("comments"), "null_value")
                                       .when(~(F.col("_u") & F.col("_p")), "missing_parent")).drop("_u", "_p")
+    judged["comments"] = keep("comments", c)
 
     firsts = (t.likes.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
                      .groupBy("user_id", "post_id").agg(F.min("like_id").alias("_first")))
     l = _present(_present(t.likes.join(firsts, ["user_id", "post_id"], "left"), "user_id", good_users, "user_id", "_u"),
                  "post_id", good_posts, "post_id", "_p")
-    judged["likes"] = l.withColumn("reason", F.when(_any_null("likes"), "null_value")
+    l = l.withColumn("reason", F.when(_any_null("likes"), "null_value")
                                    .when(F.col("like_id") > F.col("_first"), "duplicate_key")
                                    .when(~(F.col("_u") & F.col("_p")), "missing_parent")).drop("_first", "_u", "_p")
+    judged["likes"] = keep("likes", l)
 
     f = t.friends.withColumn("_lo", F.least("user_id", "friend_id")).withColumn("_hi", F.greatest("user_id", "friend_id"))
     pair_first = f.where(F.col("_lo").isNotNull()).groupBy("_lo", "_hi").agg(F.min("friendship_id").alias("_first"))
     f = f.join(pair_first, ["_lo", "_hi"], "left")
     f = _present(_present(f, "user_id", good_users, "user_id", "_u"),
                  "friend_id", good_users.withColumnRenamed("user_id", "friend_id"), "friend_id", "_f")
-    judged["friends"] = f.withColumn("reason", F.when(_too_long("friends"), "too_long")
+    f = f.withColumn("reason", F.when(_too_long("friends"), "too_long")
                                      .when(_any_null("friends"), "null_value")
                                      .when(~valid_status("status"), "invalid_status")
                                      .when(F.col("user_id") == F.col("friend_id"), "self_request")
                                      .when(F.col("friendship_id") > F.col("_first"), "duplicate_key")
                                      .when(~(F.col("_u") & F.col("_f")), "missing_parent")
                                      ).drop("_lo", "_hi", "_first", "_u", "_f")
+    judged["friends"] = keep("friends", f)
 
     return judged
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,16 +356,12 @@ def write_tables(spark: SparkSession, path: str) -> DataFrame:
 def ingest_social_tables(spark: SparkSession, path: str) -> DataFrame:
     """Validate the raw tables; write the kept rows and the quarantine; marker last."""
     t = load_tables(spark, path)
-    # Each judged table feeds two writes (kept rows, quarantine); keep it on disk
-    # between them rather than judging twice.  A lost block is recomputed.
-    judged = {name: df.persist(StorageLevel.DISK_ONLY) for name, df in ingest.judge_social_tables(t).items()}
-    kept, quarantine = ingest.split_judged(judged)
     out = new_output_dir(spark, "ingest_social_tables")
+    judged = ingest.judge_social_tables(t, lambda name, rows: write_table(rows, join_path(out, "judged", name)))
+    kept, quarantine = ingest.split_judged(judged)
     for name, df in kept.items():
         df.write.parquet(join_path(out, name))
     stored = write_table(quarantine, join_path(out, "quarantine"))
-    for df in judged.values():
-        df.unpersist()
     write_text_file(spark, join_path(out, MARKER), ",".join(list(kept) + ["quarantine"]))
     return stored
 

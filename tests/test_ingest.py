@@ -6,7 +6,7 @@ import model
 import pytest
 from conftest import data_dir
 
-from agora.plans import ingest
+from agora.plans import ingest, jobs
 from agora.sources.schemas import LOGS, PRIMARY_KEYS
 from agora.sources.tables import load_tables, read_log
 
@@ -136,3 +136,41 @@ def test_request_logs_split(spark, name):
 
         assert sorted(r.seq for r in bad.collect()) == sorted(r["seq"] for r in once if faulty(r))
         assert sorted(r.seq for r in good.collect()) == sorted(r["seq"] for r in once if not faulty(r))
+
+
+@pytest.fixture()
+def written(spark, tmp_path):
+    """The session with a work folder of its own, and a function that finds what a job wrote there."""
+    spark.conf.set("agora.output.dir", str(tmp_path))
+    yield lambda job, table: spark.read.parquet(str(next(tmp_path.glob(f"agora-output/{job}/*/_SNAPSHOT_COMPLETE")).parent / table))
+    spark.conf.unset("agora.output.dir")
+
+
+def test_ingestion_writes_what_it_keeps(spark, written):
+    path = folder("odd")
+    kept, quarantine = ingest.quarantine_social_tables(load_tables(spark, path))
+    found = jobs.ingest_social_tables(spark, path)
+    assert sorted(found.collect()) == sorted(quarantine.collect())
+    for name, df in kept.items():
+        assert sorted(map(repr, written("ingest_social_tables", name).collect())) == sorted(map(repr, df.collect()))
+    for name, raw, requests, faulty in jobs.ingest_request_logs(spark, path).collect():
+        good, bad = ingest.split_log(name, read_log(spark, path, name))
+        assert (raw, requests, faulty) == (read_log(spark, path, name).count(), good.count() + bad.count(), bad.count())
+        assert sorted(map(repr, written("ingest_request_logs", name).collect())) == sorted(map(repr, good.collect()))
+
+
+def test_written_friendships_and_counters(spark, written):
+    path = folder("odd")
+    t = load_tables(spark, path)
+    accepted = {r["friendship_id"] for r in jobs.accept_friendships(spark, path).collect()} - {None}
+    before, after = ({r["friendship_id"]: r["status"] for r in df.collect()} for df in (t.friends, written("accept_friendships", "friends")))
+    assert accepted and all(after[k] == "accepted" for k in accepted)
+    assert all(after[k] == s or (after[k], s.rstrip().lower()) == ("accepted", "pending") for k, s in before.items())
+    jobs.repair_engagement_counters(spark, path)
+    true = {r["post_id"]: [0, 0] for r in t.posts.collect()}
+    # A user likes a post once, however often the export repeats it.
+    for k, df in enumerate((t.likes.dropDuplicates(["user_id", "post_id"]), t.comments)):
+        for r in df.collect():
+            if r["post_id"] in true:
+                true[r["post_id"]][k] += 1
+    assert {r["post_id"]: [r["like_count"], r["comment_count"]] for r in written("repair_engagement_counters", "posts").collect()} == true
