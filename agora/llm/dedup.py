@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.llm.components import connected_components
+from agora.llm.selection import only_ids
 from agora.llm.words import bound_batches, flat_text, shingle_hashes, small_batches, word_hashes
 from agora.sources.tables import cut_lineage
 
@@ -32,8 +33,6 @@ SHORT_LIST = 50
 # similarity of 0.75 fewer than one pair in 100,000 has so few.
 LEAST_COMMON = 0.375
 LEAST_ESTIMATE = 0.5
-# Ids that are broadcast at most, some 20 bytes each.
-MOST_SENT = 500_000
 # Long lists in which a document is looked for: its smallest values.  Two alike documents share each with a
 # chance of 0.75 or more, so they miss each other in all of them less than once in a million pairs.
 HOT_VALUES = 10
@@ -98,7 +97,7 @@ def _alike(percent: int):
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that the union sketch lets pass and the full sets confirm."""
     pairs = cut_lineage(pairs)
-    low = _only(sketches.select("id", "low"), pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    low = only_ids(sketches.select("id", "low"), pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
     near = (pairs.join(low.toDF("a", "low_a"), "a").join(low.toDF("b", "low_b"), "b")
             .where(F.arrow_udf(_estimate_batches, "double")("low_a", "low_b") >= LEAST_ESTIMATE).select("a", "b"))
     near = cut_lineage(near)
@@ -107,14 +106,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key: str,
     return cut_lineage(both.where(_alike(percent)("set_a", "set_b")).select("a", "b"))
 
 
-def _only(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows with one of the ids.  Up to a known number of ids are sent to the rows, which then needn't be shuffled."""
-    ids = ids.distinct()
-    return rows.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, key, "left_semi")
-
-
 def _whole_sets(ids: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    wanted = _only(docs.select(key, text), ids, key)
+    wanted = only_ids(docs.select(key, text), ids, key)
     return wanted.mapInArrow(lambda b: _sets(b, True), "id long, shingles binary").dropDuplicates(["id"])
 
 
