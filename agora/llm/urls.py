@@ -77,43 +77,47 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url",
     """
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = host_of(F.col(url)), path_of(F.col(url))
-    judged = pages.select(*names, host.alias("host"), path.alias("path"))
+    # The page's own columns travel as one, so that none has the name of a feature.
+    judged = pages.select(F.struct(*names).alias("_page"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
     judged = judged.withColumn("_by_rule", by_rule)
 
-    known = judged.where("rule is not null").select(F.col(url).alias("url"), "host", "path", "_by_rule")
+    known = judged.where("rule is not null").select("url", "host", "path", "_by_rule")
     sizes = {r["_by_rule"]: r["count"] for r in known.groupBy("_by_rule").count().collect()}
     if len(sizes) < 2:
-        return judged.withColumn("verdict", F.coalesce("_by_rule", F.lit(ALLOW))).drop("_by_rule")
+        return judged.select("_page.*", "host", "path", "rule", F.coalesce("_by_rule", F.lit(ALLOW)).alias("verdict"))
     share = min(1.0, max_training_rows / sum(sizes.values()))
     blocked = (F.col("_by_rule") == BLOCK).cast("double")
     sample = (with_features(known, F.col("url"), F.col("host"), F.col("path")).withColumn("label", blocked)
               .where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)).persist())
     try:
         # At most a row per sampled URL, so small enough to broadcast.
-        suffixes = sample.groupBy("_suffix").agg(
-            ((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked"),
-            F.log1p(F.count("label")).alias("suffix_seen"))
+        suffixes = sample.groupBy("_suffix").agg(F.sum("label").alias("_blocked"), F.count("label").cast("double").alias("_seen"))
         assemble = VectorAssembler(inputCols=FEATURES, outputCol="_features")
         trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=15, maxDepth=4, seed=7)
         trees.setPredictionCol("_prediction").setRawPredictionCol("_raw").setProbabilityCol("_probability")
-        model = trees.fit(assemble.transform(_with_suffixes(sample, suffixes)))
+        model = trees.fit(assemble.transform(_with_suffixes(sample, suffixes, own=F.col("label"))))
         table = suffixes.collect()
     finally:
         sample.unpersist()
     learnt = pages.sparkSession.createDataFrame(table, suffixes.schema)
-    scored = with_features(judged, F.col(url), F.col("host"), F.col("path"))
+    scored = with_features(judged, F.col("url"), F.col("host"), F.col("path"))
     scored = model.transform(assemble.transform(_with_suffixes(scored, learnt)))
     guess = F.when(vector_to_array("_probability")[1] >= 0.5, BLOCK).otherwise(ALLOW)
-    return scored.select(*names, "host", "path", "rule", F.coalesce("_by_rule", guess).alias("verdict"))
+    return scored.select("_page.*", "host", "path", "rule", F.coalesce("_by_rule", guess).alias("verdict"))
 
 
-def _with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Adds the suffix statistics; a suffix never seen counts as undecided."""
-    return urls.join(F.broadcast(suffixes), "_suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+def _with_suffixes(urls: DataFrame, suffixes: DataFrame, own: Column | None = None) -> DataFrame:
+    """Adds the suffix statistics; a suffix never seen counts as undecided.
+
+    ``own`` is the label of rows that are part of the statistics; each row's are then those of the others.
+    """
+    found = urls.join(F.broadcast(suffixes), "_suffix", "left").fillna({"_blocked": 0.0, "_seen": 0.0})
+    blocked, seen = (F.col("_blocked"), F.col("_seen")) if own is None else (F.col("_blocked") - own, F.col("_seen") - 1)
+    return found.withColumns({"suffix_blocked": (blocked + 1) / (seen + 2), "suffix_seen": F.log1p(seen)})
 
 
 # Rules on sites of the page table; where several fit, the longest wins.
