@@ -142,8 +142,12 @@ def stream_from_snapshot(spark: SparkSession, path: str, out: str | None = None)
 
 
 def stream_user_activity(spark: SparkSession, path: str, out: str | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
-    """Per-user activity counts kept in checkpointed streaming state; a row that arrives again counts once."""
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Per-user activity counts kept in checkpointed streaming state; a row that arrives again counts once.
+
+    A micro-batch takes all rows that have arrived, or ``files_per_trigger`` files of each table.  Each one visits every
+    partition of the state, so the fewer they are, the less is reported to Spark's driver.
+    """
     out = out or new_output_dir(spark, "stream_user_activity")
     feeds = [table_stream(spark, path, name, TABLES[name], files_per_trigger)
              .select("user_id", F.lit(kind).alias("kind"), F.col(key).alias("row_id"))

@@ -129,3 +129,16 @@ def test_late_request_stops_the_stream(spark):
     shutil.move(os.path.join(held_back, "part-000.parquet"), parts)
     with pytest.raises(StreamingQueryException, match="arrived after request"):
         streams.stream_friend_requests(spark, folder, out=out)
+
+
+@pytest.mark.parametrize("job,names,written,key", [
+    (streams.stream_user_activity, ["posts", "likes", "comments"], "updates", ["user_id"]),
+])
+def test_files_that_have_arrived_share_a_micro_batch(spark, job, names, written, key):
+    folder, _ = split_folder(data_dir("sf0.001"), names, 3, 3)
+    out = tempfile.mkdtemp(prefix="agora-batches-")
+    together = job(spark, folder, out=os.path.join(out, "together"))
+    one_by_one = job(spark, folder, out=os.path.join(out, "one_by_one"), files_per_trigger=1)
+    assert len(os.listdir(os.path.join(out, "together", written))) == 1
+    assert len(os.listdir(os.path.join(out, "one_by_one", written))) == 3
+    assert rows(together, key, together.columns) == rows(one_by_one, key, together.columns)
