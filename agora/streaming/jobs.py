@@ -179,8 +179,11 @@ def stream_user_activity(spark: SparkSession, path: str, out: str | None = None,
 
 
 def stream_post_index(spark: SparkSession, path: str, out: str | None = None,
-                      files_per_trigger: int = 1) -> DataFrame:
-    """Extend the term index as posts arrive; a post seen before adds nothing."""
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Extend the term index as posts arrive; a post seen before adds nothing.
+
+    A micro-batch takes all posts that have arrived, or ``files_per_trigger`` files; each one visits every partition of the state.
+    """
     out = out or new_output_dir(spark, "stream_post_index")
     arriving = table_stream(spark, path, "posts", TABLES["posts"], files_per_trigger).dropDuplicates(["post_id"])
     parts_root = join_path(out, "index")

@@ -133,6 +133,7 @@ def test_late_request_stops_the_stream(spark):
 
 @pytest.mark.parametrize("job,names,written,key", [
     (streams.stream_user_activity, ["posts", "likes", "comments"], "updates", ["user_id"]),
+    (streams.stream_post_index, ["posts"], "index", ["term", "post_id"]),
 ])
 def test_files_that_have_arrived_share_a_micro_batch(spark, job, names, written, key):
     folder, _ = split_folder(data_dir("sf0.001"), names, 3, 3)
