@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.sources.tables import cut_lineage
+
 
 def _count_by(df: DataFrame, key: str, id_col: str, out: str) -> DataFrame:
     # Ids are primary keys (see check_primary_keys), so counting ids equals
@@ -94,48 +98,35 @@ def erase_impact(users: DataFrame, posts: DataFrame, comments: DataFrame, likes:
     """Per id named for erasure: whether it exists and how many rows erasing it alone removes.
 
     A like or comment is removed when its author is the id or it sits on one of
-    the id's posts; a row matching both ways counts once.  Each row contributes
-    to its author's count and, when different, to its post author's count, so no
-    de-duplication of large row sets is needed.
+    the id's posts; a row matching both ways counts once.  Each row gives its
+    author one mark and, when different, its post's author another, so no
+    de-duplication of large row sets is needed.  All marks are counted together:
+    one aggregation with a row per id and task, whatever the tables' sizes.
     """
     wanted = ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    found = wanted.join(users.select("user_id").distinct().withColumn("found", F.lit(True)), "user_id", "left")
+    # Both short lists meet every table below, so they are made once.
+    found = cut_lineage(wanted.join(users.select("user_id").distinct().withColumn("found", F.lit(True)), "user_id", "left"))
     erasers = found.where(F.col("found")).select("user_id")
-
-    own_posts = posts.select("post_id", F.col("user_id").alias("author")).join(
-        erasers.withColumnRenamed("user_id", "author"), "author", "left_semi")
-    post_counts = own_posts.groupBy("author").agg(F.count(F.lit(1)).alias("posts"))
-
-    def per_eraser(rows: DataFrame, name: str) -> DataFrame:
-        # rows: (row_user, author) where author is set when the row sits on an erased user's post
-        by_user = rows.join(erasers.withColumnRenamed("user_id", "row_user"), "row_user", "left_semi") \
-                      .select(F.col("row_user").alias("eraser"))
-        by_post = rows.where(F.col("author").isNotNull() & ~F.col("author").eqNullSafe(F.col("row_user"))) \
-                      .select(F.col("author").alias("eraser"))
-        return by_user.unionByName(by_post).groupBy("eraser").agg(F.count(F.lit(1)).alias(name))
-
-    def with_author(df: DataFrame) -> DataFrame:
-        return df.select(F.col("user_id").alias("row_user"), "post_id").join(
-            own_posts, "post_id", "left").select("row_user", "author")
-
-    like_counts = per_eraser(with_author(likes), "likes")
-    comment_counts = per_eraser(with_author(comments), "comments")
-    ends = friends.select(F.col("user_id").alias("row_user"), F.col("friend_id").alias("other"))
-    friend_counts = (ends.join(erasers.withColumnRenamed("user_id", "row_user"), "row_user", "left_semi")
-                         .select(F.col("row_user").alias("eraser"))
-                         .unionByName(
-                             ends.join(erasers.withColumnRenamed("user_id", "other"), "other", "left_semi")
-                                 .where(~F.col("other").eqNullSafe(F.col("row_user")))
-                                 .select(F.col("other").alias("eraser")))
-                         .groupBy("eraser").agg(F.count(F.lit(1)).alias("friendships")))
-
-    out = (found.join(post_counts.withColumnRenamed("author", "user_id"), "user_id", "left")
-                .join(like_counts.withColumnRenamed("eraser", "user_id"), "user_id", "left")
-                .join(comment_counts.withColumnRenamed("eraser", "user_id"), "user_id", "left")
-                .join(friend_counts.withColumnRenamed("eraser", "user_id"), "user_id", "left"))
-    return out.select("user_id", F.coalesce("found", F.lit(False)).alias("found"),
-                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                        for c in ("posts", "likes", "comments", "friendships")])
+    own_posts = cut_lineage(posts.select("post_id", "user_id").join(erasers, "user_id", "left_semi"))
+
+    def marks(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.select(F.col(key).alias("user_id"), F.lit(None).cast("boolean").alias("found"), F.lit(name).alias("kind"))
+
+    def by(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return marks(rows.select(key).join(erasers.withColumnRenamed("user_id", key), key, "left_semi"), key, name)
+
+    def on_posts(rows: DataFrame, name: str) -> DataFrame:
+        others = rows.select("post_id", F.col("user_id").alias("row_user")).join(own_posts, "post_id")
+        return marks(others.where(~F.col("user_id").eqNullSafe(F.col("row_user"))), "user_id", name)
+
+    other_ends = friends.where(~F.col("friend_id").eqNullSafe(F.col("user_id")))
+    everything = [found.select("user_id", "found", F.lit(None).cast("string").alias("kind")), marks(own_posts, "user_id", "posts"),
+                  by(likes, "user_id", "likes"), on_posts(likes, "likes"),
+                  by(comments, "user_id", "comments"), on_posts(comments, "comments"),
+                  by(friends, "user_id", "friendships"), by(other_ends, "friend_id", "friendships")]
+    return reduce(DataFrame.union, everything).groupBy("user_id").agg(
+        F.coalesce(F.max("found"), F.lit(False)).alias("found"),
+        *[F.count_if(F.col("kind") == c).alias(c) for c in ("posts", "likes", "comments", "friendships")])
 
 
 def user_retention(users: DataFrame, posts: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
