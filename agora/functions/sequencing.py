@@ -67,9 +67,9 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str) ->
     which makes the per-partition row numbers stable.  Partition sizes (one row
     per partition) then give each partition its offset.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order_cols)
+    # Without a given number, adaptive execution joins small neighbouring ranges, so a short
+    # frame isn't stored, read and written again in hundreds of pieces.
+    ranged = (df.repartitionByRange(*order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged).withColumn("_pid", F.shiftright("_mid", 33))

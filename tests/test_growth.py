@@ -1,5 +1,8 @@
 """Work that must not grow with the number of tables or partitions, on small rows made for it."""
 
+import pytest
+
+from agora.functions.sequencing import assign_ids
 from agora.operators import reports
 
 
@@ -15,3 +18,17 @@ def test_erase_impact_counts_all_tables_in_one_aggregation(spark):
     assert sorted(map(tuple, got.collect())) == [(1, True, 2, 3, 3, 3), (2, True, 1, 3, 3, 1), (7, False, 0, 0, 0, 0)]
     # A join per table would keep the sorted rows of all of them in the memory of one task.
     assert "LeftOuter" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_short_frame_is_numbered_in_few_pieces(spark, many_partitions):
+    numbered = assign_ids(spark.range(1000).selectExpr("1000 - id AS seq"), ["seq"], 7, "new_id")
+    assert [tuple(r) for r in numbered.orderBy("seq").select("seq", "new_id").collect()] == [(k, k + 7) for k in range(1, 1001)]
+    assert numbered.rdd.getNumPartitions() < 10
