@@ -184,9 +184,13 @@ def _version_path(store: str, version: int) -> str:
     return join_path(store, "versions", f"{version:012d}.json")
 
 
+def _read_version(spark: SparkSession, store: str, version: int) -> Snapshot:
+    return Snapshot(**json.loads(read_text_file(spark, _version_path(store, version))))
+
+
 def published(spark: SparkSession, store: str) -> list[tuple[int, Snapshot]]:
     """All snapshots of a store with their numbers, the oldest first."""
-    return [(v, Snapshot(**json.loads(read_text_file(spark, _version_path(store, v))))) for v in _versions(spark, store)]
+    return [(v, _read_version(spark, store, v)) for v in _versions(spark, store)]
 
 
 def current(spark: SparkSession, store: str) -> tuple[int, Snapshot | None]:
@@ -194,13 +198,20 @@ def current(spark: SparkSession, store: str) -> tuple[int, Snapshot | None]:
     versions = _versions(spark, store)
     if not versions:
         return 0, None
-    return versions[-1], Snapshot(**json.loads(read_text_file(spark, _version_path(store, versions[-1]))))
+    return versions[-1], _read_version(spark, store, versions[-1])
 
 
 def publish(spark: SparkSession, store: str, snapshot: Snapshot, after: int) -> int:
-    """Make ``snapshot`` the current one, if number ``after`` still is; returns its number."""
-    rows = [df.select(F.lit(name).alias("name")) for name, df in read_snapshot_tables(spark, snapshot).items()]
-    counts = dict.fromkeys(TABLES, 0) | {r["name"]: r["count"] for r in reduce(DataFrame.union, rows).groupBy("name").count().collect()}
+    """Make ``snapshot`` the current one, if number ``after`` still is; returns its number.
+
+    Only tables with other steps than in snapshot ``after`` are counted.
+    """
+    before = _read_version(spark, store, after) if after else Snapshot({})
+    same = [name for name in TABLES if name in before.row_counts and before.steps.get(name) == snapshot.steps.get(name)]
+    counts = dict.fromkeys(TABLES, 0) | {name: before.row_counts[name] for name in same}
+    rows = [read_steps(spark, name, snapshot.steps.get(name, [])).select(F.lit(name).alias("name")) for name in TABLES if name not in same]
+    if rows:
+        counts |= {r["name"]: r["count"] for r in reduce(DataFrame.union, rows).groupBy("name").count().collect()}
     target = _version_path(store, after + 1)
     if _versions(spark, store)[-1:] not in ([], [after]) or path_exists(spark, target):
         raise PublishedMeanwhile(f"{store} has a newer snapshot than {after}")

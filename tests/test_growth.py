@@ -4,6 +4,9 @@ import pytest
 
 from agora.functions.sequencing import assign_ids
 from agora.operators import reports
+from agora.sources import snapshots
+from agora.sources.schemas import STORED, TABLES
+from agora.sources.tables import Tables, join_path, new_output_dir
 
 
 def test_erase_impact_counts_all_tables_in_one_aggregation(spark):
@@ -32,3 +35,32 @@ def test_a_short_frame_is_numbered_in_few_pieces(spark, many_partitions):
     numbered = assign_ids(spark.range(1000).selectExpr("1000 - id AS seq"), ["seq"], 7, "new_id")
     assert [tuple(r) for r in numbered.orderBy("seq").select("seq", "new_id").collect()] == [(k, k + 7) for k in range(1, 1001)]
     assert numbered.rdd.getNumPartitions() < 10
+
+
+def _made_tables(spark) -> Tables:
+    """Tables whose rows are made by Spark's range, so that a plan that reads them again says so."""
+    at = "timestamp_ntz'2024-01-01 00:00:00' AS created_at"
+    rows = lambda *columns: spark.range(1, 6).selectExpr(*columns)
+    return Tables(
+        users=rows("id AS user_id", "concat('u', id) AS username", "'p' AS password", "concat(id, '@x') AS email", at),
+        posts=rows("id AS post_id", "id AS user_id", "'text' AS content", "0L AS like_count", "0L AS comment_count", at),
+        comments=rows("id AS comment_id", "1L AS post_id", "id AS user_id", "'text' AS content", at),
+        likes=rows("id AS like_id", "id AS user_id", "1L AS post_id", at),
+        friends=rows("id AS friendship_id", "id AS user_id", "id + 1 AS friend_id", "'pending' AS status", at),
+        post_logs=rows("id AS log_id", "id + 100 AS post_id", "'text' AS post_content", "timestamp_ntz'2024-01-01 00:00:00' AS deleted_at"))
+
+
+def test_only_changed_tables_are_counted_for_a_snapshot(spark, monkeypatch):
+    folder = new_output_dir(spark, "test")
+    tables = _made_tables(spark)
+    for name in STORED:
+        getattr(tables, name).write.parquet(join_path(folder, f"{name}.parquet"))
+    store, first = join_path(folder, "store"), snapshots.exported(spark, folder)
+    snapshots.publish(spark, store, first, 0)
+    change = snapshots.Change(removed=spark.range(2, 4).withColumnRenamed("id", "like_id"))
+    second = snapshots.store_change(spark, first, "likes", change, join_path(folder, "changes"))
+    counted, read = [], snapshots.read_steps
+    monkeypatch.setattr(snapshots, "read_steps", lambda spark, name, steps: counted.append(name) or read(spark, name, steps))
+    snapshots.publish(spark, store, second, 1)
+    assert counted == ["likes"]
+    assert snapshots.current(spark, store)[1].row_counts == dict.fromkeys(TABLES, 5) | {"likes": 3, "post_logs": 0}
