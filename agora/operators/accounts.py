@@ -13,12 +13,11 @@ from agora.sources.tables import Tables, cut_lineage
 USERNAME_CHARS, PASSWORD_CHARS, EMAIL_CHARS = 50, 255, 100
 
 
-def _taken(req: DataFrame, users: DataFrame, key: str, name: str) -> DataFrame:
-    """Flag requests whose ``key`` clashes with a stored account's (compared by account key)."""
-    keys = users.where(F.col(key).isNotNull()).select(account_key(key).alias("_k")).distinct() \
+def _taken(req: DataFrame, users: DataFrame, column: str, key: str, name: str) -> DataFrame:
+    """Flag requests whose account key ``key`` is that of a stored account's ``column``."""
+    keys = users.where(F.col(column).isNotNull()).select(account_key(column).alias(key)).distinct() \
                 .withColumn(name, F.lit(True))
-    return (req.join(keys, account_key(req[key]) == keys["_k"], "left").drop("_k")
-               .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+    return req.join(keys, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
 def register_users(t: Tables, requests: DataFrame) -> Result:
@@ -34,44 +33,41 @@ def register_users(t: Tables, requests: DataFrame) -> Result:
     progress and the loop ends; real logs settle in a few rounds (one per link
     of the longest chain of requests that contend for a key).
     """
-    req = one_per_seq(requests).select("seq", "username", "password", "email", "ts")
+    # Folding a name is costly, so each is folded once and its key is kept beside it.
+    req = one_per_seq(requests).select("seq", "username", "password", "email", "ts",
+                                       account_key("username").alias("_ku"), account_key("email").alias("_ke"))
     too_long = ((F.char_length("username") > USERNAME_CHARS) | (F.char_length("password") > PASSWORD_CHARS)
                 | (F.char_length("email") > EMAIL_CHARS))
     has_null = F.col("username").isNull() | F.col("password").isNull() | F.col("email").isNull()
-    req = _taken(_taken(req, t.users, "username", "_taken_u"), t.users, "email", "_taken_e")
+    req = _taken(_taken(req, t.users, "username", "_ku", "_taken_u"), t.users, "email", "_ke", "_taken_e")
     req = req.withColumn("_too_long", F.coalesce(too_long, F.lit(False))).withColumn("_null", has_null)
     req = cut_lineage(req)
 
     live = cut_lineage(req.where(~F.col("_too_long") & ~F.col("_null") & ~F.col("_taken_u") & ~F.col("_taken_e"))
-                          .select("seq", "username", "email"))
+                          .select("seq", "_ku", "_ke"))
     accepted = None
     while not live.isEmpty():
-        by_name = live.groupBy(account_key("username").alias("_ku")).agg(F.min("seq").alias("_mu"))
-        by_mail = live.groupBy(account_key("email").alias("_ke")).agg(F.min("seq").alias("_me"))
-        won = (live.join(by_name, account_key(live["username"]) == by_name["_ku"])
-                   .join(by_mail, account_key(live["email"]) == by_mail["_ke"])
+        by_name = live.groupBy("_ku").agg(F.min("seq").alias("_mu"))
+        by_mail = live.groupBy("_ke").agg(F.min("seq").alias("_me"))
+        won = (live.join(by_name, "_ku").join(by_mail, "_ke")
                    .where((F.col("seq") == F.col("_mu")) & (F.col("seq") == F.col("_me")))
-                   .select("seq", "username", "email"))
+                   .select("seq", "_ku", "_ke"))
         won = cut_lineage(won)
         accepted = won if accepted is None else cut_lineage(accepted.unionByName(won))
-        names = won.select(account_key("username").alias("_ku"))
-        mails = won.select(account_key("email").alias("_ke"))
-        live = cut_lineage(live.join(names, account_key(live["username"]) == names["_ku"], "left_anti")
-                               .join(mails, account_key(live["email"]) == mails["_ke"], "left_anti"))
+        live = cut_lineage(live.join(won.select("_ku"), "_ku", "left_anti").join(won.select("_ke"), "_ke", "left_anti")
+                               .select("seq", "_ku", "_ke"))
     if accepted is None:
         accepted = live
 
     # Label every request against stored accounts and accepted requests of lower seq.
-    acc_u = accepted.select(account_key("username").alias("_au"), F.col("seq").alias("_su"))
-    acc_e = accepted.select(account_key("email").alias("_ae"), F.col("seq").alias("_se"))
-    labelled = (req.join(acc_u, account_key(req["username"]) == acc_u["_au"], "left")
-                   .join(acc_e, account_key(req["email"]) == acc_e["_ae"], "left"))
+    labelled = (req.join(accepted.select("_ku", F.col("seq").alias("_su")), "_ku", "left")
+                   .join(accepted.select("_ke", F.col("seq").alias("_se")), "_ke", "left"))
     outcome = (F.when(F.col("_too_long"), "too_long")
                 .when(F.col("_taken_u") | F.coalesce(F.col("_su") < F.col("seq"), F.lit(False)), "username_taken")
                 .when(F.col("_taken_e") | F.coalesce(F.col("_se") < F.col("seq"), F.lit(False)), "email_taken")
                 .when(F.col("_null"), "null_value")
                 .otherwise("ok"))
-    judged = labelled.withColumn("outcome", outcome)
+    judged = cut_lineage(labelled.select("seq", "username", "password", "email", "ts", outcome.alias("outcome")))
     numbered = assign_ids(judged.where(F.col("outcome") == "ok")
                                 .select("seq", "username", "password", "email", "ts"),
                           ["seq"], t.last_id("users"), "user_id")

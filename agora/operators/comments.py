@@ -33,7 +33,7 @@ def apply_comment_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROW
     invalid_op.  Outcome rows: seq, op, outcome, comment_id (inserted or removed
     id when ok), post_id (the comment's post when ok).
     """
-    req = one_per_seq(requests).select("seq", "op", "comment_id", "post_id", "user_id", "content", "ts")
+    req = cut_lineage(one_per_seq(requests).select("seq", "op", "comment_id", "post_id", "user_id", "content", "ts"))
     bucket = seq_bucket(requests, "seq", rows_per_bucket)
 
     ins = req.where(F.col("op") == "insert").drop("comment_id")

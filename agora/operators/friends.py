@@ -32,7 +32,7 @@ def request_friendships(t: Tables, requests: DataFrame) -> Result:
     stored = _pair(t.friends.where(F.col("user_id").isNotNull() & F.col("friend_id").isNotNull()))
     req = exists_flag(req, stored, ["_lo", "_hi"], "_stored")
     req = exists_flag(req, t.users, ["user_id"], "_user")
-    req = exists_flag(req, t.users.withColumnRenamed("user_id", "friend_id"), ["friend_id"], "_friend")
+    req = cut_lineage(exists_flag(req, t.users.withColumnRenamed("user_id", "friend_id"), ["friend_id"], "_friend"))
     is_self = F.col("user_id") == F.col("friend_id")
     has_null = F.col("user_id").isNull() | F.col("friend_id").isNull() | F.col("status").isNull()
     admissible = (~has_null & ~is_self & ~F.col("_stored") & valid_status("status")
@@ -69,7 +69,7 @@ def accept_friendships(t: Tables, requests: DataFrame) -> Result:
     waiting = (stored.where("_status = 'pending'").groupBy(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
                .agg(F.min("friendship_id").alias("_waiting")))
     req = exists_flag(req, stored.where("_status = 'accepted'"), ["_lo", "_hi"], "_accepted")
-    req = req.join(waiting, ["user_id", "friend_id"], "left")
+    req = cut_lineage(req.join(waiting, ["user_id", "friend_id"], "left"))
     valid = F.col("user_id") != F.col("friend_id")
     firsts = (req.where(valid & ~F.col("_accepted") & F.col("_waiting").isNotNull())
               .groupBy("_lo", "_hi").agg(F.min("seq").alias("_first")))

@@ -43,7 +43,8 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
                           .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_r0")))
     req = req.join(stored_rows, PAIR, "left").withColumn("_r0", F.coalesce("_r0", F.lit(0)))
     req = exists_flag(req, t.users, ["user_id"], "_user")
-    req = exists_flag(req, t.posts, ["post_id"], "_post")
+    # Stored once: the steps below read the requests several times.
+    req = cut_lineage(exists_flag(req, t.posts, ["post_id"], "_post"))
     active = (F.col("op").isin("insert", "delete") & F.col("user_id").isNotNull()
               & F.col("post_id").isNotNull())
     acting = req.where(active)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agora.functions.sequencing import assign_ids, exists_flag, one_per_seq
 from agora.operators.result import Change, Result
 from agora.sources.schemas import CONTENT_BYTES
-from agora.sources.tables import Tables
+from agora.sources.tables import Tables, cut_lineage
 
 
 def add_posts(t: Tables, requests: DataFrame) -> Result:
@@ -23,7 +23,7 @@ def add_posts(t: Tables, requests: DataFrame) -> Result:
                 .when(F.col("user_id").isNull() | F.col("content").isNull(), "null_value")
                 .when(~F.col("_author"), "missing_parent")
                 .otherwise("ok"))
-    judged = req.withColumn("outcome", outcome)
+    judged = cut_lineage(req.withColumn("outcome", outcome))
     accepted = assign_ids(judged.where(F.col("outcome") == "ok").select("seq", "user_id", "content", "ts"),
                           ["seq"], t.last_id("posts"), "post_id")
     new_posts = accepted.select("post_id", "user_id", "content", F.lit(0).cast("long").alias("like_count"),
@@ -54,7 +54,7 @@ def delete_posts(t: Tables, requests: DataFrame) -> Result:
                 .when(F.col("_children"), "has_children")
                 .when(F.col("seq") == F.col("_first"), "ok")
                 .otherwise("no_match"))
-    judged = req.withColumn("outcome", outcome)
+    judged = cut_lineage(req.select("seq", "post_id", "post_content", "ts", outcome.alias("outcome")))
     logged = assign_ids(judged.where(F.col("outcome") == "ok").select("seq", "post_id", "post_content", "ts"),
                         ["seq"], t.last_id("post_logs"), "log_id")
     new_logs = logged.select("log_id", "post_id", "post_content", F.col("ts").alias("deleted_at"))

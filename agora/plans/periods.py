@@ -99,11 +99,12 @@ def run_months(spark: SparkSession, path: str, store: str, months: list[datetime
             given = search.by_term(search.build_term_index(read_snapshot_tables(spark, snapshot).posts))
             snapshot = store_change(spark, snapshot, "term_index", Change(added=given), new_output_dir(spark, "given_index"))
         number = publish(spark, store, snapshot, number)
+    requests = {log: read_log(spark, path, log) for log in REQUEST_LOGS}
     for month in months:
         if snapshot.label is not None and str(month) <= snapshot.label:
             continue
         folder = new_output_dir(spark, f"month-{month}")
-        logs = {log: in_month(read_log(spark, path, log), month) for log in REQUEST_LOGS}
+        logs = {log: in_month(df, month) for log, df in requests.items()}
         following, done = apply_logs(spark, snapshot, logs, folder)
         if index:
             added = spark.read.parquet(join_path(folder, f"{STEPS.index(('post_requests', posts.add_posts))}-add_posts", "posts", "added"))

@@ -3,7 +3,7 @@
 import pytest
 
 from agora.functions.sequencing import assign_ids
-from agora.operators import reports
+from agora.operators import accounts, friends, posts, reports
 from agora.sources import snapshots
 from agora.sources.schemas import STORED, TABLES
 from agora.sources.tables import Tables, join_path, new_output_dir
@@ -50,6 +50,23 @@ def _made_tables(spark) -> Tables:
         post_logs=rows("id AS log_id", "id + 100 AS post_id", "'text' AS post_content", "timestamp_ntz'2024-01-01 00:00:00' AS deleted_at"))
 
 
+@pytest.mark.parametrize("apply, columns, expected", [
+    (accounts.register_users, ["if(id = 1, 'U1', concat('new', id)) AS username", "'p' AS password", "concat('n', id) AS email"],
+     [(1, "username_taken", None), (2, "ok", 6), (3, "ok", 7)]),
+    (posts.add_posts, ["'insert' AS op", "0L AS post_id", "id * 2 AS user_id", "'text' AS content"],
+     [(1, "ok", 6), (2, "ok", 7), (3, "missing_parent", None)]),
+    (posts.delete_posts, ["'delete' AS op", "id AS post_id", "id AS user_id", "'text' AS content"],
+     [(1, "has_children", None), (2, "ok", 6), (3, "ok", 7)]),
+    (friends.request_friendships, ["id AS user_id", "id + 2 AS friend_id", "'pending' AS status"],
+     [(1, "ok", 6), (2, "ok", 7), (3, "ok", 8)]),
+])
+def test_outcomes_are_read_without_judging_the_requests_again(spark, apply, columns, expected):
+    requests = spark.range(1, 4).selectExpr("id AS seq", *columns, "timestamp_ntz'2024-02-01 00:00:00' AS ts")
+    outcomes = apply(_made_tables(spark), requests).outcomes
+    assert sorted(map(tuple, outcomes.collect())) == expected
+    assert "Range (" not in outcomes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_changed_tables_are_counted_for_a_snapshot(spark, monkeypatch):
     folder = new_output_dir(spark, "test")
     tables = _made_tables(spark)
