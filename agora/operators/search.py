@@ -46,18 +46,19 @@ def by_term(index: DataFrame) -> DataFrame:
     return index.repartitionByRange("term").sortWithinPartitions("term", "post_id")
 
 
-def term_changes(before: DataFrame, now: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Terms in new or gone posts: how many posts holding them came and went, and how many hold them ``now``.
+def term_changes(before: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Terms in new or gone posts: how many posts holding them came and went, and how many hold them now.
 
-    ``before`` and ``now`` are term indexes, ``added`` the entries of new posts and ``removed`` the ids of gone ones.
+    ``before`` is the term index so far, ``added`` the entries of new posts and ``removed`` the ids of gone ones.  The
+    index is read once: what a term has now follows from what it had, what came and what went.
     """
-    count = F.count(F.lit(1))
-    came = added.groupBy("term").agg(count.alias("posts_added"))
-    went = before.join(removed, "post_id", "left_semi").groupBy("term").agg(count.alias("posts_removed"))
-    touched = came.join(went, "term", "full")
-    left = now.join(touched, "term", "left_semi").groupBy("term").agg(count.alias("posts"))
-    return touched.join(left, "term", "left").select(
-        "term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts_added", "posts_removed", "posts")])
+    gone = removed.select("post_id").distinct().withColumn("_went", F.lit(1))
+    none = F.lit(0)
+    entries = (before.join(gone, "post_id", "left").select("term", F.lit(1).alias("_had"), none.alias("_came"), F.coalesce("_went", none).alias("_went"))
+               .union(added.select("term", none, F.lit(1), none)))
+    return (entries.groupBy("term").agg(F.sum("_came").alias("posts_added"), F.sum("_went").alias("posts_removed"),
+                                        F.sum(F.col("_had") + F.col("_came") - F.col("_went")).alias("posts"))
+            .where("posts_added > 0 OR posts_removed > 0"))
 
 
 def trending_terms(posts: DataFrame, k: int = 20) -> DataFrame:

@@ -8,7 +8,7 @@ was published.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import accounts, comments, friends, likes, posts, search
 from agora.operators.result import Change, Result
+from agora.sources.schemas import TABLES
 from agora.sources.snapshots import (
     Snapshot,
     current,
@@ -44,6 +45,10 @@ STEPS: tuple[tuple[str, Callable[[Tables, DataFrame], Result]], ...] = (
 REQUEST_LOGS = tuple(dict.fromkeys(log for log, _ in STEPS))
 
 
+def _step_folder(folder: str, k: int, apply: Callable) -> str:
+    return join_path(folder, f"{k}-{apply.__name__}")
+
+
 def apply_logs(spark: SparkSession, snapshot: Snapshot, logs: Mapping[str, DataFrame], folder: str) -> tuple[Snapshot, list]:
     """Apply the given logs in order, each to the tables that the one before left.
 
@@ -53,7 +58,7 @@ def apply_logs(spark: SparkSession, snapshot: Snapshot, logs: Mapping[str, DataF
     for k, (log, apply) in enumerate(STEPS):
         if log in logs:
             result = apply(read_snapshot_tables(spark, snapshot), logs[log])
-            snapshot, outcomes = store_result(spark, snapshot, result, join_path(folder, f"{k}-{apply.__name__}"))
+            snapshot, outcomes = store_result(spark, snapshot, result, _step_folder(folder, k, apply))
             done.append((log, apply, outcomes))
     return snapshot, done
 
@@ -71,19 +76,24 @@ def in_month(requests: DataFrame, month: datetime.date) -> DataFrame:
     return requests.where(F.trunc("ts", "month") == F.lit(month))
 
 
-def _index_new_posts(spark: SparkSession, before: Snapshot, now: Snapshot, added: DataFrame, folder: str) -> Snapshot:
+def _stored_posts(spark: SparkSession, folder: str, part: str, jobs: Sequence[Callable]) -> DataFrame:
+    """What the given jobs stored under ``folder`` as the ``part`` of posts that they added or removed."""
+    paths = [join_path(_step_folder(folder, k, apply), "posts", part) for k, (_, apply) in enumerate(STEPS) if apply in jobs]
+    return spark.read.schema(TABLES["posts"] if part == "added" else "post_id long").parquet(*paths)
+
+
+def _index_new_posts(spark: SparkSession, before: Snapshot, now: Snapshot, folder: str) -> Snapshot:
     """Bring the stored term index from one snapshot to the next and report the terms concerned.
 
-    Only the text of ``added`` posts is read.
+    Which posts are new or gone is known from what the month's jobs stored, so neither snapshot's posts are read.
     """
-    ids = read_steps(spark, "posts", now.steps["posts"]).select("post_id")
-    gone = read_steps(spark, "posts", before.steps["posts"]).select("post_id").join(ids, "post_id", "left_anti")
+    added = _stored_posts(spark, folder, "added", [posts.add_posts])
+    gone = _stored_posts(spark, folder, "removed", [posts.delete_posts, accounts.erase_users]).distinct()
     gone = write_table(gone, join_path(folder, "gone_posts"))
-    new = write_table(search.build_term_index(added.join(ids, "post_id", "left_semi")), join_path(folder, "new_terms"))
+    new = write_table(search.build_term_index(added.join(gone, "post_id", "left_anti")), join_path(folder, "new_terms"))
     now = store_change(spark, now, "term_index", Change(added=search.by_term(new), removed=gone), folder)
     report = join_path(folder, "term_changes")
-    search.term_changes(read_steps(spark, "term_index", before.steps["term_index"]),
-                        read_steps(spark, "term_index", now.steps["term_index"]), new, gone).write.parquet(report)
+    search.term_changes(read_steps(spark, "term_index", before.steps["term_index"]), new, gone).write.parquet(report)
     return replace(now, report=report)
 
 
@@ -107,8 +117,7 @@ def run_months(spark: SparkSession, path: str, store: str, months: list[datetime
         logs = {log: in_month(df, month) for log, df in requests.items()}
         following, done = apply_logs(spark, snapshot, logs, folder)
         if index:
-            added = spark.read.parquet(join_path(folder, f"{STEPS.index(('post_requests', posts.add_posts))}-add_posts", "posts", "added"))
-            following = _index_new_posts(spark, snapshot, following, added, folder)
+            following = _index_new_posts(spark, snapshot, following, folder)
         snapshot = replace(following, label=str(month))
         number = publish(spark, store, snapshot, number)
 

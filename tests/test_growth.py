@@ -3,9 +3,10 @@
 import pytest
 
 from agora.functions.sequencing import assign_ids
-from agora.operators import accounts, friends, posts, reports
+from agora.operators import accounts, friends, posts, reports, search
+from agora.plans import periods
 from agora.sources import snapshots
-from agora.sources.schemas import STORED, TABLES
+from agora.sources.schemas import INDEXES, LOGS, STORED, TABLES
 from agora.sources.tables import Tables, join_path, new_output_dir
 
 
@@ -81,3 +82,35 @@ def test_only_changed_tables_are_counted_for_a_snapshot(spark, monkeypatch):
     snapshots.publish(spark, store, second, 1)
     assert counted == ["likes"]
     assert snapshots.current(spark, store)[1].row_counts == dict.fromkeys(TABLES, 5) | {"likes": 3, "post_logs": 0}
+
+
+def test_changed_terms_read_the_index_once(spark):
+    # Posts 1 to 4 hold "t1" and "t0" in turn; an entry without a post id stays, and ids may be named twice or be unknown.
+    before = spark.range(1, 5).selectExpr("concat('t', id % 2) AS term", "id AS post_id", "array(0) AS positions")
+    before = before.union(spark.createDataFrame([("t0", None, [0])], INDEXES["term_index"]))
+    added = spark.createDataFrame([("t1", 9, [0]), ("new", 9, [1])], INDEXES["term_index"])
+    removed = spark.createDataFrame([(1,), (1,), (3,), (7,), (None,)], "post_id long")
+    changes = search.term_changes(before, added, removed)
+    assert sorted(map(tuple, changes.collect())) == [("new", 1, 0, 1), ("t1", 1, 2, 1)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    nothing = search.term_changes(before, added.limit(0), removed.where("post_id = 7"))
+    assert nothing.columns == ["term", "posts_added", "posts_removed", "posts"] and nothing.isEmpty()
+
+
+def test_the_monthly_index_reads_no_table_of_posts(spark, monkeypatch):
+    folder = new_output_dir(spark, "test")
+    tables, at = _made_tables(spark), "timestamp_ntz'2024-02-01 00:00:00' AS ts"
+    for name in STORED:
+        rows = getattr(tables, name)
+        (rows.limit(0) if name in ("likes", "comments") else rows).write.parquet(join_path(folder, f"{name}.parquet"))
+    asked = spark.range(1, 4).selectExpr("id AS seq", "if(id < 3, 'insert', 'delete') AS op", "id + 3 AS post_id", "id AS user_id", "'text word' AS content", at)
+    for name in periods.REQUEST_LOGS:
+        rows = asked if name == "post_requests" else spark.createDataFrame([], LOGS[name])
+        rows.write.parquet(join_path(folder, f"{name}.parquet"))
+    indexed, read, seen = periods._index_new_posts, periods.read_steps, []
+    monkeypatch.setattr(periods, "read_steps", lambda spark, name, steps: seen.append(name) or read(spark, name, steps))
+    monkeypatch.setattr(periods, "_index_new_posts", lambda *a: seen.clear() or indexed(*a))
+    # Posts 6 and 7 are new; post 6 is gone again within the month.
+    got = sorted(tuple(r)[1:] for r in periods.monthly_term_index(spark, folder, join_path(folder, "store")).collect())
+    assert got == [("text", 1, 0, 6), ("word", 1, 0, 1)]
+    assert seen == ["term_index"]
