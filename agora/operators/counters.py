@@ -13,23 +13,22 @@ KINDS = {"like": "like_count", "comment": "comment_count"}
 
 
 def apply_steps(posts: DataFrame, steps: DataFrame, counter: str,
-                rows_per_bucket: int = ROWS_PER_BUCKET, bucket=None) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, bucket=None, how: str = "left") -> DataFrame:
     """Apply ``steps`` (post_id, seq, delta; one row per step) to ``posts[counter]``.
 
     Each step sets ``count = max(count + delta, 0)``.  Posts without steps keep
-    their stored value; steps for unknown posts change nothing.
+    their stored value, or are left out with an ``inner`` join; steps for unknown posts change nothing.
     """
     walk = floored_walk(steps.where(F.col("post_id").isNotNull()), ["post_id"], "seq", "delta",
                         rows_per_bucket, bucket)
-    joined = posts.join(walk, "post_id", "left")
+    joined = posts.join(walk, "post_id", how)
     return joined.withColumn(counter, floored_result(F.col(counter), F.col("total"), F.col("low"))) \
                  .drop("total", "low")
 
 
 def stepped_posts(posts: DataFrame, steps: DataFrame, counter: str, bucket=None) -> DataFrame:
     """Only the posts that ``steps`` name, as :func:`apply_steps` leaves them."""
-    named = steps.select("post_id").distinct()
-    return apply_steps(posts.join(named, "post_id", "left_semi"), steps, counter, bucket=bucket).select(*posts.columns)
+    return apply_steps(posts, steps, counter, bucket=bucket, how="inner").select(*posts.columns)
 
 
 def apply_counter_changes(posts: DataFrame, changes: DataFrame,

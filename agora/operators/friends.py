@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.sequencing import assign_ids, exists_flag, one_per_seq
+from agora.functions.sequencing import all_not_null, assign_ids, exists_flag, one_per_seq
 from agora.functions.text import valid_status
 from agora.operators.result import Change, Result
 from agora.sources.tables import Tables, cut_lineage
@@ -28,7 +28,8 @@ def request_friendships(t: Tables, requests: DataFrame) -> Result:
     invalid_status, missing_parent, ok.  New ids continue from the last
     issued one in seq order; accepted rows keep the given direction and status.
     """
-    req = _pair(one_per_seq(requests).select("seq", "user_id", "friend_id", "status", "ts"))
+    # Stored once: every look-up below asks for the requests' keys again.
+    req = cut_lineage(_pair(one_per_seq(requests).select("seq", "user_id", "friend_id", "status", "ts")))
     stored = _pair(t.friends.where(F.col("user_id").isNotNull() & F.col("friend_id").isNotNull()))
     req = exists_flag(req, stored, ["_lo", "_hi"], "_stored")
     req = exists_flag(req, t.users, ["user_id"], "_user")
@@ -64,7 +65,9 @@ def accept_friendships(t: Tables, requests: DataFrame) -> Result:
     change a pair, so one minimum per pair replaces replaying the log.
     """
     req = _pair(one_per_seq(requests).select("seq", "user_id", "friend_id"))
-    stored = _pair(t.friends).withColumn("_status", F.lower(F.rtrim("status")))
+    # Friendships of the pairs asked about, stored once: every step below starts from them.
+    asked = req.select("_lo", "_hi").where(all_not_null(["_lo", "_hi"])).distinct()
+    stored = cut_lineage(_pair(t.friends).join(asked, ["_lo", "_hi"], "left_semi")).withColumn("_status", F.lower(F.rtrim("status")))
     # One row per pair and sender, however often the export repeats a friendship.
     waiting = (stored.where("_status = 'pending'").groupBy(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
                .agg(F.min("friendship_id").alias("_waiting")))
@@ -84,7 +87,7 @@ def accept_friendships(t: Tables, requests: DataFrame) -> Result:
     rows = exists_flag(t.friends, done, ["user_id", "friend_id"], "_done")
     pending = F.lower(F.rtrim("status")) == "pending"
     friends = rows.withColumn("status", F.when(F.col("_done") & pending, "accepted").otherwise(F.col("status")))
-    accepted = t.friends.where(pending).join(done, ["user_id", "friend_id"], "left_semi").withColumn("status", F.lit("accepted"))
+    accepted = stored.where("_status = 'pending'").join(done, ["user_id", "friend_id"], "left_semi").withColumn("status", F.lit("accepted"))
     outcomes = judged.select("seq", "outcome", F.when(F.col("outcome") == "ok", F.col("_waiting")).alias("friendship_id"))
     return Result(t.replace(friends=friends.select(*t.friends.columns)), outcomes,
                   {"friends": Change(added=accepted.select(*t.friends.columns), replaces=True)})

@@ -34,13 +34,15 @@ from agora.sources.tables import Tables, cut_lineage
 PAIR = ["user_id", "post_id"]
 
 
-def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, DataFrame, Column]:
-    """Per request: outcome, new like id and rows removed; plus the accepted inserts."""
-    req = one_per_seq(requests).select("seq", "op", "user_id", "post_id", "ts")
+def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFrame, DataFrame, DataFrame, Column]:
+    """Per request: outcome, new like id and rows removed; plus the accepted inserts and the stored likes of all pairs."""
+    # Stored once: every look-up below asks for the requests' keys again.
+    req = cut_lineage(one_per_seq(requests).select("seq", "op", "user_id", "post_id", "ts"))
     bucket = seq_bucket(requests, "seq", rows_per_bucket)
     asked = req.select(*PAIR).where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull()).distinct()
-    stored_rows = (t.likes.select(*PAIR).join(asked, PAIR, "left_semi")
-                          .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_r0")))
+    # Kept for the removals, so that the likes are read once.
+    stored = cut_lineage(t.likes.select("like_id", *PAIR).join(asked, PAIR, "left_semi"))
+    stored_rows = stored.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_r0"))
     req = req.join(stored_rows, PAIR, "left").withColumn("_r0", F.coalesce("_r0", F.lit(0)))
     req = exists_flag(req, t.users, ["user_id"], "_user")
     # Stored once: the steps below read the requests several times.
@@ -80,7 +82,7 @@ def _judge(t: Tables, requests: DataFrame, rows_per_bucket: int) -> tuple[DataFr
         judged.where((F.col("op") == "insert") & (F.col("outcome") == "ok"))
               .select("seq", "user_id", "post_id", "ts", "_last_delete"),
         ["seq"], t.last_id("likes"), "like_id")
-    return judged, inserted, bucket
+    return judged, inserted, stored, bucket
 
 
 def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Result:
@@ -90,7 +92,7 @@ def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_P
     duplicate_key, missing_parent or ok; for deletes no_match or ok (removing every
     remaining row of the pair).  Outcome rows: seq, op, outcome, like_id, removed.
     """
-    judged, inserted, bucket = _judge(t, requests, rows_per_bucket)
+    judged, inserted, stored, bucket = _judge(t, requests, rows_per_bucket)
     # Stored rows of a pair go at its first delete; an inserted like goes when a
     # later delete of its pair exists (that delete then finds it liked).
     deleted_pairs = judged.where((F.col("op") == "delete") & F.col("user_id").isNotNull()
@@ -106,7 +108,7 @@ def apply_like_log(t: Tables, requests: DataFrame, rows_per_bucket: int = ROWS_P
     outcomes = judged.select("seq", "op", "outcome", "removed").join(
         inserted.select("seq", "like_id"), "seq", "left")
     return Result(t.replace(likes=likes, posts=posts), outcomes, {
-        "likes": Change(added=new_likes, removed=t.likes.join(deleted_pairs, PAIR, "left_semi")),
+        "likes": Change(added=new_likes, removed=stored.join(deleted_pairs, PAIR, "left_semi")),
         "posts": Change(added=stepped_posts(t.posts, steps, "like_count", bucket), replaces=True)})
 
 

@@ -14,10 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from agora.operators import accounts, comments, friends, likes, posts, search
 from agora.operators.result import Change, Result
-from agora.sources.schemas import TABLES
+from agora.sources.schemas import LOGS, TABLES
 from agora.sources.snapshots import (
     Snapshot,
     current,
@@ -72,8 +73,18 @@ def request_months(spark: SparkSession, path: str) -> list[datetime.date]:
     return [r["month"] for r in reduce(DataFrame.union, days).distinct().orderBy("month").collect()]
 
 
+def by_month(spark: SparkSession, path: str, log: str, months: Sequence[datetime.date], folder: str) -> DataFrame:
+    """One log's requests of the given months, stored by month, so that a month's jobs read no others."""
+    month = F.trunc("ts", "month")
+    target = join_path(folder, log)
+    read_log(spark, path, log).where(month.isin(*months)).withColumn("month", month).write.partitionBy("month").parquet(target)
+    return spark.read.schema(StructType([*LOGS[log], StructField("month", DateType())])).parquet(target)
+
+
 def in_month(requests: DataFrame, month: datetime.date) -> DataFrame:
-    return requests.where(F.trunc("ts", "month") == F.lit(month))
+    """One month's requests; of logs stored by month, only that month's files are read."""
+    of = F.col("month") if "month" in requests.columns else F.trunc("ts", "month")
+    return requests.where(of == F.lit(month)).drop("month")
 
 
 def _stored_posts(spark: SparkSession, folder: str, part: str, jobs: Sequence[Callable]) -> DataFrame:
@@ -109,10 +120,12 @@ def run_months(spark: SparkSession, path: str, store: str, months: list[datetime
             given = search.by_term(search.build_term_index(read_snapshot_tables(spark, snapshot).posts))
             snapshot = store_change(spark, snapshot, "term_index", Change(added=given), new_output_dir(spark, "given_index"))
         number = publish(spark, store, snapshot, number)
-    requests = {log: read_log(spark, path, log) for log in REQUEST_LOGS}
+    months = [month for month in months if snapshot.label is None or str(month) > snapshot.label]
+    if not months:
+        return
+    stored = new_output_dir(spark, "requests_by_month")
+    requests = {log: by_month(spark, path, log, months, stored) for log in REQUEST_LOGS}
     for month in months:
-        if snapshot.label is not None and str(month) <= snapshot.label:
-            continue
         folder = new_output_dir(spark, f"month-{month}")
         logs = {log: in_month(df, month) for log, df in requests.items()}
         following, done = apply_logs(spark, snapshot, logs, folder)

@@ -1,9 +1,11 @@
 """Work that must not grow with the number of tables or partitions, on small rows made for it."""
 
+import datetime
+
 import pytest
 
 from agora.functions.sequencing import assign_ids
-from agora.operators import accounts, friends, posts, reports, search
+from agora.operators import accounts, friends, likes, posts, reports, search
 from agora.plans import periods
 from agora.sources import snapshots
 from agora.sources.schemas import INDEXES, LOGS, STORED, TABLES
@@ -114,3 +116,51 @@ def test_the_monthly_index_reads_no_table_of_posts(spark, monkeypatch):
     got = sorted(tuple(r)[1:] for r in periods.monthly_term_index(spark, folder, join_path(folder, "store")).collect())
     assert got == [("text", 1, 0, 6), ("word", 1, 0, 1)]
     assert seen == ["term_index"]
+
+
+def test_requests_stored_by_month_are_read_by_month(spark):
+    folder, months = new_output_dir(spark, "test"), [datetime.date(2024, m, 1) for m in (1, 2)]
+    times = [datetime.datetime(2024, 1, 31, 23, 59), datetime.datetime(2024, 2, 1), None, datetime.datetime(2024, 3, 1), datetime.datetime(2024, 2, 1)]
+    rows = [(seq, 1, at) for seq, at in zip((1, 2, 3, 4, 2), times)]
+    log = spark.createDataFrame(rows, LOGS["erase_requests"])
+    log.write.parquet(join_path(folder, "erase_requests.parquet"))
+    stored = periods.by_month(spark, folder, "erase_requests", months, join_path(folder, "stored"))
+    for month, expected in zip([*months, datetime.date(2024, 3, 1)], ([1], [2, 2], [])):
+        got = periods.in_month(stored, month)
+        assert got.columns == log.columns and sorted(r["seq"] for r in got.collect()) == expected
+        assert "PartitionFilters: [isnotnull(month" in got._jdf.queryExecution().executedPlan().toString()
+
+
+AT = datetime.datetime(2024, 2, 1)
+
+
+def _read_again(df) -> bool:
+    return "Range (" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_removed_likes_are_found_without_reading_the_likes_again(spark):
+    # Account 2 has liked post 1 twice; a like without an account stays.
+    tables = _made_tables(spark)
+    more = spark.createDataFrame([(6, 2, 1, AT), (7, None, 1, AT)], TABLES["likes"])
+    requests = [(1, "delete", 2, 1, AT), (1, "delete", 2, 1, AT), (2, "insert", 3, 1, AT), (3, "delete", None, 1, AT), (4, "delete", 9, 1, AT)]
+    result = likes.apply_like_requests(tables.replace(likes=tables.likes.union(more)), spark.createDataFrame(requests, LOGS["like_requests"]))
+    assert sorted(tuple(r)[::2] for r in result.outcomes.select("seq", "op", "outcome").collect()) == [
+        (1, "ok"), (2, "duplicate_key"), (3, "null_value"), (4, "no_match")]
+    removed = result.changes["likes"].removed
+    assert sorted(r["like_id"] for r in removed.collect()) == [2, 6]
+    assert not _read_again(removed)
+
+
+def test_accepted_friendships_are_found_without_reading_the_friendships_again(spark):
+    # Friendship 1 is from account 1 to 2; it is stored twice, and others lack an account or a status.
+    tables = _made_tables(spark)
+    more = [(1, 1, 2, "Pending ", AT), (6, 1, None, "pending", AT), (7, 7, 8, None, AT), (8, 5, 4, "accepted", AT)]
+    requests = [(1, 2, 1, AT), (2, 2, 1, AT), (3, None, 1, AT), (4, 8, 7, AT), (5, 5, 4, AT), (6, 1, 1, AT)]
+    tables = tables.replace(friends=tables.friends.union(spark.createDataFrame(more, TABLES["friends"])))
+    result = friends.accept_friendships(tables, spark.createDataFrame(requests, LOGS["accept_requests"]))
+    assert sorted(map(tuple, result.outcomes.collect())) == [
+        (1, "ok", 1), (2, "already_accepted", None), (3, "null_value", None), (4, "no_match", None), (5, "already_accepted", None), (6, "self_request", None)]
+    accepted = result.changes["friends"].added
+    assert accepted.columns == tables.friends.columns
+    assert sorted(tuple(r)[:4] for r in accepted.collect()) == [(1, 1, 2, "accepted")] * 2
+    assert not _read_again(accepted)
