@@ -204,14 +204,21 @@ def current(spark: SparkSession, store: str) -> tuple[int, Snapshot | None]:
 def publish(spark: SparkSession, store: str, snapshot: Snapshot, after: int) -> int:
     """Make ``snapshot`` the current one, if number ``after`` still is; returns its number.
 
-    Only tables with other steps than in snapshot ``after`` are counted.
+    A table that has only grown since snapshot ``after`` keeps its count, to which the rows of its later steps are added.
     """
     before = _read_version(spark, store, after) if after else Snapshot({})
-    same = [name for name in TABLES if name in before.row_counts and before.steps.get(name) == snapshot.steps.get(name)]
-    counts = dict.fromkeys(TABLES, 0) | {name: before.row_counts[name] for name in same}
-    rows = [read_steps(spark, name, snapshot.steps.get(name, [])).select(F.lit(name).alias("name")) for name in TABLES if name not in same]
+    counts, rows = {}, []
+    for name in TABLES:
+        steps, known = snapshot.steps.get(name, []), before.steps.get(name, [])
+        later = steps[len(known):]
+        grown = (name in before.row_counts and steps[:len(known)] == known
+                 and not any(step.get("removed") or step.get("replaces") for step in later))
+        counts[name] = before.row_counts[name] if grown else 0
+        if uncounted := later if grown else steps:
+            rows.append(read_steps(spark, name, uncounted).select(F.lit(name).alias("name")))
     if rows:
-        counts |= {r["name"]: r["count"] for r in reduce(DataFrame.union, rows).groupBy("name").count().collect()}
+        for r in reduce(DataFrame.union, rows).groupBy("name").count().collect():
+            counts[r["name"]] += r["count"]
     target = _version_path(store, after + 1)
     if _versions(spark, store)[-1:] not in ([], [after]) or path_exists(spark, target):
         raise PublishedMeanwhile(f"{store} has a newer snapshot than {after}")

@@ -26,7 +26,15 @@ from pyspark.sql.types import StructType
 
 from agora.operators.result import Result
 from agora.sources.snapshots import Snapshot, read_snapshot_tables, store_result, with_step
-from agora.sources.tables import Tables, join_path, list_dirs, path_exists, read_text_file, write_text_file
+from agora.sources.tables import (
+    Tables,
+    cut_lineage,
+    join_path,
+    list_dirs,
+    path_exists,
+    read_text_file,
+    write_text_file,
+)
 
 COMMIT = "_COMMITTED"
 
@@ -85,6 +93,8 @@ def commit_batch(spark: SparkSession, start: Snapshot, state_root: str, apply: A
     if path_exists(spark, join_path(vdir, COMMIT)):
         return
     progress = latest_progress(spark, state_root, before=batch_id) or Progress(start)
+    # Stored once: every use below would read the files that have arrived again.
+    batch = cut_lineage(batch)
     first, top = batch.agg(F.min("seq"), F.max("seq")).first()
     if first is not None and progress.max_seq is not None and first <= progress.max_seq:
         # Only requests among the applied ones can be copies.

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora.functions.sequencing import assign_ids
 from agora.operators import accounts, friends, likes, posts, reports, search
@@ -10,6 +11,7 @@ from agora.plans import periods
 from agora.sources import snapshots
 from agora.sources.schemas import INDEXES, LOGS, STORED, TABLES
 from agora.sources.tables import Tables, join_path, new_output_dir
+from agora.streaming.requests import commit_batch, stream_outcomes
 
 
 def test_erase_impact_counts_all_tables_in_one_aggregation(spark):
@@ -164,3 +166,37 @@ def test_accepted_friendships_are_found_without_reading_the_friendships_again(sp
     assert accepted.columns == tables.friends.columns
     assert sorted(tuple(r)[:4] for r in accepted.collect()) == [(1, 1, 2, "accepted")] * 2
     assert not _read_again(accepted)
+
+
+def test_only_new_rows_are_counted_for_a_table_that_has_grown(spark, monkeypatch):
+    folder = new_output_dir(spark, "test")
+    tables, store = _made_tables(spark), join_path(folder, "store")
+    snapshot = snapshots.store_change(spark, snapshots.Snapshot({}), "likes", snapshots.Change(added=tables.likes), join_path(folder, "0"))
+    number, read, counted = snapshots.publish(spark, store, snapshot, 0), snapshots.read_steps, []
+    monkeypatch.setattr(snapshots, "read_steps", lambda spark, name, steps: counted.append(len(steps)) or read(spark, name, steps))
+    # Rows are added, one is added again, one is replaced, and two are removed.
+    more = tables.likes.withColumn("like_id", F.col("like_id") + 5)
+    changes = [(snapshots.Change(added=more), 10), (snapshots.Change(added=more.limit(1)), 11),
+               (snapshots.Change(added=tables.likes.limit(1), replaces=True), 11), (snapshots.Change(removed=more.limit(1)), 9)]
+    for k, (change, expected) in enumerate(changes, 1):
+        snapshot = snapshots.store_change(spark, snapshot, "likes", change, join_path(folder, str(k)))
+        number = snapshots.publish(spark, store, snapshot, number)
+        assert snapshots.current(spark, store)[1].row_counts == dict.fromkeys(TABLES, 0) | {"likes": expected}
+    assert counted == [1, 1, 4, 5]
+
+
+def test_a_micro_batch_reads_what_has_arrived_once(spark):
+    folder, seen = new_output_dir(spark, "test"), []
+    requests = spark.range(1, 4).selectExpr("id AS seq", "id AS user_id", "id + 2 AS friend_id", "'pending' AS status", "timestamp_ntz'2024-02-01 00:00:00' AS ts")
+
+    def apply(t, batch):
+        seen.append(_read_again(batch))
+        return friends.request_friendships(t, batch)
+
+    start = snapshots.store_change(spark, snapshots.Snapshot({}), "users", snapshots.Change(added=_made_tables(spark).users), join_path(folder, "users"))
+    commit_batch(spark, start, join_path(folder, "state"), apply, requests, 0)
+    commit_batch(spark, start, join_path(folder, "state"), apply, requests.limit(0), 1)
+    # Requests that arrive again change nothing.
+    commit_batch(spark, start, join_path(folder, "state"), apply, requests, 2)
+    assert sorted(tuple(r) for r in stream_outcomes(spark, join_path(folder, "state")).collect()) == [(1, "ok", 1), (2, "ok", 2), (3, "ok", 3)]
+    assert seen == [False]
